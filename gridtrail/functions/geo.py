@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +56,11 @@ def valid_coordinates(lon: Column, lat: Column) -> Column:
         & (F.abs(lon) <= 180.0)
         & (F.abs(lat) <= 90.0)
     )
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for an ISO date or date-time read as UTC."""
+    t = datetime.fromisoformat(text)
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=timezone.utc)
+    return F.lit(t)

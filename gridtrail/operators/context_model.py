@@ -119,18 +119,19 @@ def _best_first(candidates: Column, k: int) -> Column:
 
 
 def rank_candidates(contexts: DataFrame, model: DataFrame, k: int = 5, levels: tuple[int, ...] = (0, 1, 2, 3)) -> DataFrame:
-    """Top-``k`` candidates per context row.
+    """Top-``k`` candidates for each distinct context ``(l, dl, r, dr)``.
 
-    ``contexts`` has a key column ``_qid`` and ``l, dl, r, dr`` (neighbour ids
-    and distances).  Each candidate token is kept at its lowest level and
-    ordered by ``(level, n desc, token_id)``.  Returns ``_qid, rank,
-    token_id, level, score``.
+    Predictions depend only on the context, so each distinct context is ranked
+    once and callers join the result back to their rows.  Each candidate
+    token is kept at its lowest level and ordered by ``(level, n desc,
+    token_id)``.  Returns ``l, dl, r, dr, rank, token_id, level, score``.
     """
+    keys = ["l", "dl", "r", "dr"]
+    q = contexts.select(*keys).distinct()
     parts = []
-    q = contexts
     if 0 in levels:
-        t0 = _top_per_context(model.where(F.col("level") == 0), ["l", "dl", "r", "dr"], 0, k)
-        q = q.join(t0, ["l", "dl", "r", "dr"], "left")
+        t0 = _top_per_context(model.where(F.col("level") == 0), keys, 0, k)
+        q = q.join(t0, keys, "left")
         parts.append(F.coalesce("_c0", F.array().cast(f"array<{CANDIDATE}>")))
     if 1 in levels:
         t1 = _top_per_context(model.where(F.col("level") == 1), ["l", "dl"], 1, k)
@@ -142,10 +143,10 @@ def rank_candidates(contexts: DataFrame, model: DataFrame, k: int = 5, levels: t
         parts.append(F.coalesce("_c2", F.array().cast(f"array<{CANDIDATE}>")))
     if 3 in levels:
         parts.append(_global_top(model.where(F.col("level") == 3), k))
-    best = q.select("_qid", _best_first(F.concat(*parts), k).alias("_best"))
-    out = best.select("_qid", F.posexplode("_best").alias("_pos", "c"))
+    best = q.select(*keys, _best_first(F.concat(*parts), k).alias("_best"))
+    out = best.select(*keys, F.posexplode("_best").alias("_pos", "c"))
     return out.select(
-        "_qid",
+        *keys,
         (F.col("_pos") + 1).cast("int").alias("rank"),
         F.col("c.token_id").alias("token_id"),
         F.col("c.level").alias("level"),
@@ -154,13 +155,13 @@ def rank_candidates(contexts: DataFrame, model: DataFrame, k: int = 5, levels: t
 
 
 def mask_contexts(masks: DataFrame) -> DataFrame:
-    """Adjacent-neighbour contexts of encoded masks: ``trip_id`` as ``_qid``, ``l, dl, r, dr``.
+    """Masks with their adjacent-neighbour context ``l, dl, r, dr`` added.
 
-    ``masks`` needs ``trip_id``, ``left_id`` and ``right_id`` (null beyond
-    the ends, which become ``[CLS]`` and ``[SEP]``).
+    ``masks`` needs ``left_id`` and ``right_id`` (null beyond the ends, which
+    become ``[CLS]`` and ``[SEP]``).
     """
     return masks.select(
-        F.col("trip_id").alias("_qid"),
+        "*",
         F.coalesce("left_id", F.lit(CLS_ID)).cast("int").alias("l"),
         F.lit(1).alias("dl"),
         F.coalesce("right_id", F.lit(SEP_ID)).cast("int").alias("r"),
@@ -170,12 +171,14 @@ def mask_contexts(masks: DataFrame) -> DataFrame:
 
 def fill_mask(masks: DataFrame, model: DataFrame, vocab: DataFrame, k: int = 5) -> DataFrame:
     """``trip_id, rank, token_id, token, level, score`` for the ``k`` best fills of each mask."""
-    ranked = rank_candidates(mask_contexts(masks), model, k)
-    named = ranked.join(vocab.select("token_id", "token"), "token_id", "left")
-    return named.select(F.col("_qid").alias("trip_id"), "rank", "token_id", "token", "level", "score")
+    ctx = mask_contexts(masks).select("trip_id", "l", "dl", "r", "dr")
+    ranked = rank_candidates(ctx, model, k)
+    named = ctx.join(ranked, ["l", "dl", "r", "dr"]).join(vocab.select("token_id", "token"), "token_id", "left")
+    return named.select("trip_id", "rank", "token_id", "token", "level", "score")
 
 
 def top_prediction(masks: DataFrame, model: DataFrame) -> DataFrame:
-    """``trip_id, predicted_id``: rank-1 fill of each mask (null if no candidate)."""
-    best = rank_candidates(mask_contexts(masks), model, 1).select(F.col("_qid").alias("trip_id"), F.col("token_id").alias("predicted_id"))
-    return masks.select("trip_id").join(best, "trip_id", "left")
+    """The masks with ``predicted_id`` added: the rank-1 fill (null if no candidate)."""
+    ctx = mask_contexts(masks)
+    best = rank_candidates(ctx, model, 1).select("l", "dl", "r", "dr", F.col("token_id").alias("predicted_id"))
+    return ctx.join(best, ["l", "dl", "r", "dr"], "left").drop("l", "dl", "r", "dr")

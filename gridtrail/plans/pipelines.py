@@ -102,5 +102,4 @@ def encoded_masks(masks: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def prediction_pairs(masks: DataFrame, model: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``trip_id, label_id, predicted_id`` of the rank-1 fill of every mask."""
     enc = encoded_masks(masks, vocabulary)
-    pred = context_model.top_prediction(enc, model)
-    return enc.select("trip_id", "label_id").join(pred, "trip_id", "left")
+    return context_model.top_prediction(enc, model).select("trip_id", "label_id", "predicted_id")

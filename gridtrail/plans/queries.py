@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import os
+
 from ..functions.grid import Grid
-from ..operators import analytics, context_model, metrics, pings as ping_ops, sampling, trips, vocab
+from ..operators import analytics, context_model, graph, impute, metrics, pings as ping_ops, sampling, sketches, trips, vocab
+from ..sources import files
 from ..sources.tables import read_cell_sentences, read_pings, read_stands, read_taxis, read_trips
+from ..streaming import feed as streams
+from . import jobs
 from . import pipelines as P
+from .workspace import job_dir
 
 # -- raw trips ---------------------------------------------------------------
 
@@ -324,13 +330,11 @@ def next_cell_forecast(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     """
     c = _corpus(spark, data_dir)
     test = c.split_tokens("test").select("trip_id", F.element_at(F.slice("tokens", 1, P.EVAL_MAX_LEN), -1).alias("last_token"))
-    enc = vocab.lookup_ids(test, c.vocab, "last_token", "l")
-    ctx = enc.select(F.col("trip_id").alias("_qid"), F.col("l").cast("int"), F.lit(1).alias("dl"), F.lit(-1).alias("r"), F.lit(-1).alias("dr"))
+    enc = vocab.lookup_ids(test, c.vocab, "last_token", "_l")
+    ctx = enc.select("trip_id", "last_token", F.col("_l").cast("int").alias("l"), F.lit(1).alias("dl"), F.lit(-1).alias("r"), F.lit(-1).alias("dr"))
     ranked = context_model.rank_candidates(ctx, c.fit(), k, levels=(1, 3))
-    named = ranked.join(c.vocab.select("token_id", "token"), "token_id", "left")
-    return named.join(test.withColumnRenamed("trip_id", "_qid"), "_qid").select(
-        F.col("_qid").alias("trip_id"), "last_token", "rank", "token", "level", "score"
-    )
+    named = ctx.join(ranked, ["l", "dl", "r", "dr"]).join(c.vocab.select("token_id", "token"), "token_id", "left")
+    return named.select("trip_id", "last_token", "rank", "token", "level", "score")
 
 
 # -- live feed -----------------------------------------------------------------
@@ -360,4 +364,170 @@ def taxi_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ping_ops.taxi_sessions(dedupe_ping_deliveries(spark, data_dir))
 
 
-GRID = Grid()
+
+# -- heavy hitters, graphs -------------------------------------------------------
+
+
+def heavy_hitter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    pts = trips.trip_points(trips.with_parsed(read_trips(spark, data_dir)))
+    return sketches.heavy_hitters(pts, "cell", phi=0.01).withColumnRenamed("item", "cell")
+
+
+def cell_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    moves = cell_transitions(spark, data_dir)
+    nodes = moves.select(F.col("from_cell").alias("node")).unionByName(moves.select(F.col("to_cell").alias("node")))
+    edges = moves.where(F.col("n") >= 2).select(F.col("from_cell").alias("a"), F.col("to_cell").alias("b"))
+    return graph.connected_components(nodes, edges).withColumnRenamed("node", "cell")
+
+
+def cell_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    moves = cell_transitions(spark, data_dir).select(F.col("from_cell").alias("src"), F.col("to_cell").alias("dst"), F.col("n").cast("double").alias("w"))
+    return graph.pagerank(moves).withColumnRenamed("node", "cell")
+
+
+# -- imputation --------------------------------------------------------------------
+
+
+def _impute_inputs(spark: SparkSession, data_dir: str, max_gap: int = 3):
+    """Model (max_gap) on the train split of the trips' cell sentences, and test points."""
+    raw = read_trips(spark, data_dir)
+    cells = trips.drop_empty_trips(trips.index_cells(raw))
+    vocabulary = P.cell_vocabulary(trips.index_cells(raw))
+    corpus = P.sentence_corpus(cells.select("trip_id", F.col("cells").alias("tokens")), vocabulary)
+    model = context_model.fit_context_model(corpus.train_ids(), max_gap)
+    test_ids = corpus.splits.where(F.col("split") == "test").select("trip_id")
+    latest = trips.with_parsed(trips.dedupe_trip_deliveries(raw).join(test_ids, "trip_id", "left_semi"))
+    pts = trips.trip_points(latest).select("trip_id", "pos", "lon", "lat")
+    last = pts.groupBy("trip_id").agg(F.max("pos").alias("_last"))
+    marked = pts.join(last, "trip_id").withColumn(
+        "_removed", (F.col("pos") > 0) & (F.col("pos") < F.col("_last")) & F.pmod(F.col("pos"), F.lit(7)).isin(2, 4, 5)
+    )
+    kept = marked.where(~F.col("_removed")).select("trip_id", "pos", "lon", "lat")
+    removed = marked.where(F.col("_removed")).select("trip_id", "pos", "lon", "lat")
+    return model, vocabulary, kept, removed
+
+
+def impute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, vocabulary, kept, _ = _impute_inputs(spark, data_dir)
+    return impute.impute_gaps(kept, model, vocabulary, max_gap=3)
+
+
+def imputation_error_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, vocabulary, kept, removed = _impute_inputs(spark, data_dir)
+    filled = impute.impute_gaps(kept, model, vocabulary, max_gap=3)
+    return impute.imputation_error(filled, removed, impute.interpolate_gaps(kept, max_gap=3))
+
+
+def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    fixes = ping_ops.trip_fixes(dedupe_ping_deliveries(spark, data_dir))
+    return impute.interpolate_gaps(fixes.select("trip_id", F.col("seq").alias("pos"), "lon", "lat"), max_gap=3).withColumnRenamed("pos", "seq")
+
+
+# -- files, jobs and upkeep -----------------------------------------------------------
+
+
+def sequences_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = os.path.join(job_dir(spark, "sequences_roundtrip", data_dir), "sentences")
+    files.write_sentences_csv(cell_sequences(spark, data_dir), path)
+    return files.read_sentences_csv(spark, path)
+
+
+def vocab_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = os.path.join(job_dir(spark, "vocab_roundtrip", data_dir), "vocab.json")
+    files.write_vocab_json(build_vocabulary(spark, data_dir), path)
+    return files.read_vocab_json(spark, path)
+
+
+def holdout_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = os.path.join(job_dir(spark, "holdout_roundtrip", data_dir), "holdout")
+    c = _corpus(spark, data_dir)
+    files.write_splits(c.with_split(), path)
+    return files.read_split(spark, path, "test").select("trip_id", "tokens")
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = os.path.join(job_dir(spark, "model_roundtrip", data_dir), "model")
+    c = _corpus(spark, data_dir)
+    files.save_model(c.fit(), c.vocab, {"max_len": P.TRAIN_MAX_LEN, "max_gap": 1, "split_seed": 42}, path)
+    counts, _, _ = files.load_model(spark, path)
+    return counts
+
+
+def write_points_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = os.path.join(job_dir(spark, "write_points_by_day", data_dir), "points")
+    return jobs.write_points_by_day(spark, read_trips(spark, data_dir), path)
+
+
+def merge_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = os.path.join(job_dir(spark, "merge_trip_deliveries", data_dir), "trips")
+    return jobs.merge_trip_deliveries(spark, read_trips(spark, data_dir), target)
+
+
+def extend_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = os.path.join(job_dir(spark, "extend_vocabulary", data_dir), "vocab")
+    return jobs.extend_vocabulary_job(spark, read_trips(spark, data_dir), folder)
+
+
+def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "preprocess_job", data_dir)
+    return jobs.preprocess_job(spark, read_trips(spark, data_dir), out)
+
+
+def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "train_job", data_dir)
+    sentences = read_cell_sentences(spark, data_dir).select(F.col("seq_id").alias("trip_id"), "sentence")
+    return jobs.train_job(spark, sentences, out)
+
+
+def evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    train_dir = job_dir(spark, "train_job", data_dir)
+    if not files.is_done(spark, train_dir):
+        train_job(spark, data_dir)
+    return jobs.evaluate_job(spark, train_dir, job_dir(spark, "evaluate_job", data_dir))
+
+
+def run_all_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_all_modes(spark, read_trips(spark, data_dir), job_dir(spark, "run_all_modes", data_dir))
+
+
+# -- streams -------------------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.read_feed(spark, data_dir, glob="pings.parquet")
+
+
+def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A fresh folder per run: a stream's checkpoint belongs to one output table."""
+    import uuid
+
+    return os.path.join(job_dir(spark, name, data_dir), uuid.uuid4().hex)
+
+
+def ingest_pings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.ingest_pings_stream(spark, _feed(spark, data_dir), _stream_dir(spark, "ingest_pings_stream", data_dir))
+
+
+def stream_trip_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_trip_cells(spark, _feed(spark, data_dir), _stream_dir(spark, "stream_trip_cells", data_dir))
+
+
+def stream_cell_counts_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_cell_counts_windowed(spark, _feed(spark, data_dir), _stream_dir(spark, "stream_cell_counts_windowed", data_dir))
+
+
+def impute_live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill live-feed trip gaps with a model fitted on every non-empty archived trip."""
+    out = _stream_dir(spark, "impute_live_trips", data_dir)
+    fixes = streams.ingest_pings_stream(spark, _feed(spark, data_dir), out)
+    raw = read_trips(spark, data_dir)
+    cells = trips.drop_empty_trips(trips.index_cells(raw))
+    vocabulary = P.cell_vocabulary(cells)
+    model = context_model.fit_context_model(
+        vocab.encode_tokens(cells.select("trip_id", F.slice("cells", 1, P.TRAIN_MAX_LEN).alias("tokens")), vocabulary), 3
+    )
+    live = ping_ops.trip_fixes(fixes.where(F.col("valid"))).select("trip_id", F.col("seq").alias("pos"), "lon", "lat")
+    result = impute.impute_gaps(live, model, vocabulary, max_gap=3)
+    path = os.path.join(out, "imputed")
+    result.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
