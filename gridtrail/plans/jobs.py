@@ -247,5 +247,7 @@ def write_points_by_day(spark: SparkSession, raw: DataFrame, path: str, grid: Gr
         "lat",
         "cell",
     )
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    # Range-partition by (day, trip) so each task writes few days and each day few files.
+    laid_out = rows.repartitionByRange(F.col("day"), F.col("trip_id"))
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select("trip_id", "taxi_id", "day", "pos", "ts", "lon", "lat", "cell")

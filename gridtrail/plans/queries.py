@@ -26,8 +26,12 @@ from .workspace import job_dir
 # -- raw trips ---------------------------------------------------------------
 
 
-def read_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip key and polyline text of every row, exactly as stored."""
+def read_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip key and polyline text of every row of the trip export, exactly as stored.
+
+    The export is read with its declared schema (no inference pass); CSV
+    exports of the same table are read by ``sources.tables.read_trip_export_csv``.
+    """
     return read_trips(spark, data_dir).select("trip_id", "polyline")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -22,7 +23,12 @@ def shared_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir() or d
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        # In local mode the driver's machine is the whole cluster, so a local folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridtrail-checkpoints-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 

@@ -108,3 +108,20 @@ def read_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stands(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stands")
+
+
+def read_trip_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headered CSV trip export with the declared trip schema.
+
+    Polylines are quoted text that may hold commas and line breaks, so records
+    may span lines; blank fields stay empty strings rather than becoming null.
+    """
+    return (
+        spark.read.schema(TRIPS_SCHEMA)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
