@@ -42,14 +42,19 @@ class Grid:
 
     # -- point to cell -------------------------------------------------
 
-    def axial(self, lon: Column, lat: Column) -> Column:
-        """Struct ``(q, r)`` of the cell holding each point (bigints)."""
+    def fractional(self, lon: Column, lat: Column) -> Column:
+        """Struct ``(qf, rf)``: fractional axial coordinates of each point."""
         e = self.edge_m
         x = F.lit(EARTH_RADIUS_M * self.cos_lat0) * F.radians(lon) / F.lit(e)
         y = F.lit(EARTH_RADIUS_M) * F.sin(F.radians(lat)) / F.lit(self.cos_lat0 * e)
         qf = x * F.lit(math.sqrt(3)) / F.lit(3.0) - y / F.lit(3.0)
         rf = F.lit(2.0) * y / F.lit(3.0)
-        return _round_axial(qf, rf)
+        return F.struct(qf.alias("qf"), rf.alias("rf"))
+
+    def axial(self, lon: Column, lat: Column) -> Column:
+        """Struct ``(q, r)`` of the cell holding each point (bigints)."""
+        f = self.fractional(lon, lat)
+        return _round_axial(f["qf"], f["rf"])
 
     def token(self, lon: Column, lat: Column) -> Column:
         """Cell token ``'{res}_{q}_{r}'`` of each point."""
@@ -110,5 +115,11 @@ def axial_token(axial: Column, res: int) -> Column:
 
 
 def points_to_tokens(points: Column, grid: Grid) -> Column:
-    """Map an ``array<struct<lon,lat>>`` column to an ``array<string>`` of tokens."""
-    return F.transform(points, lambda p: grid.token(p["lon"], p["lat"]))
+    """Map an ``array<struct<lon,lat>>`` column to an ``array<string>`` of tokens.
+
+    Three passes over the array (projection, rounding, formatting) so each
+    point's trigonometry is evaluated once.
+    """
+    frac = F.transform(points, lambda p: grid.fractional(p["lon"], p["lat"]))
+    axial = F.transform(frac, lambda a: _round_axial(a["qf"], a["rf"]))
+    return F.transform(axial, lambda a: axial_token(a, grid.res))

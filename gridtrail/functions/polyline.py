@@ -9,14 +9,15 @@ The parser never raises.  Each row gets a ``status``:
 
 Well-formedness is checked without recursion-heavy regular expressions, so
 trips of thousands of points cannot overflow a task thread's stack: every JSON
-number becomes ``0``, white space is dropped, each point ``[0,...]`` becomes
-``P`` (``E`` when empty), and the list is well formed exactly when removing
-every ``,P`` that follows a point leaves ``[P]``, ``[E]`` or ``[]``.
+number becomes ``0``, white space is dropped, each point becomes ``P`` (two
+or more numbers), ``S`` (one) or ``E`` (none), and the list is well formed
+exactly when removing every ``,X`` that follows a point leaves one point or
+``[]``.  A well-formed list with an ``S`` or ``E`` point has a bad point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A JSON number (RFC 8259): no leading '+', '.', or zeros; optional fraction and exponent.
@@ -32,53 +33,86 @@ def _shape(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, JSON_NUMBER, "0"), JSON_SPACE, "")
 
 
-def _list_shape(shape: Column) -> Column:
-    points = F.regexp_replace(F.regexp_replace(shape, r"\[0(?:,0)*\]", "P"), r"\[\]", "E")
-    return F.regexp_replace(points, r"(?<=[PE]),[PE]", "")
+def _marked(shape: Column) -> Column:
+    """Points become ``P`` (two or more numbers), ``S`` (one number) or ``E`` (none)."""
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(shape, r"\[0,0(?:,0)*\]", "P"), r"\[0\]", "S"), r"\[\]", "E")
+
+
+def _collapsed(marked: Column) -> Column:
+    """Drop every ``,X`` that follows a point; a well-formed list leaves one point or none."""
+    return F.regexp_replace(marked, r"(?<=[PSE]),[PSE]", "")
+
+
+def parse_stages(df: DataFrame, text: str, prefix: str = "") -> DataFrame:
+    """Add ``status``, ``reason``, ``points`` and ``n_points`` (with ``prefix``) for column ``text``.
+
+    Each expensive step (regular expressions, JSON parse, point extraction)
+    is its own projection, so it is computed once per row and reused.
+    """
+    t = F.col(text)
+    s1 = df.withColumn("_shape", _shape(t)).withColumn("_raw", F.from_json(t, "array<array<double>>"))
+    s2 = s1.withColumn("_marked", _marked(F.col("_shape"))).withColumn("_list", _collapsed(F.col("_marked"))).withColumn(
+        "_pts", F.transform("_raw", lambda p: F.struct(F.get(p, 0).alias("lon"), F.get(p, 1).alias("lat")))
+    )
+    lons, lats = F.col("_pts.lon"), F.col("_pts.lat")
+    in_range = (F.array_min(lons) >= -180.0) & (F.array_max(lons) <= 180.0) & (F.array_min(lats) >= -90.0) & (F.array_max(lats) <= 90.0)
+    is_empty = F.col("_shape").isin("", "[]", "[[]]")
+    reason = (
+        F.when(t.isNull(), F.lit("null"))
+        .when(is_empty, F.lit(None).cast("string"))
+        .when(~F.col("_list").isin("[P]", "[S]", "[E]", "[]") | F.col("_raw").isNull(), F.lit("malformed"))
+        .when(F.col("_marked").rlike("[SE]") | ~in_range, F.lit("bad_point"))
+    )
+    s3 = s2.withColumn(prefix + "reason", reason)
+    status = F.when(is_empty & t.isNotNull(), "empty").when(F.col(prefix + "reason").isNotNull(), "invalid").otherwise("ok")
+    s4 = s3.withColumn(prefix + "status", status)
+    st = F.col(prefix + "status")
+    points = F.when(st == "ok", F.col("_pts")).when(st == "empty", F.array().cast(POINTS_TYPE)).otherwise(F.lit(None).cast(POINTS_TYPE))
+    s5 = s4.withColumn(prefix + "points", points)
+    s6 = s5.withColumn(prefix + "n_points", F.size(prefix + "points"))
+    out = s6.drop("_shape", "_raw", "_marked", "_list", "_pts")
+    return barrier(out, [prefix + c for c in ("status", "reason", "points", "n_points")])
+
+
+def barrier(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Stop the optimizer from pushing filters on ``columns`` below this projection.
+
+    A filter on a derived column (``status = 'ok'``, or the non-empty check
+    Spark infers for ``explode(points)``) would otherwise be rewritten in terms
+    of the whole parse and pushed down to the scan: the parse would then run
+    twice, and the first time inside the scan tasks, before any repartition.
+    Wrapping the columns in a condition on ``spark_partition_id()`` (always
+    true, but not deterministic) keeps every downstream filter above the
+    parse, so it runs once per row.
+    """
+    keep = F.spark_partition_id() >= 0
+    return df.select(*[F.when(keep, F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def parse_polyline(text: Column) -> Column:
     """Struct ``(status, reason, points, n_points)`` for a polyline column.
 
     ``reason`` is null unless the status is ``invalid``; it is ``null``,
-    ``malformed`` or ``bad_point``.
+    ``malformed`` or ``bad_point``.  Prefer :func:`parse_stages` on a
+    DataFrame, which computes each step once.
     """
     shape = _shape(text)
-    well_formed = _list_shape(shape).isin("[P]", "[E]", "[]")
     raw = F.from_json(text, "array<array<double>>")
-
-    def bad(p: Column) -> Column:
-        lon = F.get(p, 0)
-        lat = F.get(p, 1)
-        return (
-            (F.size(p) < 2)
-            | lon.isNull()
-            | lat.isNull()
-            | F.isnan(lon)
-            | F.isnan(lat)
-            | (F.abs(lon) > 180.0)
-            | (F.abs(lat) > 90.0)
-        )
-
+    pts = F.transform(raw, lambda p: F.struct(F.get(p, 0).alias("lon"), F.get(p, 1).alias("lat")))
+    lons, lats = pts["lon"], pts["lat"]
+    in_range = (F.array_min(lons) >= -180.0) & (F.array_max(lons) <= 180.0) & (F.array_min(lats) >= -90.0) & (F.array_max(lats) <= 90.0)
+    marked = _marked(shape)
+    lst = _collapsed(marked)
     is_empty = shape.isin("", "[]", "[[]]")
     reason = (
         F.when(text.isNull(), F.lit("null"))
         .when(is_empty, F.lit(None).cast("string"))
-        .when(~well_formed | raw.isNull(), F.lit("malformed"))
-        .when(F.exists(raw, bad), F.lit("bad_point"))
+        .when(~lst.isin("[P]", "[S]", "[E]", "[]") | raw.isNull(), F.lit("malformed"))
+        .when(marked.rlike("[SE]") | ~in_range, F.lit("bad_point"))
     )
     status = F.when(is_empty & text.isNotNull(), "empty").when(reason.isNotNull(), "invalid").otherwise("ok")
-    points = (
-        F.when(status == "ok", F.transform(raw, lambda p: F.struct(F.get(p, 0).alias("lon"), F.get(p, 1).alias("lat"))))
-        .when(status == "empty", F.array().cast(POINTS_TYPE))
-        .otherwise(F.lit(None).cast(POINTS_TYPE))
-    )
-    return F.struct(
-        status.alias("status"),
-        reason.alias("reason"),
-        points.alias("points"),
-        F.size(points).alias("n_points"),
-    )
+    points = F.when(status == "ok", pts).when(status == "empty", F.array().cast(POINTS_TYPE)).otherwise(F.lit(None).cast(POINTS_TYPE))
+    return F.struct(status.alias("status"), reason.alias("reason"), points.alias("points"), F.size(points).alias("n_points"))
 
 
 def format_polyline(points: Column) -> Column:

@@ -95,15 +95,22 @@ def _top_per_context(rows: DataFrame, ctx: list[str], level: int, k: int) -> Dat
     return ranked.groupBy(*ctx).agg(F.collect_list(cand).alias(f"_c{level}"))
 
 
-def _global_top(rows: DataFrame, k: int) -> Column:
-    """The ``k`` best level-3 tokens, as a literal array (k rows reach the driver)."""
-    total = rows.agg(F.sum("n")).first()[0] or 0
-    best = rows.orderBy(F.col("n").desc(), F.col("token_id")).limit(k).collect()
-    items = [
-        F.struct(F.lit(3).alias("level"), F.lit(int(r["n"])).cast("bigint").alias("n"), F.lit(int(r["token_id"])).alias("token_id"), F.lit(r["n"] / total).alias("score"))
-        for r in best
-    ]
-    return F.array(*items) if items else F.array().cast(f"array<{CANDIDATE}>")
+def _global_top(rows: DataFrame, k: int) -> DataFrame:
+    """One row: the ``k`` best level-3 tokens as ``_c3``, scored by the level total.
+
+    The distributed top-k keeps ``k`` rows per task; the result has one row
+    of at most ``k`` candidates, so joining it to every context is a
+    broadcast of a bounded row.
+    """
+    total = rows.groupBy(F.lit(0).alias("_one")).agg(F.sum("n").alias("_total"))
+    best = rows.orderBy(F.col("n").desc(), F.col("token_id")).limit(k).withColumn("_one", F.lit(0)).join(total, "_one")
+    cand = F.struct(
+        F.lit(3).alias("level"),
+        F.col("n").cast("bigint").alias("n"),
+        F.col("token_id").cast("int").alias("token_id"),
+        (F.col("n") / F.col("_total")).alias("score"),
+    )
+    return best.groupBy("_one").agg(F.collect_list(cand).alias("_c3"))
 
 
 def _best_first(candidates: Column, k: int) -> Column:
@@ -142,7 +149,9 @@ def rank_candidates(contexts: DataFrame, model: DataFrame, k: int = 5, levels: t
         q = q.join(t2, ["r", "dr"], "left")
         parts.append(F.coalesce("_c2", F.array().cast(f"array<{CANDIDATE}>")))
     if 3 in levels:
-        parts.append(_global_top(model.where(F.col("level") == 3), k))
+        top3 = _global_top(model.where(F.col("level") == 3), k)
+        q = q.withColumn("_one", F.lit(0)).join(F.broadcast(top3), "_one", "left").drop("_one")
+        parts.append(F.coalesce("_c3", F.array().cast(f"array<{CANDIDATE}>")))
     best = q.select(*keys, _best_first(F.concat(*parts), k).alias("_best"))
     out = best.select(*keys, F.posexplode("_best").alias("_pos", "c"))
     return out.select(

@@ -28,10 +28,16 @@ def rank_by_buckets(
     ``bucket_cols`` must be columns of ``df`` whose order (``bucket_order``,
     expressed over the same columns) agrees with the full sort order.  Set
     ``broadcast_offsets`` only when the number of buckets has a fixed bound.
+    The row count of ``df`` is added as ``_total``.
     """
     sizes = df.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*bucket_cols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    everything = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sizes.select(
+        *bucket_cols,
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(everything).alias("_total"),
+    )
     if broadcast_offsets:
         offsets = F.broadcast(offsets)
     within = Window.partitionBy(*bucket_cols).orderBy(*row_order)
@@ -55,6 +61,13 @@ def rank_by_hash(df: DataFrame, hash_col: str, tie_col: str, rank_col: str = "ra
         rank_col,
         broadcast_offsets=True,
     )
+    return ranked.drop("_bucket", "_total")
+
+
+def rank_with_total_by_hash(df: DataFrame, hash_col: str, tie_col: str, rank_col: str = "rank", bucket_bits: int = 16) -> DataFrame:
+    """As :func:`rank_by_hash`, keeping the row count of ``df`` as ``_total``."""
+    with_bucket = df.withColumn("_bucket", F.shiftright(F.col(hash_col), HASH_BITS - bucket_bits))
+    ranked = rank_by_buckets(with_bucket, ["_bucket"], [F.col("_bucket")], [F.col(hash_col), F.col(tie_col)], rank_col, True)
     return ranked.drop("_bucket")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash
-from .ranking import rank_by_hash
+from .ranking import rank_by_hash, rank_with_total_by_hash
 from .vocab import MASK_ID, MASK_TOKEN
 
 SPLITS = ("train", "eval", "test")
@@ -38,10 +38,9 @@ def split_trips(trips: DataFrame, seed: int = 42, holdout_every: int = 20, test_
     ``test`` ranks are test, the rest of the holdout eval, all others train.
     """
     ids = trips.select("trip_id").distinct().withColumn("_h", seeded_hash(seed, "split", F.col("trip_id")))
-    n = ids.count()
-    holdout = -(-n // holdout_every)
-    test = -(-holdout // test_share_of_holdout)
-    ranked = rank_by_hash(ids, "_h", "trip_id", "_rank")
+    ranked = rank_with_total_by_hash(ids, "_h", "trip_id", "_rank")
+    holdout = F.ceil(F.col("_total") / F.lit(holdout_every))
+    test = F.ceil(holdout / F.lit(test_share_of_holdout))
     split = F.when(F.col("_rank") <= test, "test").when(F.col("_rank") <= holdout, "eval").otherwise("train")
     return ranked.select("trip_id", split.alias("split"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.grid import Grid, points_to_tokens
-from ..functions.polyline import parse_polyline
+from ..functions.polyline import parse_stages
 
 TRIP_COLUMNS = [
     "trip_id",
@@ -31,14 +31,7 @@ TRIP_COLUMNS = [
 
 def with_parsed(trips: DataFrame, polyline: str = "polyline") -> DataFrame:
     """Add ``status``, ``reason``, ``points`` and ``n_points`` from the polyline text."""
-    parsed = parse_polyline(F.col(polyline))
-    return trips.withColumn("_parsed", parsed).select(
-        "*",
-        F.col("_parsed.status").alias("status"),
-        F.col("_parsed.reason").alias("reason"),
-        F.col("_parsed.points").alias("points"),
-        F.col("_parsed.n_points").alias("n_points"),
-    ).drop("_parsed")
+    return parse_stages(trips, polyline)
 
 
 def parse_polylines(trips: DataFrame) -> DataFrame:

@@ -85,9 +85,30 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+#: Tables whose rows carry per-row parsing or indexing work.
+FACT_TABLES = {"trips", "pings", "cell_sentences"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read ``{data_dir}/{name}.parquet`` with its declared schema.
+
+    Fact tables are spread over at least the cluster's default parallelism:
+    a file written as one large row group scans as one task, which would
+    then parse every polyline alone.  Large inputs already scan as many
+    tasks, and are left as they are.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in FACT_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
