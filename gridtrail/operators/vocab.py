@@ -57,33 +57,56 @@ def token_counts(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     return tokens.select(F.explode(tokens_col).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 
-def encode_tokens(rows: DataFrame, vocab: DataFrame, tokens_col: str = "tokens", ids_col: str = "input_ids", key: str = "trip_id") -> DataFrame:
+def _map_elements(
+    rows: DataFrame,
+    table: DataFrame,
+    in_col: str,
+    out_col: str,
+    join_col: str,
+    value_col: str,
+    default,
+    out_type: str,
+    key: str,
+    unique_keys: bool,
+) -> DataFrame:
+    """Replace every element of array ``in_col`` through an equi-join with ``table``.
+
+    Elements are exploded with their position, joined, and regrouped; order is
+    restored by sorting ``(pos, value)`` pairs.  When ``key`` may repeat, rows
+    are regrouped by ``(key, hash of the array)`` and joined back, so repeated
+    keys keep separate arrays (identical arrays are encoded once).
+    """
+    group = [key] if unique_keys else [key, "_arr"]
+    src = rows.select(key, in_col) if unique_keys else rows.select(key, F.xxhash64(in_col).alias("_arr"), in_col)
+    work = src if unique_keys else src.dropDuplicates([key, "_arr"])
+    exploded = work.select(*group, F.posexplode(in_col).alias("pos", join_col))
+    mapped = exploded.join(table.select(join_col, value_col), join_col, "left").select(
+        *group, "pos", F.coalesce(value_col, F.lit(default)).alias("_v")
+    )
+    grouped = mapped.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("pos", "_v"))).alias("_pairs"))
+    done = grouped.select(*group, F.transform("_pairs", lambda p: p["_v"]).alias(out_col))
+    empty = work.where(F.size(in_col) == 0).select(*group, F.array().cast(out_type).alias(out_col))
+    done = done.unionByName(empty)
+    if unique_keys:
+        return done
+    return src.select(key, "_arr").join(done, [key, "_arr"]).drop("_arr")
+
+
+def encode_tokens(
+    rows: DataFrame, vocab: DataFrame, tokens_col: str = "tokens", ids_col: str = "input_ids", key: str = "trip_id", unique_keys: bool = False
+) -> DataFrame:
     """Replace each token by its id (unknown tokens by ``[UNK]``'s id), keeping order.
 
-    Tokens are exploded with their position, joined to the vocabulary and
-    regrouped by ``key``; order is restored by sorting ``(pos, id)`` pairs.
-    Rows with an empty array keep an empty array.
+    Set ``unique_keys`` when ``key`` never repeats, which saves a join.
     """
-    exploded = rows.select(key, F.posexplode(tokens_col).alias("pos", "token"))
-    ids = exploded.join(vocab.select("token", "token_id"), "token", "left").select(
-        key, "pos", F.coalesce("token_id", F.lit(UNK_ID)).alias("token_id")
-    )
-    grouped = ids.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("_pairs"))
-    encoded = grouped.select(key, F.transform("_pairs", lambda p: p["token_id"]).alias(ids_col))
-    empty = rows.where(F.size(tokens_col) == 0).select(key, F.array().cast("array<int>").alias(ids_col))
-    return encoded.unionByName(empty)
+    return _map_elements(rows, vocab, tokens_col, ids_col, "token", "token_id", UNK_ID, "array<int>", key, unique_keys)
 
 
-def decode_tokens(rows: DataFrame, vocab: DataFrame, ids_col: str = "input_ids", tokens_col: str = "tokens", key: str = "trip_id") -> DataFrame:
+def decode_tokens(
+    rows: DataFrame, vocab: DataFrame, ids_col: str = "input_ids", tokens_col: str = "tokens", key: str = "trip_id", unique_keys: bool = False
+) -> DataFrame:
     """Replace each id by its token (unknown ids by ``[UNK]``), keeping order."""
-    exploded = rows.select(key, F.posexplode(ids_col).alias("pos", "token_id"))
-    toks = exploded.join(vocab.select("token", "token_id"), "token_id", "left").select(
-        key, "pos", F.coalesce("token", F.lit(UNK_TOKEN)).alias("token")
-    )
-    grouped = toks.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_pairs"))
-    decoded = grouped.select(key, F.transform("_pairs", lambda p: p["token"]).alias(tokens_col))
-    empty = rows.where(F.size(ids_col) == 0).select(key, F.array().cast("array<string>").alias(tokens_col))
-    return decoded.unionByName(empty)
+    return _map_elements(rows, vocab, ids_col, tokens_col, "token_id", "token", UNK_TOKEN, "array<string>", key, unique_keys)
 
 
 def lookup_ids(df: DataFrame, vocab: DataFrame, token_col: str, id_col: str) -> DataFrame:

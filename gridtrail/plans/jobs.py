@@ -251,3 +251,13 @@ def write_points_by_day(spark: SparkSession, raw: DataFrame, path: str, grid: Gr
     laid_out = rows.repartitionByRange(F.col("day"), F.col("trip_id"))
     laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select("trip_id", "taxi_id", "day", "pos", "ts", "lon", "lat", "cell")
+
+
+def quarantine_trips(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Write rows with an invalid polyline (with the reason) to ``path``; return the others.
+
+    The returned rows carry the parse columns, so later steps do not parse again.
+    """
+    parsed = trips.with_parsed(raw)
+    parsed.where(F.col("status") == "invalid").select("trip_id", "ingested_at", "polyline", "reason").write.mode("overwrite").parquet(path)
+    return parsed.where(F.col("status") != "invalid")

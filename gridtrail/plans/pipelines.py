@@ -59,6 +59,7 @@ class SentenceCorpus:
     tokens: DataFrame  # trip_id, tokens
     vocab: DataFrame  # token, token_id, n
     splits: DataFrame  # trip_id, split
+    unique_keys: bool = False  # True when trip_id never repeats in tokens
 
     def with_split(self) -> DataFrame:
         return self.tokens.join(self.splits, "trip_id")
@@ -67,16 +68,17 @@ class SentenceCorpus:
         return self.with_split().where(F.col("split") == name).select("trip_id", "tokens")
 
     def encoded(self) -> DataFrame:
-        return vocab.encode_tokens(self.tokens, self.vocab)
+        return vocab.encode_tokens(self.tokens, self.vocab, unique_keys=self.unique_keys)
 
     def training_examples(self, max_len: int = TRAIN_MAX_LEN) -> DataFrame:
         rows = self.with_split().where(F.col("split").isin("train", "eval"))
-        enc = vocab.encode_tokens(rows.select("trip_id", F.slice("tokens", 1, max_len).alias("tokens")), self.vocab)
-        return enc.join(rows.select("trip_id", "split"), "trip_id").select("trip_id", "split", "input_ids")
+        enc = vocab.encode_tokens(rows.select("trip_id", F.slice("tokens", 1, max_len).alias("tokens")), self.vocab, unique_keys=self.unique_keys)
+        splits = rows.select("trip_id", "split").distinct()
+        return enc.join(splits, "trip_id").select("trip_id", "split", "input_ids")
 
     def train_ids(self, max_len: int = TRAIN_MAX_LEN) -> DataFrame:
         rows = self.split_tokens("train").select("trip_id", F.slice("tokens", 1, max_len).alias("tokens"))
-        return vocab.encode_tokens(rows, self.vocab)
+        return vocab.encode_tokens(rows, self.vocab, unique_keys=self.unique_keys)
 
     def fit(self, max_gap: int = 1, max_len: int = TRAIN_MAX_LEN) -> DataFrame:
         return context_model.fit_context_model(self.train_ids(max_len), max_gap)
@@ -85,10 +87,10 @@ class SentenceCorpus:
         return sampling.mask_one_cell(self.split_tokens(split), seed, max_len)
 
 
-def sentence_corpus(tokens: DataFrame, vocabulary: DataFrame | None = None, seed: int = 42) -> SentenceCorpus:
+def sentence_corpus(tokens: DataFrame, vocabulary: DataFrame | None = None, seed: int = 42, unique_keys: bool = False) -> SentenceCorpus:
     """Vocabulary (built before any split unless given) and seeded split of token arrays."""
     v = vocabulary if vocabulary is not None else sentence_vocabulary(tokens)
-    return SentenceCorpus(tokens, v, sampling.split_trips(tokens, seed))
+    return SentenceCorpus(tokens, v, sampling.split_trips(tokens, seed), unique_keys)
 
 
 def encoded_masks(masks: DataFrame, vocabulary: DataFrame) -> DataFrame:

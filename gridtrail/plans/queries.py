@@ -92,7 +92,10 @@ def polyline_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trips.quarantine_bad_polylines(read_trips(spark, data_dir))
+    """Write invalid rows to a quarantine table and return them; the rest stay usable."""
+    out = job_dir(spark, "quarantine_bad_polylines", data_dir)
+    jobs.quarantine_trips(spark, read_trips(spark, data_dir), os.path.join(out, "quarantine"))
+    return spark.read.parquet(os.path.join(out, "quarantine"))
 
 
 def dedupe_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +193,8 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> P.SentenceCorpus:
-    return P.sentence_corpus(_tokens(spark, data_dir))
+    # seq_id is unique in cell_sentences, so trip ids never repeat here.
+    return P.sentence_corpus(_tokens(spark, data_dir), unique_keys=True)
 
 
 def read_sentence_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +223,7 @@ def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _corpus(spark, data_dir)
-    return vocab.decode_tokens(c.encoded(), c.vocab)
+    return vocab.decode_tokens(c.encoded(), c.vocab, unique_keys=True)
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:

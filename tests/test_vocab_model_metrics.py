@@ -118,3 +118,12 @@ def test_mlm_and_padding(spark):
     for rows in by_batch.values():
         lengths = {len(r["input_ids"]) for r in rows} | {len(r["labels"]) for r in rows} | {len(r["attention_mask"]) for r in rows}
         assert len(lengths) == 1
+
+
+def test_encode_keeps_rows_with_repeated_keys(spark):
+    v = P.sentence_vocabulary(_tokens(spark, [(1, ["a", "b", "c"])]))
+    rows = _tokens(spark, [(7, ["a", "b"]), (7, ["c"]), (7, ["a", "b"]), (8, [])])
+    got = sorted((r["trip_id"], tuple(r["input_ids"])) for r in vocab.encode_tokens(rows, v).collect())
+    assert got == [(7, (5, 6)), (7, (5, 6)), (7, (7,)), (8, ())]
+    back = sorted((r["trip_id"], tuple(r["tokens"])) for r in vocab.decode_tokens(vocab.encode_tokens(rows, v), v).collect())
+    assert back == [(7, ("a", "b")), (7, ("a", "b")), (7, ("c",)), (8, ())]
