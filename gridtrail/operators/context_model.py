@@ -95,22 +95,27 @@ def _top_per_context(rows: DataFrame, ctx: list[str], level: int, k: int) -> Dat
     return ranked.groupBy(*ctx).agg(F.collect_list(cand).alias(f"_c{level}"))
 
 
-def _global_top(rows: DataFrame, k: int) -> DataFrame:
-    """One row: the ``k`` best level-3 tokens as ``_c3``, scored by the level total.
+def _global_top(rows: DataFrame, k: int) -> Column:
+    """The ``k`` best level-3 tokens as one array value, scored by the level total.
 
-    The distributed top-k keeps ``k`` rows per task; the result has one row
-    of at most ``k`` candidates, so joining it to every context is a
-    broadcast of a bounded row.
+    A scalar subquery over one row: the distributed top-k keeps ``k`` rows per
+    task, the level total is a global sum, and the two meet in a single
+    aggregate, so every context shares the result without a join.
     """
-    total = rows.groupBy(F.lit(0).alias("_one")).agg(F.sum("n").alias("_total"))
-    best = rows.orderBy(F.col("n").desc(), F.col("token_id")).limit(k).withColumn("_one", F.lit(0)).join(total, "_one")
-    cand = F.struct(
-        F.lit(3).alias("level"),
-        F.col("n").cast("bigint").alias("n"),
-        F.col("token_id").cast("int").alias("token_id"),
-        (F.col("n") / F.col("_total")).alias("score"),
+    best = rows.orderBy(F.col("n").desc(), F.col("token_id")).limit(k).select("n", "token_id", F.lit(None).cast("bigint").alias("_all"))
+    total = rows.agg(F.sum("n").alias("_all")).select(F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("int").alias("token_id"), "_all")
+    both = best.unionByName(total)
+    one = both.agg(
+        F.collect_list(F.when(F.col("_all").isNull(), F.struct(F.col("n").cast("bigint").alias("n"), F.col("token_id").cast("int").alias("token_id")))).alias("_best"),
+        F.max("_all").alias("_total"),
+    )
+    scored = one.select(
+        F.transform(
+            "_best",
+            lambda c: F.struct(F.lit(3).alias("level"), c["n"].alias("n"), c["token_id"].alias("token_id"), (c["n"] / F.col("_total")).alias("score")),
+        ).alias("_c3")
     )
-    return best.groupBy("_one").agg(F.collect_list(cand).alias("_c3"))
+    return scored.scalar()
 
 
 def _best_first(candidates: Column, k: int) -> Column:
@@ -149,8 +154,7 @@ def rank_candidates(contexts: DataFrame, model: DataFrame, k: int = 5, levels: t
         q = q.join(t2, ["r", "dr"], "left")
         parts.append(F.coalesce("_c2", F.array().cast(f"array<{CANDIDATE}>")))
     if 3 in levels:
-        top3 = _global_top(model.where(F.col("level") == 3), k)
-        q = q.withColumn("_one", F.lit(0)).join(F.broadcast(top3), "_one", "left").drop("_one")
+        q = q.withColumn("_c3", _global_top(model.where(F.col("level") == 3), k))
         parts.append(F.coalesce("_c3", F.array().cast(f"array<{CANDIDATE}>")))
     best = q.select(*keys, _best_first(F.concat(*parts), k).alias("_best"))
     out = best.select(*keys, F.posexplode("_best").alias("_pos", "c"))

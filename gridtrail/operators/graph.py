@@ -62,33 +62,40 @@ def _small_star(e: DataFrame) -> DataFrame:
     return both.select(F.greatest("x", "y").alias("big"), F.least("x", "y").alias("small")).where(F.col("big") != F.col("small")).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500, checkpoint_every: int = 5) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
     ``edges``: ``src, dst, w``.  Nodes are every ``src`` and ``dst``.  Each
     iteration is one join of edge shares with the current ranks and one
-    grouped sum; the dangling mass is ``1 - sum(incoming)``.  Stops when the
-    L1 change falls below ``tol``.  Returns ``node, rank``.
+    grouped sum; the dangling mass is ``1 - sum(incoming)``, the only scalar
+    brought to the driver per iteration.  Every ``checkpoint_every``
+    iterations the ranks are checkpointed (cutting the lineage) and the L1
+    change since the previous checkpoint is tested against ``tol``.
+    Returns ``node, rank``.
     """
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = _checkpoint(nodes)
+    nodes = _checkpoint(edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     share = _checkpoint(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
     ranks = _checkpoint(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_iter):
+    anchor = ranks
+    cached = []
+    for it in range(1, max_iter + 1):
         incoming = share.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        incoming = _checkpoint(incoming)
-        s = incoming.agg(F.sum("_in")).first()[0] or 0.0
+        spread = nodes.join(incoming.withColumnRenamed("dst", "node"), "node", "left").select("node", F.coalesce("_in", F.lit(0.0)).alias("_in")).persist()
+        cached.append(spread)
+        s = spread.agg(F.sum("_in")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * (1.0 - s) / n
-        new = nodes.join(incoming.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
-        )
-        new = _checkpoint(new)
-        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new
-        if delta is not None and delta < tol:
-            break
+        ranks = spread.select("node", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
+        if it % checkpoint_every == 0:
+            ranks = _checkpoint(ranks)
+            for df in cached:
+                df.unpersist()
+            cached = []
+            delta = ranks.join(anchor.withColumnRenamed("rank", "_old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+            anchor = ranks
+            if delta is not None and delta < tol:
+                break
     return ranks
