@@ -74,25 +74,6 @@ class Grid:
         lat = F.degrees(F.asin(y * F.lit(e * self.cos_lat0) / F.lit(EARTH_RADIUS_M)))
         return F.struct(lon.alias("lon"), lat.alias("lat"))
 
-    # -- reference SQL ---------------------------------------------------
-
-    def duckdb_token_sql(self, lon: str, lat: str) -> str:
-        """The token rule as DuckDB SQL text over columns ``lon`` and ``lat``."""
-        e = repr(self.edge_m)
-        rc = repr(EARTH_RADIUS_M * self.cos_lat0)
-        ky = repr(self.cos_lat0 * self.edge_m)
-        x = f"({rc} * radians({lon}) / {e})"
-        y = f"({EARTH_RADIUS_M!r} * sin(radians({lat})) / {ky})"
-        qf = f"({x} * sqrt(3.0) / 3.0 - {y} / 3.0)"
-        rf = f"(2.0 * {y} / 3.0)"
-        return (
-            "(SELECT '" + str(self.res) + "_' || CAST(CASE WHEN dq > dr AND dq > ds THEN -r - s ELSE q END AS BIGINT)"
-            " || '_' || CAST(CASE WHEN dq > dr AND dq > ds THEN r WHEN dr > ds THEN -q - s ELSE r END AS BIGINT)"
-            " FROM (SELECT q, r, s, abs(q - qf) AS dq, abs(r - rf) AS dr, abs(s - sf) AS ds"
-            " FROM (SELECT floor(qf + 0.5) AS q, floor(rf + 0.5) AS r, floor(sf + 0.5) AS s, qf, rf, sf"
-            f" FROM (SELECT {qf} AS qf, {rf} AS rf, -({qf}) - ({rf}) AS sf))))"
-        )
-
 
 def _round_axial(qf: Column, rf: Column) -> Column:
     """Cube rounding of fractional axial coordinates to the nearest hexagon."""

@@ -19,27 +19,33 @@ from pyspark.sql import functions as F
 
 def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
     counts = pd.Series(dtype="int64")
+    rows = 0
     for batch in batches:
+        rows += len(batch)
         vc = batch[column].value_counts(dropna=True)
         counts = counts.add(vc, fill_value=0).astype("int64")
         if len(counts) > k:
             # Subtract the (k+1)-th largest count from every counter and drop those at or below zero.
             cut = counts.nlargest(k + 1).iloc[-1]
             counts = counts[counts > cut] - cut
-    yield pd.DataFrame({"item": counts.index.astype(str), "c": counts.values.astype("int64")})
+    summary = pd.DataFrame({"item": counts.index.astype(str), "c": counts.values.astype("int64")})
+    # The task's row count travels with its summary as a row without an item.
+    yield pd.concat([summary, pd.DataFrame({"item": [None], "c": [rows]})], ignore_index=True)
 
 
 def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, k: int = 2000) -> DataFrame:
     """Items of ``column`` with at least ``phi`` of all rows: ``item, approx_n``.
 
-    Returns every item at or above ``phi * N``; any item returned has at least
-    ``(phi - 1 / (k + 1)) * N`` rows, and ``approx_n`` is within ``N / (k + 1)``
-    below the true count.
+    One pass over ``df``: every task emits its summary and its row count, and
+    the merged summary (at most ``k`` rows per task) yields both the counts
+    and ``N``.  Returns every item at or above ``phi * N``; any item returned
+    has at least ``(phi - 1 / (k + 1)) * N`` rows, and ``approx_n`` is within
+    ``N / (k + 1)`` below the true count.
     """
-    n = df.count()
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         lambda it: _misra_gries(it, column, k), "item string, c long"
     )
     merged = summaries.groupBy("item").agg(F.sum("c").alias("approx_n"))
-    threshold = (phi - 1.0 / (k + 1)) * n
-    return merged.where(F.col("approx_n") >= threshold).select("item", F.col("approx_n").cast("bigint"))
+    n = merged.where(F.col("item").isNull()).select("approx_n").scalar()
+    threshold = F.lit(phi - 1.0 / (k + 1)) * n
+    return merged.where(F.col("item").isNotNull() & (F.col("approx_n") >= threshold)).select("item", F.col("approx_n").cast("bigint"))

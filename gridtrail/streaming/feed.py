@@ -7,7 +7,9 @@ after a failure overwrites that partition, so with the checkpoint the sink
 is exactly-once: no message is lost or written twice.  Tables are
 merge-on-read: readers combine all batch partitions with the job's rule
 (earliest copy per message, all fixes per trip, summed counts per window),
-so state lives in the table, not in executor memory, and survives restarts.
+so per-trip and per-message state lives in the table, not in executor
+memory, and survives restarts.  The windowed counts also keep streaming
+deduplication state, bounded by a watermark on arrival time.
 """
 
 from __future__ import annotations
