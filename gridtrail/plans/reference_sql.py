@@ -211,6 +211,70 @@ SELECT k.split, coalesce(h.n_tokens, 0)::BIGINT AS n_tokens, coalesce(h.n_unknow
 FROM (VALUES ('eval'), ('test')) AS k(split) LEFT JOIN held h USING (split)
 """
 
+_LATEST_INDEXED = f"""{_LATEST.strip()},
+{PARSED_TRIPS_CTE.replace('FROM trips', 'FROM latest')}"""
+
+_RUNS = """
+rows AS (SELECT row_number() OVER () AS rid, cells FROM indexed WHERE len(cells) > 0),
+visits AS (SELECT rid, unnest(cells) AS cell, unnest(generate_series(1, len(cells))) AS pos, len(cells) AS n FROM rows),
+marked AS (SELECT rid, pos, n, cell, lag(cell) OVER (PARTITION BY rid ORDER BY pos) AS prev FROM visits),
+starts AS (
+    SELECT rid, pos, cell, coalesce(lead(pos) OVER (PARTITION BY rid ORDER BY pos), n + 1) - pos AS m
+    FROM marked WHERE prev IS NULL OR prev <> cell
+)
+"""
+
+CELL_TRANSITIONS_SQL = f"""
+WITH {PARSED_TRIPS_CTE}, {_RUNS.strip()},
+moves AS (SELECT cell AS from_cell, lead(cell) OVER (PARTITION BY rid ORDER BY pos) AS to_cell FROM starts)
+SELECT from_cell, to_cell, count(*)::BIGINT AS n FROM moves WHERE to_cell IS NOT NULL GROUP BY 1, 2
+"""
+
+CELL_DWELL_TIME_SQL = f"""
+WITH {_LATEST_INDEXED}, {_RUNS.strip()}
+SELECT cell, count(*)::BIGINT AS n_runs, sum(15 * (m - 1))::BIGINT AS dwell_s, max(m)::INTEGER AS max_run
+FROM starts GROUP BY cell
+"""
+
+CELL_TRIP_COUNTS_SQL = f"""
+WITH {_LATEST_INDEXED},
+visits AS (SELECT trip_id, taxi_id, unnest(cells) AS cell FROM indexed WHERE status = 'ok')
+SELECT cell, count(DISTINCT trip_id)::BIGINT AS n_trips, count(DISTINCT taxi_id)::BIGINT AS n_taxis, count(*)::BIGINT AS n_points
+FROM visits GROUP BY cell
+"""
+
+TRIP_BOUNDING_BOXES_SQL = f"""
+WITH {_LATEST_INDEXED}
+SELECT trip_id,
+       list_min(list_transform(_v, lambda x: x[1])) AS min_lon, list_max(list_transform(_v, lambda x: x[1])) AS max_lon,
+       list_min(list_transform(_v, lambda x: x[2])) AS min_lat, list_max(list_transform(_v, lambda x: x[2])) AS max_lat,
+       cells[1] AS first_cell, cells[len(cells)] AS last_cell
+FROM indexed WHERE status = 'ok' AND n_points > 0
+"""
+
+ORIGIN_DESTINATION_SQL = f"""
+WITH {_LATEST_INDEXED}
+SELECT cells[1] AS origin, cells[len(cells)] AS destination,
+       CAST(floor(epoch_us(start_ts) / 3600000000) % 24 AS INTEGER) AS hour, count(*)::BIGINT AS n_trips
+FROM indexed WHERE status = 'ok' AND n_points > 0 GROUP BY 1, 2, 3
+"""
+
+TRIPS_PER_TAXI_DAY_SQL = f"""
+WITH {_LATEST_INDEXED},
+d AS (SELECT *, CAST(to_timestamp(floor(epoch_us(start_ts) / 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day FROM indexed),
+base AS (
+    SELECT taxi_id, day, count(*)::BIGINT AS n_trips,
+           coalesce(sum(CASE WHEN status = 'ok' THEN n_points END), 0)::BIGINT AS n_points
+    FROM d GROUP BY 1, 2
+),
+c AS (
+    SELECT taxi_id, day, count(DISTINCT cell)::BIGINT AS n_cells
+    FROM (SELECT taxi_id, day, unnest(cells) AS cell FROM d WHERE status = 'ok') GROUP BY 1, 2
+)
+SELECT b.taxi_id, b.day, trim(t.operator) AS operator, b.n_trips, b.n_points, coalesce(c.n_cells, 0)::BIGINT AS n_cells
+FROM base b LEFT JOIN c USING (taxi_id, day) LEFT JOIN taxis t ON t.taxi_id = b.taxi_id
+"""
+
 ALL = {
     "cell_frequencies": CELL_FREQUENCIES_SQL,
     "corpus_stats": CORPUS_STATS_SQL,
@@ -224,4 +288,10 @@ ALL = {
     "sentence_vocabulary": SENTENCE_VOCABULARY_SQL,
     "late_ping_share": LATE_PING_SHARE_SQL,
     "oov_rate": OOV_RATE_SQL,
+    "cell_transitions": CELL_TRANSITIONS_SQL,
+    "cell_dwell_time": CELL_DWELL_TIME_SQL,
+    "cell_trip_counts": CELL_TRIP_COUNTS_SQL,
+    "trip_bounding_boxes": TRIP_BOUNDING_BOXES_SQL,
+    "origin_destination": ORIGIN_DESTINATION_SQL,
+    "trips_per_taxi_day": TRIPS_PER_TAXI_DAY_SQL,
 }
