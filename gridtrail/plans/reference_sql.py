@@ -275,6 +275,127 @@ SELECT b.taxi_id, b.day, trim(t.operator) AS operator, b.n_trips, b.n_points, co
 FROM base b LEFT JOIN c USING (taxi_id, day) LEFT JOIN taxis t ON t.taxi_id = b.taxi_id
 """
 
+_SPLITS = f"""
+_ranked AS (
+    SELECT trip_id, row_number() OVER (ORDER BY {duckdb_hash_sql("'42'", "'split'", 'trip_id')}, trip_id) AS rk,
+           count(*) OVER () AS cnt
+    FROM (SELECT DISTINCT trip_id FROM normalized)
+),
+splits AS (
+    SELECT trip_id, CASE WHEN rk <= ceil(ceil(cnt / 20.0) / 5.0) THEN 'test' WHEN rk <= ceil(cnt / 20.0) THEN 'eval' ELSE 'train' END AS split
+    FROM _ranked
+)
+"""
+
+_VOCAB = """
+_occ AS (SELECT unnest(tokens) AS token FROM normalized),
+_freq AS (SELECT token, count(*)::BIGINT AS n FROM _occ GROUP BY token),
+_reserved AS (SELECT * FROM (VALUES ('[PAD]', 0), ('[UNK]', 1), ('[CLS]', 2), ('[SEP]', 3), ('[MASK]', 4)) AS r(token, token_id)),
+vocab AS (
+    SELECT token, token_id FROM _reserved
+    UNION ALL
+    SELECT token, 4 + row_number() OVER (ORDER BY n DESC, token::BLOB) AS token_id FROM _freq WHERE token NOT IN (SELECT token FROM _reserved)
+)
+"""
+
+_MASKS = f"""
+_test AS (SELECT n.trip_id, n.tokens[1:500] AS t FROM normalized n JOIN splits s USING (trip_id) WHERE s.split = 'test'),
+_pos AS (SELECT trip_id, t, CAST({duckdb_hash_sql("'0'", "'mask'", 'trip_id')} % len(t) AS INTEGER) AS mask_pos FROM _test),
+masks AS (
+    SELECT trip_id, list_transform(t, lambda x, i: CASE WHEN i - 1 = mask_pos THEN '[MASK]' ELSE x END) AS masked, mask_pos,
+           t[mask_pos + 1] AS label, CASE WHEN mask_pos > 0 THEN t[mask_pos] END AS left_token,
+           CASE WHEN mask_pos + 1 < len(t) THEN t[mask_pos + 2] END AS right_token
+    FROM _pos
+)
+"""
+
+_MODEL = """
+_train AS (SELECT n.trip_id, n.tokens[1:128] AS t FROM normalized n JOIN splits s USING (trip_id) WHERE s.split = 'train'),
+_tp AS (SELECT trip_id, unnest(t) AS tok, unnest(generate_series(1, len(t))) AS p FROM _train),
+_ids AS (SELECT _tp.trip_id, _tp.p, coalesce(v.token_id, 1) AS id FROM _tp LEFT JOIN vocab v ON v.token = _tp.tok),
+_ctx AS (
+    SELECT id, coalesce(lag(id) OVER w, 2) AS l, coalesce(lead(id) OVER w, 3) AS r
+    FROM _ids WINDOW w AS (PARTITION BY trip_id ORDER BY p)
+),
+model AS (
+    SELECT 0 AS level, l, 1 AS dl, r, 1 AS dr, id AS token_id, count(*) AS n FROM _ctx GROUP BY l, r, id
+    UNION ALL SELECT 1, l, 1, -1, -1, id, count(*) FROM _ctx GROUP BY l, id
+    UNION ALL SELECT 2, -1, -1, r, 1, id, count(*) FROM _ctx GROUP BY r, id
+    UNION ALL SELECT 3, -1, -1, -1, -1, id, count(*) FROM _ctx GROUP BY id
+)
+"""
+
+NORMALIZE_SENTENCES_SQL = f"""
+WITH {_NORMALIZED.strip()}
+SELECT trip_id, tokens FROM normalized
+"""
+
+SPLIT_TRIPS_SQL = f"""
+WITH {_NORMALIZED.strip()}, {_SPLITS.strip()}
+SELECT trip_id, split FROM splits
+"""
+
+MASK_ONE_CELL_SQL = f"""
+WITH {_NORMALIZED.strip()}, {_SPLITS.strip()}, {_MASKS.strip()}
+SELECT trip_id, masked, mask_pos, label FROM masks
+"""
+
+TRIVIAL_MASK_RATE_SQL = f"""
+WITH {_NORMALIZED.strip()}, {_SPLITS.strip()}, {_MASKS.strip()}
+SELECT count(*)::BIGINT AS n_test,
+       count(*) FILTER (WHERE label = left_token OR label = right_token)::BIGINT AS n_trivial,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE label = left_token OR label = right_token))::DOUBLE / count(*) END AS share
+FROM masks
+"""
+
+FIT_CONTEXT_MODEL_SQL = f"""
+WITH {_NORMALIZED.strip()}, {_SPLITS.strip()}, {_VOCAB.strip()}, {_MODEL.strip()}
+SELECT level::INTEGER AS level, l::INTEGER AS l, dl::INTEGER AS dl, r::INTEGER AS r, dr::INTEGER AS dr,
+       token_id::INTEGER AS token_id, n::BIGINT AS n
+FROM model
+"""
+
+MODEL_SUMMARY_SQL = f"""
+WITH {_NORMALIZED.strip()}, {_SPLITS.strip()}, {_VOCAB.strip()}, {_MODEL.strip()}
+SELECT level::INTEGER AS level, count(DISTINCT (l, dl, r, dr))::BIGINT AS n_contexts, count(*)::BIGINT AS n_entries,
+       sum(n)::BIGINT AS n_observations
+FROM model GROUP BY level
+"""
+
+EVALUATION_METRICS_SQL = f"""
+WITH {_NORMALIZED.strip()}, {_SPLITS.strip()}, {_VOCAB.strip()}, {_MODEL.strip()}, {_MASKS.strip()},
+enc AS (
+    SELECT m.trip_id, coalesce(vl.token_id, 1) AS label_id,
+           CASE WHEN m.left_token IS NULL THEN 2 ELSE coalesce(va.token_id, 1) END AS l,
+           CASE WHEN m.right_token IS NULL THEN 3 ELSE coalesce(vb.token_id, 1) END AS r
+    FROM masks m
+    LEFT JOIN vocab vl ON vl.token = m.label
+    LEFT JOIN vocab va ON va.token = m.left_token
+    LEFT JOIN vocab vb ON vb.token = m.right_token
+),
+b0 AS (SELECT l, r, first(token_id ORDER BY n DESC, token_id) AS t FROM model WHERE level = 0 GROUP BY l, r),
+b1 AS (SELECT l, first(token_id ORDER BY n DESC, token_id) AS t FROM model WHERE level = 1 GROUP BY l),
+b2 AS (SELECT r, first(token_id ORDER BY n DESC, token_id) AS t FROM model WHERE level = 2 GROUP BY r),
+b3 AS (SELECT first(token_id ORDER BY n DESC, token_id) AS t FROM model WHERE level = 3),
+pairs AS (
+    SELECT e.label_id, coalesce(b0.t, b1.t, b2.t, (SELECT t FROM b3)) AS predicted_id
+    FROM enc e LEFT JOIN b0 USING (l, r) LEFT JOIN b1 USING (l) LEFT JOIN b2 USING (r)
+),
+classes AS (
+    SELECT c AS class_id,
+           (SELECT count(*) FROM pairs WHERE label_id = c) AS support,
+           (SELECT count(*) FROM pairs WHERE predicted_id = c) AS predicted,
+           (SELECT count(*) FROM pairs WHERE label_id = c AND predicted_id = c) AS tp
+    FROM (SELECT label_id AS c FROM pairs UNION SELECT predicted_id FROM pairs WHERE predicted_id IS NOT NULL)
+)
+SELECT sum(support)::BIGINT AS n_test,
+       sum(tp)::DOUBLE / sum(support) AS accuracy,
+       sum(support * CASE WHEN predicted > 0 THEN tp::DOUBLE / predicted ELSE 0 END) / sum(support) AS weighted_precision,
+       sum(tp)::DOUBLE / sum(support) AS weighted_recall,
+       sum(support * 2.0 * tp / (support + predicted)) / sum(support) AS weighted_f1
+FROM classes
+"""
+
 ALL = {
     "cell_frequencies": CELL_FREQUENCIES_SQL,
     "corpus_stats": CORPUS_STATS_SQL,
@@ -294,4 +415,11 @@ ALL = {
     "trip_bounding_boxes": TRIP_BOUNDING_BOXES_SQL,
     "origin_destination": ORIGIN_DESTINATION_SQL,
     "trips_per_taxi_day": TRIPS_PER_TAXI_DAY_SQL,
+    "normalize_sentences": NORMALIZE_SENTENCES_SQL,
+    "split_trips": SPLIT_TRIPS_SQL,
+    "mask_one_cell": MASK_ONE_CELL_SQL,
+    "trivial_mask_rate": TRIVIAL_MASK_RATE_SQL,
+    "fit_context_model": FIT_CONTEXT_MODEL_SQL,
+    "model_summary": MODEL_SUMMARY_SQL,
+    "evaluation_metrics": EVALUATION_METRICS_SQL,
 }
