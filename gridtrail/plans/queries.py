@@ -396,34 +396,21 @@ def cell_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- imputation --------------------------------------------------------------------
 
 
-def _impute_inputs(spark: SparkSession, data_dir: str, max_gap: int = 3):
-    """Model (max_gap) on the train split of the trips' cell sentences, and test points."""
+def imputation_inputs(spark: SparkSession, data_dir: str, max_gap: int = 3):
+    """Context model and held-out points for trip imputation.
+
+    The model is fitted with ``max_gap`` on the train split of the trips' cell
+    sentences (vocabulary over all trips); the points are every point of the
+    deduplicated test-split trips.  Returns ``(model, vocabulary, points)``.
+    """
     raw = read_trips(spark, data_dir)
     cells = trips.drop_empty_trips(trips.index_cells(raw))
-    vocabulary = P.cell_vocabulary(trips.index_cells(raw))
+    vocabulary = P.cell_vocabulary(cells)
     corpus = P.sentence_corpus(cells.select("trip_id", F.col("cells").alias("tokens")), vocabulary)
     model = context_model.fit_context_model(corpus.train_ids(), max_gap)
     test_ids = corpus.splits.where(F.col("split") == "test").select("trip_id")
     latest = trips.with_parsed(trips.dedupe_trip_deliveries(raw).join(test_ids, "trip_id", "left_semi"))
-    pts = trips.trip_points(latest).select("trip_id", "pos", "lon", "lat")
-    last = pts.groupBy("trip_id").agg(F.max("pos").alias("_last"))
-    marked = pts.join(last, "trip_id").withColumn(
-        "_removed", (F.col("pos") > 0) & (F.col("pos") < F.col("_last")) & F.pmod(F.col("pos"), F.lit(7)).isin(2, 4, 5)
-    )
-    kept = marked.where(~F.col("_removed")).select("trip_id", "pos", "lon", "lat")
-    removed = marked.where(F.col("_removed")).select("trip_id", "pos", "lon", "lat")
-    return model, vocabulary, kept, removed
-
-
-def impute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, vocabulary, kept, _ = _impute_inputs(spark, data_dir)
-    return impute.impute_gaps(kept, model, vocabulary, max_gap=3)
-
-
-def imputation_error_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, vocabulary, kept, removed = _impute_inputs(spark, data_dir)
-    filled = impute.impute_gaps(kept, model, vocabulary, max_gap=3)
-    return impute.imputation_error(filled, removed, impute.interpolate_gaps(kept, max_gap=3))
+    return model, vocabulary, trips.trip_points(latest).select("trip_id", "pos", "lon", "lat")
 
 
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

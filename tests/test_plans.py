@@ -23,7 +23,6 @@ NAMES = [
     "evaluation_metrics",
     "topk_hit_rate",
     "split_sizes",
-    "impute_gaps",
     "assemble_ping_trips",
 ]
 
