@@ -32,9 +32,8 @@ def context_offsets(max_gap: int) -> list[tuple[int, int, int]]:
     return keys
 
 
-def _keys_literal(max_gap: int) -> str:
-    items = ", ".join(f"named_struct('level', {lv}, 'dl', {dl}, 'dr', {dr})" for lv, dl, dr in context_offsets(max_gap))
-    return f"array({items})"
+def _nulls(k: int) -> Column:
+    return F.array_repeat(F.lit(None).cast("int"), F.lit(k))
 
 
 def fit_context_model(examples: DataFrame, max_gap: int = 1, ids_col: str = "input_ids") -> DataFrame:
@@ -43,24 +42,37 @@ def fit_context_model(examples: DataFrame, max_gap: int = 1, ids_col: str = "inp
     ``examples`` holds one encoded (already truncated) train trip per row.
     Position ``i`` of the padded array ``[CLS] ids [SEP]`` is a target; a key
     whose neighbour would lie beyond ``[CLS]`` or ``[SEP]`` is skipped.
+
+    Neighbours at each distance are shifted copies of the padded array
+    (``slice``/``concat``), zipped with the ids and exploded once; each target
+    row then emits its keys from a plain array of structs.  No lambda runs
+    per element, so the whole fit stays in generated code.
     """
-    ext = f"concat(array({CLS_ID}), {ids_col}, array({SEP_ID}))"
-    n = f"size({ids_col})"
-    keys = _keys_literal(max_gap)
-    rows_expr = f"""
-        flatten(transform(
-            if({n} > 0, sequence(1, {n}), array()),
-            i -> transform(
-                filter({keys}, k -> (k.dl < 0 OR i - k.dl >= 0) AND (k.dr < 0 OR i + k.dr <= {n} + 1)),
-                k -> named_struct(
-                    'level', k.level,
-                    'l', if(k.dl < 0, -1, get(_ext, i - k.dl)),
-                    'dl', k.dl,
-                    'r', if(k.dr < 0, -1, get(_ext, i + k.dr)),
-                    'dr', k.dr,
-                    'token_id', get(_ext, i)))))
-    """
-    keyed = examples.select(F.expr(ext).alias("_ext"), F.col(ids_col)).select(F.explode(F.expr(rows_expr)).alias("k"))
+    ids = F.col(ids_col)
+    n = F.size(ids)
+    ext = F.concat(F.array(F.lit(CLS_ID)), ids, F.array(F.lit(SEP_ID)))
+    cols = {"t": ids}
+    for d in range(1, max_gap + 1):
+        # Left neighbour at distance d of target j (0-based over ids) is ext[j + 1 - d].
+        cols[f"l{d}"] = F.slice(F.concat(_nulls(d - 1), ext), 1, n)
+        # Right neighbour at distance d is ext[j + 1 + d].
+        cols[f"r{d}"] = F.slice(F.concat(ext, _nulls(d - 1)), d + 2, n)
+    zipped = examples.where(n > 0).select(F.explode(F.arrays_zip(*[c.alias(k) for k, c in cols.items()])).alias("z"))
+    keys = []
+    for level, dl, dr in context_offsets(max_gap):
+        lcol = F.col(f"z.l{dl}") if dl > 0 else F.lit(-1)
+        rcol = F.col(f"z.r{dr}") if dr > 0 else F.lit(-1)
+        keys.append(
+            F.struct(
+                F.lit(level).alias("level"),
+                lcol.cast("int").alias("l"),
+                F.lit(dl).alias("dl"),
+                rcol.cast("int").alias("r"),
+                F.lit(dr).alias("dr"),
+                F.col("z.t").cast("int").alias("token_id"),
+            )
+        )
+    keyed = zipped.select(F.explode(F.array(*keys)).alias("k")).where(F.col("k.l").isNotNull() & F.col("k.r").isNotNull())
     counts = keyed.groupBy("k.level", "k.l", "k.dl", "k.r", "k.dr", "k.token_id").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(*[F.col(c).cast("bigint" if c == "n" else "int").alias(c) for c in MODEL_COLUMNS])
 
@@ -82,7 +94,24 @@ CANDIDATE = "struct<level:int,n:bigint,token_id:int,score:double>"
 
 
 def _top_per_context(rows: DataFrame, ctx: list[str], level: int, k: int) -> DataFrame:
-    """Per context key: the ``k`` best tokens as an array, scored by the context total."""
+    """Per context key: the ``k`` best tokens as an array, scored by the context total.
+
+    For ``k = 1`` this is one hash aggregate (partial aggregation per task):
+    the best token is the maximum of ``(n, -token_id)``.  Larger ``k`` ranks
+    tokens in a window per context.
+    """
+    if k == 1:
+        best = rows.groupBy(*ctx).agg(
+            F.sum("n").alias("_total"),
+            F.max(F.struct(F.col("n").cast("bigint").alias("n"), (-F.col("token_id")).alias("neg"))).alias("_b"),
+        )
+        cand = F.struct(
+            F.lit(level).alias("level"),
+            F.col("_b.n").alias("n"),
+            (-F.col("_b.neg")).cast("int").alias("token_id"),
+            (F.col("_b.n") / F.col("_total")).alias("score"),
+        )
+        return best.select(*ctx, F.array(cand).alias(f"_c{level}"))
     w_total = Window.partitionBy(*ctx)
     w_rank = Window.partitionBy(*ctx).orderBy(F.col("n").desc(), F.col("token_id"))
     ranked = rows.withColumn("_total", F.sum("n").over(w_total)).withColumn("_rk", F.row_number().over(w_rank)).where(F.col("_rk") <= k)

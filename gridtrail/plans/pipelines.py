@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.grid import Grid
 from ..operators import context_model, sampling, trips, vocab
+from .workspace import materialize
 
 #: Default cut of training examples (ids per trip).
 TRAIN_MAX_LEN = 128
@@ -81,7 +82,8 @@ class SentenceCorpus:
         return vocab.encode_tokens(rows, self.vocab, unique_keys=self.unique_keys)
 
     def fit(self, max_gap: int = 1, max_len: int = TRAIN_MAX_LEN) -> DataFrame:
-        return context_model.fit_context_model(self.train_ids(max_len), max_gap)
+        """The fitted count table, checkpointed: prediction reads it once per back-off level."""
+        return materialize(context_model.fit_context_model(self.train_ids(max_len), max_gap))
 
     def masks(self, split: str = "test", seed: int = 0, max_len: int = EVAL_MAX_LEN) -> DataFrame:
         return sampling.mask_one_cell(self.split_tokens(split), seed, max_len)

@@ -21,7 +21,7 @@ from ..sources.tables import read_cell_sentences, read_pings, read_stands, read_
 from ..streaming import feed as streams
 from . import jobs
 from . import pipelines as P
-from .workspace import job_dir
+from .workspace import job_dir, materialize
 
 # -- raw trips ---------------------------------------------------------------
 
@@ -404,10 +404,12 @@ def imputation_inputs(spark: SparkSession, data_dir: str, max_gap: int = 3):
     deduplicated test-split trips.  Returns ``(model, vocabulary, points)``.
     """
     raw = read_trips(spark, data_dir)
-    cells = trips.drop_empty_trips(trips.index_cells(raw))
+    # Parsed once: the vocabulary, the split and the training tokens all read these cells.
+    cells = materialize(trips.drop_empty_trips(trips.index_cells(raw)))
     vocabulary = P.cell_vocabulary(cells)
     corpus = P.sentence_corpus(cells.select("trip_id", F.col("cells").alias("tokens")), vocabulary)
-    model = context_model.fit_context_model(corpus.train_ids(), max_gap)
+    # The fitted model feeds one branch per back-off level, so it is computed once.
+    model = materialize(context_model.fit_context_model(corpus.train_ids(), max_gap))
     test_ids = corpus.splits.where(F.col("split") == "test").select("trip_id")
     latest = trips.with_parsed(trips.dedupe_trip_deliveries(raw).join(test_ids, "trip_id", "left_semi"))
     return model, vocabulary, trips.trip_points(latest).select("trip_id", "pos", "lon", "lat")
@@ -516,10 +518,12 @@ def impute_live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_dir(spark, "impute_live_trips", data_dir)
     fixes = streams.ingest_pings_stream(spark, _feed(spark, data_dir), out)
     raw = read_trips(spark, data_dir)
-    cells = trips.drop_empty_trips(trips.index_cells(raw))
+    cells = materialize(trips.drop_empty_trips(trips.index_cells(raw)))
     vocabulary = P.cell_vocabulary(cells)
-    model = context_model.fit_context_model(
-        vocab.encode_tokens(cells.select("trip_id", F.slice("cells", 1, P.TRAIN_MAX_LEN).alias("tokens")), vocabulary), 3
+    model = materialize(
+        context_model.fit_context_model(
+            vocab.encode_tokens(cells.select("trip_id", F.slice("cells", 1, P.TRAIN_MAX_LEN).alias("tokens")), vocabulary), 3
+        )
     )
     live = ping_ops.trip_fixes(fixes.where(F.col("valid"))).select("trip_id", F.col("seq").alias("pos"), "lon", "lat")
     result = impute.impute_gaps(live, model, vocabulary, max_gap=3)

@@ -40,3 +40,13 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     key = hashlib.sha1("\x1f".join(inputs).encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "gridtrail", job, key)
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder, so later branches reuse it instead of recomputing it.
+
+    Used where one expensive table (such as parsed and indexed trips) feeds
+    several independent branches of a plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
