@@ -24,10 +24,27 @@ def cell_frequencies(cells: DataFrame) -> DataFrame:
     return explode_cells(cells).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
 
 
+def point_cells(parsed: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """``cell`` of every point of every ok trip, indexed after the explode.
+
+    Indexing exploded points is a flat projection (generated code, with
+    common subexpressions shared), cheaper than indexing inside the arrays
+    when only per-point results are needed.
+    """
+    pts = parsed.select(F.explode("points").alias("p"))
+    return pts.select(grid.token(F.col("p.lon"), F.col("p.lat")).alias("cell"))
+
+
+def cell_counts(parsed: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """Point visits per cell from parsed rows: ``cell, n`` (same as :func:`cell_frequencies`)."""
+    return point_cells(parsed, grid).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+
+
 def corpus_stats(parsed_cells: DataFrame) -> DataFrame:
-    """Trip, point, cell and vocabulary counts from rows carrying ``status`` and ``cells``.
+    """Trip, point, cell and vocabulary counts from parsed rows.
 
-    ``parsed_cells`` must hold every input row (invalid ones with null cells).
+    ``parsed_cells`` must hold every input row with ``status`` and
+    ``n_points``, and either ``cells`` (already indexed) or ``points``.
     Distinct cells are counted exactly with a grouped distinct.
     """
     rows = parsed_cells.agg(
@@ -36,7 +53,11 @@ def corpus_stats(parsed_cells: DataFrame) -> DataFrame:
         F.count(F.when(F.col("status") == "invalid", 1)).alias("n_invalid"),
         F.coalesce(F.sum(F.when(F.col("status") == "ok", F.col("n_points"))), F.lit(0)).alias("n_points"),
     )
-    n_cells = parsed_cells.select(F.explode("cells").alias("cell")).distinct().agg(F.count(F.lit(1)).alias("n_cells"))
+    if "cells" in parsed_cells.columns:
+        visited = parsed_cells.select(F.explode("cells").alias("cell"))
+    else:
+        visited = point_cells(parsed_cells)
+    n_cells = visited.distinct().agg(F.count(F.lit(1)).alias("n_cells"))
     # Two one-row aggregates combined by a union and a max: no join needed.
     both = rows.withColumn("n_cells", F.lit(None).cast("bigint")).unionByName(
         n_cells.select(*[F.lit(None).cast("bigint").alias(c) for c in rows.columns], "n_cells")

@@ -64,11 +64,12 @@ def tokenize_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.corpus_stats(P.indexed_all(read_trips(spark, data_dir)))
+    return analytics.corpus_stats(trips.with_parsed(read_trips(spark, data_dir)))
 
 
 def cell_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.cell_frequencies(trips.index_cells(read_trips(spark, data_dir)))
+    """Point visits per grid cell over all trip rows."""
+    return analytics.cell_counts(trips.with_parsed(read_trips(spark, data_dir)))
 
 
 def length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.cell_vocabulary(trips.index_cells(read_trips(spark, data_dir)))
+    counts = analytics.cell_counts(trips.with_parsed(read_trips(spark, data_dir))).withColumnRenamed("cell", "token")
+    return vocab.build_vocabulary(counts)
 
 
 def trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
