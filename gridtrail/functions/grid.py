@@ -104,3 +104,18 @@ def points_to_tokens(points: Column, grid: Grid) -> Column:
     frac = F.transform(points, lambda p: grid.fractional(p["lon"], p["lat"]))
     axial = F.transform(frac, lambda a: _round_axial(a["qf"], a["rf"]))
     return F.transform(axial, lambda a: axial_token(a, grid.res))
+
+
+def with_token(df, lon: str, lat: str, out: str, grid: Grid, keep: bool = False):
+    """Add column ``out``: the cell token of columns ``lon``/``lat``, in staged projections.
+
+    Fractional coordinates, rounding and formatting are separate projections;
+    each intermediate is used several times by the next, so the optimizer keeps
+    them apart and every value (and its trigonometry) is computed once per row.
+    """
+    f = grid.fractional(F.col(lon), F.col(lat))
+    staged = df.withColumn(f"{out}_qf", f["qf"]).withColumn(f"{out}_rf", f["rf"])
+    ax = _round_axial(F.col(f"{out}_qf"), F.col(f"{out}_rf"))
+    staged = staged.withColumn(f"{out}_ax", ax)
+    staged = staged.withColumn(out, axial_token(F.col(f"{out}_ax"), grid.res))
+    return staged if keep else staged.drop(f"{out}_qf", f"{out}_rf", f"{out}_ax")

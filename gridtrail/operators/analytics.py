@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_m, utc_date, utc_hour_of_day, utc_hour_start, utc_month_start
-from ..functions.grid import Grid
+from ..functions.grid import Grid, points_to_tokens, with_token
 from .trips import collapse_repeats, explode_cells
 
 FIX_INTERVAL_S = 15
@@ -31,8 +31,8 @@ def point_cells(parsed: DataFrame, grid: Grid = Grid()) -> DataFrame:
     common subexpressions shared), cheaper than indexing inside the arrays
     when only per-point results are needed.
     """
-    pts = parsed.select(F.explode("points").alias("p"))
-    return pts.select(grid.token(F.col("p.lon"), F.col("p.lat")).alias("cell"))
+    pts = parsed.select(F.explode("points").alias("p")).select(F.col("p.lon").alias("_lon"), F.col("p.lat").alias("_lat"))
+    return with_token(pts, "_lon", "_lat", "cell", grid).select("cell")
 
 
 def cell_counts(parsed: DataFrame, grid: Grid = Grid()) -> DataFrame:
@@ -318,39 +318,41 @@ def approx_length_quantiles(parsed: DataFrame, accuracy: int = 10000) -> DataFra
     return agg.select("n_trips", *[F.get(F.col("q"), i).cast("int").alias(name) for i, name in enumerate(["p25", "p50", "p75", "p99"])])
 
 
-def _indexer(grid: Grid):
-    return lambda p: grid.token(p["lon"], p["lat"])
-
-
 def resolution_sweep(parsed: DataFrame, resolutions=(7, 8, 9, 10), lat0: float = 41.15) -> DataFrame:
     """Distinct cells, points and share of repeated consecutive cells per resolution.
 
-    All resolutions are computed in one pass over the points: each point is
-    indexed at every resolution inside its row, then exploded once.
+    One pass over the points: each point is zipped with its predecessor
+    (a shifted copy of the trip's array, no per-element lambda), both are
+    indexed at every resolution in staged flat projections, and one grouped
+    aggregate per resolution counts points, repeats and distinct cells.
     """
-    ok = parsed.where(F.col("status") == "ok").select("trip_id", "points")
-    per_res = [
-        F.struct(
-            F.lit(res).alias("res"),
-            F.transform("points", _indexer(Grid(res, lat0))).alias("cells"),
-        )
-        for res in resolutions
-    ]
-    rows = ok.select(F.explode(F.array(*per_res)).alias("x")).select("x.res", "x.cells")
-    rows = rows.withColumn(
-        "_repeats",
-        F.expr("size(filter(if(size(cells) > 1, sequence(1, size(cells) - 1), array()), i -> get(cells, i) = get(cells, i - 1)))"),
+    ok = parsed.where(F.col("status") == "ok").select("points")
+    prev = F.slice(F.concat(F.array(F.lit(None).cast("struct<lon:double,lat:double>")), F.col("points")), 1, F.size("points"))
+    pairs = ok.select(F.explode(F.arrays_zip(F.col("points").alias("p"), prev.alias("q"))).alias("z")).select(
+        F.col("z.p.lon").alias("plon"), F.col("z.p.lat").alias("plat"), F.col("z.q.lon").alias("qlon"), F.col("z.q.lat").alias("qlat")
     )
-    counts = rows.groupBy("res").agg(
-        F.sum(F.size("cells")).cast("bigint").alias("n_points"),
-        F.sum("_repeats").cast("bigint").alias("_rep"),
-        F.sum(F.greatest(F.size("cells") - 1, F.lit(0))).alias("_pairs"),
+    per_res = []
+    for res in resolutions:
+        g = Grid(res, lat0)
+        pairs = with_token(with_token(pairs, "plon", "plat", f"c{res}", g), "qlon", "qlat", f"b{res}", g)
+        per_res.append(
+            F.struct(
+                F.lit(res).alias("res"),
+                F.col(f"c{res}").alias("cell"),
+                F.col("qlon").isNotNull().cast("int").alias("has_prev"),
+                (F.col("qlon").isNotNull() & (F.col(f"c{res}") == F.col(f"b{res}"))).cast("int").alias("repeat"),
+            )
+        )
+    rows = pairs.select(F.explode(F.array(*per_res)).alias("x"))
+    out = rows.groupBy(F.col("x.res").alias("res")).agg(
+        F.count_distinct("x.cell").alias("n_cells"),
+        F.count(F.lit(1)).alias("n_points"),
+        F.sum("x.repeat").alias("_rep"),
+        F.sum("x.has_prev").alias("_pairs"),
     )
-    distinct = rows.select("res", F.explode("cells").alias("cell")).groupBy("res").agg(F.count_distinct("cell").alias("n_cells"))
-    out = counts.join(distinct, "res", "left")
     return out.select(
         F.col("res").cast("int"),
-        F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
-        "n_points",
+        F.col("n_cells").cast("bigint"),
+        F.col("n_points").cast("bigint"),
         F.try_divide(F.col("_rep").cast("double"), F.col("_pairs")).alias("repeat_share"),
     )

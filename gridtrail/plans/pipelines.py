@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.grid import Grid
+from ..functions.grid import Grid, points_to_tokens
 from ..operators import context_model, sampling, trips, vocab
 from .workspace import materialize
 
@@ -31,10 +31,7 @@ def parsed_trips(raw: DataFrame) -> DataFrame:
 def indexed_all(raw: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Every raw row with parse columns and ``cells`` (null when invalid)."""
     parsed = trips.with_parsed(raw)
-    return parsed.withColumn(
-        "cells",
-        F.when(F.col("status") != "invalid", F.transform("points", lambda p: grid.token(p["lon"], p["lat"]))),
-    )
+    return parsed.withColumn("cells", F.when(F.col("status") != "invalid", points_to_tokens(F.col("points"), grid)))
 
 
 def trip_cells(raw: DataFrame, grid: Grid = Grid()) -> DataFrame:

@@ -105,10 +105,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) leave partitioning to the server.
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
