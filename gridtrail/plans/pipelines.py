@@ -42,12 +42,13 @@ def trip_cells(raw: DataFrame, grid: Grid = Grid()) -> DataFrame:
 def cell_vocabulary(cells: DataFrame) -> DataFrame:
     """Vocabulary over the cells of indexed trips (reserved counts null)."""
     counts = cells.select(F.explode("cells").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    return vocab.build_vocabulary(counts)
+    # The counts (one row per distinct cell) feed three branches of the ranking; compute them once.
+    return vocab.build_vocabulary(materialize(counts))
 
 
 def sentence_vocabulary(tokens: DataFrame) -> DataFrame:
     """Vocabulary over normalised sentences; reserved rows carry literal counts."""
-    return vocab.build_vocabulary(vocab.token_counts(tokens), reserved_counts=True)
+    return vocab.build_vocabulary(materialize(vocab.token_counts(tokens)), reserved_counts=True)
 
 
 @dataclass

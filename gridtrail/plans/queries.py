@@ -78,7 +78,7 @@ def length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = analytics.cell_counts(trips.with_parsed(read_trips(spark, data_dir))).withColumnRenamed("cell", "token")
-    return vocab.build_vocabulary(counts)
+    return vocab.build_vocabulary(materialize(counts))
 
 
 def trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
