@@ -396,6 +396,43 @@ SELECT sum(support)::BIGINT AS n_test,
 FROM classes
 """
 
+CLASS_COUNTS_SQL = f"""
+WITH {_NORMALIZED.strip()}, {_SPLITS.strip()}, {_VOCAB.strip()}, {_MODEL.strip()}, {_MASKS.strip()},
+enc AS (
+    SELECT m.trip_id, coalesce(vl.token_id, 1) AS label_id,
+           CASE WHEN m.left_token IS NULL THEN 2 ELSE coalesce(va.token_id, 1) END AS l,
+           CASE WHEN m.right_token IS NULL THEN 3 ELSE coalesce(vb.token_id, 1) END AS r
+    FROM masks m
+    LEFT JOIN vocab vl ON vl.token = m.label
+    LEFT JOIN vocab va ON va.token = m.left_token
+    LEFT JOIN vocab vb ON vb.token = m.right_token
+),
+b0 AS (SELECT l, r, first(token_id ORDER BY n DESC, token_id) AS t FROM model WHERE level = 0 GROUP BY l, r),
+b1 AS (SELECT l, first(token_id ORDER BY n DESC, token_id) AS t FROM model WHERE level = 1 GROUP BY l),
+b2 AS (SELECT r, first(token_id ORDER BY n DESC, token_id) AS t FROM model WHERE level = 2 GROUP BY r),
+b3 AS (SELECT first(token_id ORDER BY n DESC, token_id) AS t FROM model WHERE level = 3),
+pairs AS (
+    SELECT e.label_id, coalesce(b0.t, b1.t, b2.t, (SELECT t FROM b3)) AS predicted_id
+    FROM enc e LEFT JOIN b0 USING (l, r) LEFT JOIN b1 USING (l) LEFT JOIN b2 USING (r)
+),
+classes AS (
+    SELECT c AS class_id,
+           (SELECT count(*) FROM pairs WHERE label_id = c) AS support,
+           (SELECT count(*) FROM pairs WHERE predicted_id = c) AS predicted,
+           (SELECT count(*) FROM pairs WHERE label_id = c AND predicted_id = c) AS tp
+    FROM (SELECT label_id AS c FROM pairs UNION SELECT predicted_id FROM pairs WHERE predicted_id IS NOT NULL)
+)
+SELECT class_id::INTEGER AS class_id, support::BIGINT AS support, predicted::BIGINT AS predicted, tp::BIGINT AS tp FROM classes
+"""
+
+COPY_NEIGHBOUR_BASELINE_SQL = f"""
+WITH {_NORMALIZED.strip()}, {_SPLITS.strip()}, {_MASKS.strip()}
+SELECT count(*)::BIGINT AS n_test,
+       (count(*) FILTER (WHERE coalesce(left_token, right_token) = label))::DOUBLE / count(*) AS accuracy,
+       (count(*) FILTER (WHERE label = left_token OR label = right_token))::DOUBLE / count(*) AS same_as_neighbour
+FROM masks
+"""
+
 ALL = {
     "cell_frequencies": CELL_FREQUENCIES_SQL,
     "corpus_stats": CORPUS_STATS_SQL,
@@ -422,4 +459,6 @@ ALL = {
     "fit_context_model": FIT_CONTEXT_MODEL_SQL,
     "model_summary": MODEL_SUMMARY_SQL,
     "evaluation_metrics": EVALUATION_METRICS_SQL,
+    "class_counts": CLASS_COUNTS_SQL,
+    "copy_neighbour_baseline": COPY_NEIGHBOUR_BASELINE_SQL,
 }
