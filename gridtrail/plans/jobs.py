@@ -150,7 +150,9 @@ def run_all_modes(spark: SparkSession, raw: DataFrame, work_dir: str, grid: Grid
 # -- incremental upkeep -----------------------------------------------------------
 
 
-def merge_trip_deliveries(spark: SparkSession, raw: DataFrame, target: str, cutoff: str = "2014-01-01", batch_days: int = 1) -> DataFrame:
+def merge_trip_deliveries(
+    spark: SparkSession, raw: DataFrame, target: str, cutoff: str = "2014-01-01", batch_days: int = 1, compact_after: int | None = 30
+) -> DataFrame:
     """Keep a deduplicated trip table current as new deliveries arrive.
 
     The table is a base snapshot plus one folder per merged batch
@@ -160,6 +162,8 @@ def merge_trip_deliveries(spark: SparkSession, raw: DataFrame, target: str, cuto
     when rerun, so merging a batch twice changes nothing.  The last merged
     batch is recorded in ``progress/``; a restart rewrites only later batches.
     Reading applies the merge rule: per trip, the latest ``ingested_at`` wins.
+    Once ``compact_after`` batches have piled up since the last snapshot, the
+    merged table is compacted (see :func:`compact_merged_trips`).
     """
     base = os.path.join(target, "base")
     cut = utc_instant(cutoff)
@@ -183,9 +187,47 @@ def merge_trip_deliveries(spark: SparkSession, raw: DataFrame, target: str, cuto
     top = rows.agg(F.max("batch")).first()[0]
     if top is not None:
         spark.createDataFrame([(int(top),)], "last_batch int").coalesce(1).write.mode("overwrite").json(os.path.join(target, "progress"))
+    if compact_after is not None:
+        _, through, _ = latest_snapshot(spark, target)
+        if last_merged_batch(spark, target) - through >= compact_after:
+            compact_merged_trips(spark, target)
     return read_merged_trips(spark, target)
 
 
+def latest_snapshot(spark: SparkSession, target: str) -> tuple[str, int, int]:
+    """``(path, last batch included, version)`` of the newest complete snapshot.
+
+    The initial base is version 0 and includes no batch.
+    """
+    try:
+        rows = spark.read.schema("version int, through_batch int, snapshot string").json(os.path.join(target, "compactions")).collect()
+    except Exception:
+        rows = []
+    done = [r for r in rows if files.is_done(spark, r["snapshot"])]
+    if not done:
+        return os.path.join(target, "base"), -1, 0
+    best = max(done, key=lambda r: r["version"])
+    return best["snapshot"], int(best["through_batch"]), int(best["version"])
+
+
+def compact_merged_trips(spark: SparkSession, target: str) -> None:
+    """Write the merged table as a new snapshot that later reads start from.
+
+    Snapshots are versioned folders (``snapshots/version=N``) recorded in
+    ``compactions/`` only after they are complete; nothing is deleted, so a
+    reader or a failed compaction never sees a half-written table.
+    """
+    _, through, version = latest_snapshot(spark, target)
+    last = last_merged_batch(spark, target)
+    if last <= through:
+        return
+    out = os.path.join(target, "snapshots", f"version={version + 1}")
+    read_merged_trips(spark, target).write.mode("overwrite").parquet(out)
+    files.mark_done(spark, out)
+    record = spark.createDataFrame([(version + 1, last, out)], "version int, through_batch int, snapshot string")
+    record.coalesce(1).write.mode("append").json(os.path.join(target, "compactions"))
+
+
 def last_merged_batch(spark: SparkSession, target: str) -> int:
     path = os.path.join(target, "progress")
     try:
@@ -196,11 +238,13 @@ def last_merged_batch(spark: SparkSession, target: str) -> int:
 
 
 def read_merged_trips(spark: SparkSession, target: str) -> DataFrame:
-    """The merged table: base and every merged batch, latest delivery per trip."""
-    base = spark.read.parquet(os.path.join(target, "base"))
+    """The merged table: the newest snapshot and later merged batches, latest delivery per trip."""
+    snapshot, through, _ = latest_snapshot(spark, target)
+    base = spark.read.parquet(snapshot)
     deltas_path = os.path.join(target, "deltas")
     try:
-        deltas = spark.read.parquet(deltas_path).where(F.col("batch") <= last_merged_batch(spark, target)).drop("batch")
+        batch = F.col("batch")
+        deltas = spark.read.parquet(deltas_path).where((batch > through) & (batch <= last_merged_batch(spark, target))).drop("batch")
         union = base.unionByName(deltas)
     except Exception:
         union = base

@@ -51,6 +51,12 @@ def test_merge_equals_dedupe_and_is_idempotent(spark, data_root, scratch):
     assert _key_rows(jobs.merge_trip_deliveries(spark, raw, target), cols) == expected
     assert _key_rows(jobs.merge_trip_deliveries(spark, raw, target), cols) == expected
     assert _key_rows(jobs.merge_trip_deliveries(spark, raw, os.path.join(scratch, "weekly"), batch_days=7), cols) == expected
+    # Compaction writes snapshots; the merged table reads the same before and after.
+    small = os.path.join(scratch, "compacting")
+    assert _key_rows(jobs.merge_trip_deliveries(spark, raw, small, compact_after=5), cols) == expected
+    assert jobs.latest_snapshot(spark, small)[2] >= 1
+    jobs.compact_merged_trips(spark, small)
+    assert _key_rows(jobs.read_merged_trips(spark, small), cols) == expected
 
 
 def test_stream_restart_matches_batch(spark, data_root, scratch):
