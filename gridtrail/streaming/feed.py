@@ -8,8 +8,10 @@ is exactly-once: no message is lost or written twice.  Tables are
 merge-on-read: readers combine all batch partitions with the job's rule
 (earliest copy per message, all fixes per trip, summed counts per window),
 so per-trip and per-message state lives in the table, not in executor
-memory, and survives restarts.  The windowed counts also keep streaming
-deduplication state, bounded by a watermark on arrival time.
+memory, and survives restarts.  Once enough batches pile up, a table is
+folded into a versioned snapshot that later reads start from.  The windowed
+counts also keep streaming deduplication state, bounded by a watermark on
+arrival time.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import MICROS_PER_HOUR, valid_coordinates
 from ..functions.grid import Grid
+from ..sources import files
 from ..sources.tables import PINGS_SCHEMA
 
 FIX_COLUMNS = ["msg_id", "taxi_id", "trip_id", "seq", "event_ts", "received_at", "lon", "lat", "valid"]
@@ -53,6 +56,52 @@ def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[str | None, int, int]:
+    """``(path, last batch included, version)`` of the newest complete snapshot of ``table``."""
+    try:
+        rows = spark.read.schema("version int, through_batch int, snapshot string").json(table + "_compactions").collect()
+    except Exception:
+        rows = []
+    done = [r for r in rows if files.is_done(spark, r["snapshot"])]
+    if not done:
+        return None, -1, 0
+    best = max(done, key=lambda r: r["version"])
+    return best["snapshot"], int(best["through_batch"]), int(best["version"])
+
+
+def _read_parts(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Batch parts of ``table`` (``schema`` ends with ``batch_id int``), starting from the newest snapshot."""
+    snapshot, through, _ = _latest_snapshot(spark, table)
+    parts = _read_batches(spark, table, schema).where(F.col("batch_id") > through).drop("batch_id")
+    if snapshot is None:
+        return parts
+    part_schema = schema.rsplit(",", 1)[0]
+    return spark.read.schema(part_schema).parquet(snapshot).unionByName(parts)
+
+
+def compact_table(spark: SparkSession, table: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold all batch parts of ``table`` into a new versioned snapshot.
+
+    ``merge`` maps parts to parts of the same schema (one row per key), so a
+    snapshot is itself a valid part.  The snapshot is recorded only after it
+    is complete, and nothing is deleted.
+    """
+    _, through, version = _latest_snapshot(spark, table)
+    last = _read_batches(spark, table, schema).agg(F.max("batch_id")).first()[0]
+    if last is None or last <= through:
+        return
+    out = os.path.join(table + "_snapshots", f"version={version + 1}")
+    merge(_read_parts(spark, table, schema)).write.mode("overwrite").parquet(out)
+    files.mark_done(spark, out)
+    record = spark.createDataFrame([(version + 1, int(last), out)], "version int, through_batch int, snapshot string")
+    record.coalesce(1).write.mode("append").json(table + "_compactions")
+
+
+def _pending_batches(spark: SparkSession, table: str, schema: str) -> int:
+    _, through, _ = _latest_snapshot(spark, table)
+    return _read_batches(spark, table, schema).where(F.col("batch_id") > through).select("batch_id").distinct().count()
+
+
 # -- ingest: one clean row per message ---------------------------------------------
 
 
@@ -69,19 +118,29 @@ FIXES_SCHEMA = (
 )
 
 
-def ingest_pings_stream(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
+#: Batches kept as separate parts before a table is folded into a snapshot.
+COMPACT_AFTER = 50
+
+
+def merge_fix_parts(parts: DataFrame) -> DataFrame:
+    return clean_fixes(parts.drop("valid")).select(*FIX_COLUMNS)
+
+
+def ingest_pings_stream(spark: SparkSession, feed: DataFrame, out_dir: str, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Append the feed's messages to ``out_dir/fixes``; return one row per message.
 
     Redeliveries inside a batch are dropped in the batch; those spread over
     batches are dropped when the table is read (earliest ``received_at``).
     """
-    _run(feed, clean_fixes, os.path.join(out_dir, "fixes"), os.path.join(out_dir, "_checkpoint_fixes"))
+    table = os.path.join(out_dir, "fixes")
+    _run(feed, clean_fixes, table, os.path.join(out_dir, "_checkpoint_fixes"))
+    if _pending_batches(spark, table, FIXES_SCHEMA + ", batch_id int") >= compact_after:
+        compact_table(spark, table, FIXES_SCHEMA + ", batch_id int", merge_fix_parts)
     return read_fixes(spark, out_dir)
 
 
 def read_fixes(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = _read_batches(spark, os.path.join(out_dir, "fixes"), FIXES_SCHEMA + ", batch_id int")
-    return clean_fixes(rows.drop("batch_id").drop("valid")).select(*FIX_COLUMNS)
+    return merge_fix_parts(_read_parts(spark, os.path.join(out_dir, "fixes"), FIXES_SCHEMA + ", batch_id int"))
 
 
 # -- per-trip cell sequences ---------------------------------------------------------
@@ -103,14 +162,21 @@ def stream_trip_cells(spark: SparkSession, feed: DataFrame, out_dir: str, grid:
         item = F.struct("seq", "msg_id", "taxi_id", grid.token(F.col("lon"), F.col("lat")).alias("cell"))
         return fixes.groupBy("trip_id").agg(F.collect_list(item).alias("fixes"))
 
-    _run(feed, per_batch, os.path.join(out_dir, "trip_parts"), os.path.join(out_dir, "_checkpoint_trip_parts"))
+    table = os.path.join(out_dir, "trip_parts")
+    _run(feed, per_batch, table, os.path.join(out_dir, "_checkpoint_trip_parts"))
+    if _pending_batches(spark, table, TRIP_PARTS_SCHEMA) >= COMPACT_AFTER:
+        compact_table(spark, table, TRIP_PARTS_SCHEMA, merge_trip_parts)
     return read_trip_cells(spark, out_dir)
 
 
+def merge_trip_parts(parts: DataFrame) -> DataFrame:
+    # A message may repeat across batches; array_distinct drops exact repeats of (seq, msg_id, taxi, cell).
+    return parts.groupBy("trip_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("fixes")))).alias("fixes"))
+
+
 def read_trip_cells(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = _read_batches(spark, os.path.join(out_dir, "trip_parts"), TRIP_PARTS_SCHEMA)
-    per_trip = parts.groupBy("trip_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("fixes")))).alias("f"))
-    # A message may repeat across batches; array_distinct dropped exact repeats of (seq, msg_id, taxi, cell).
+    parts = _read_parts(spark, os.path.join(out_dir, "trip_parts"), TRIP_PARTS_SCHEMA)
+    per_trip = merge_trip_parts(parts).withColumnRenamed("fixes", "f")
     seqs = F.array_distinct(F.transform("f", lambda x: x["seq"]))
     gaps = F.expr("transform(sequence(1, greatest(size(_s) - 1, 1)), i -> IF(i < size(_s), get(_s, i) - get(_s, i - 1) - 1, 0))")
     return per_trip.withColumn("_s", seqs).select(
@@ -157,12 +223,19 @@ def stream_cell_counts_windowed(
             F.timestamp_micros("_start").alias("window_start"), grid.token(F.col("lon"), F.col("lat")).alias("cell"), "taxi_id"
         ).agg(F.count(F.lit(1)).alias("n"))
 
-    _run(counted, per_batch, os.path.join(out_dir, "window_parts"), os.path.join(out_dir, "_checkpoint_window_parts"))
+    table = os.path.join(out_dir, "window_parts")
+    _run(counted, per_batch, table, os.path.join(out_dir, "_checkpoint_window_parts"))
+    if _pending_batches(spark, table, WINDOW_PARTS_SCHEMA) >= COMPACT_AFTER:
+        compact_table(spark, table, WINDOW_PARTS_SCHEMA, merge_window_parts)
     return read_cell_counts_windowed(spark, out_dir)
 
 
+def merge_window_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start", "cell", "taxi_id").agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def read_cell_counts_windowed(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = _read_batches(spark, os.path.join(out_dir, "window_parts"), WINDOW_PARTS_SCHEMA)
+    parts = _read_parts(spark, os.path.join(out_dir, "window_parts"), WINDOW_PARTS_SCHEMA)
     return parts.groupBy("window_start", "cell").agg(
         F.sum("n").cast("bigint").alias("n_fixes"), F.count_distinct("taxi_id").alias("n_taxis")
     )

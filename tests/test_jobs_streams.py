@@ -86,3 +86,14 @@ def test_stream_restart_matches_batch(spark, data_root, scratch):
     assert fixes.count() == batch.select("msg_id").distinct().count()
     assert counts.agg(F.sum("n_fixes")).first()[0] > 0
     assert cells.where(F.size("cells") != F.col("n_fixes")).count() == 0
+    # Folding the parts into snapshots leaves every result unchanged.
+    before = (_key_rows(fixes, cols), _key_rows(counts, ["window_start", "cell", "n_fixes", "n_taxis"]), _key_rows(cells, ["trip_id", "n_fixes", "max_gap"]))
+    feed.compact_table(spark, os.path.join(out, "fixes"), feed.FIXES_SCHEMA + ", batch_id int", feed.merge_fix_parts)
+    feed.compact_table(spark, os.path.join(out, "window_parts"), feed.WINDOW_PARTS_SCHEMA, feed.merge_window_parts)
+    feed.compact_table(spark, os.path.join(out, "trip_parts"), feed.TRIP_PARTS_SCHEMA, feed.merge_trip_parts)
+    after = (
+        _key_rows(feed.read_fixes(spark, out), cols),
+        _key_rows(feed.read_cell_counts_windowed(spark, out), ["window_start", "cell", "n_fixes", "n_taxis"]),
+        _key_rows(feed.read_trip_cells(spark, out), ["trip_id", "n_fixes", "max_gap"]),
+    )
+    assert before == after
