@@ -59,10 +59,10 @@ def as_letters(data: bytes) -> str:
 _LETTERS = {b: FIRST_LETTER + b for b in range(256)}
 
 
-def serialise_model(tokens: list[bytes]) -> bytes:
+def serialise_model(tokens: list[str]) -> bytes:
     """A sentencepiece BPE model whose ids are the positions in ``tokens``; one unknown piece follows them."""
     normal, unknown, bpe = 1, 2, 2
-    pieces = [_field(1, as_letters(t).encode()) + _field(2, float(-rank)) + _field(3, normal) for rank, t in enumerate(tokens)]
+    pieces = [_field(1, t.encode()) + _field(2, float(-rank)) + _field(3, normal) for rank, t in enumerate(tokens)]
     pieces.append(_field(1, b"<unk>") + _field(2, 0.0) + _field(3, unknown))
     trainer = _field(3, bpe) + _field(4, len(pieces)) + _field(40, len(tokens))
     # No begin, end or padding piece: -1 as a 64-bit varint.
@@ -80,7 +80,7 @@ class ByteCodec:
         self.tokens = sorted(ranks, key=ranks.__getitem__)
         if [ranks[t] for t in self.tokens] != list(range(len(self.tokens))):
             raise ValueError("ranks must run from 0 without gaps")
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(self.tokens))
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=serialise_model([as_letters(t) for t in self.tokens]))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.kept: dict[str, bytes] = {}
 
