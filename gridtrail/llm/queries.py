@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrail.llm import byte_bpe, license_scan, packing, quality_rules, token_counts, topk_search
+from gridtrail.llm import byte_bpe, license_scan, packing, quality_rules, substring_dedup, token_counts, topk_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +34,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.license_labels(_table(spark, data_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once passages of 20 words that occur earlier are removed."""
+    return substring_dedup.deduplicated_digests(_table(spark, data_dir, "documents"), window=20)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition and compression figures of every document, and whether it is kept."""
     return quality_rules.quality_report(_table(spark, data_dir, "documents"))
