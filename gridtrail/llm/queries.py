@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrail.llm import byte_bpe, license_scan, packing, quality_rules, substring_dedup, token_counts, topk_search
+from gridtrail.llm import byte_bpe, language_model, license_scan, packing, quality_rules, substring_dedup, token_counts, topk_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +29,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.token_counts(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), max_tokens=4096)
 
 
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model of the corpus, a fifth of it held out."""
+    return language_model.language_model_scores(_table(spark, data_dir, "documents"), folds=5, held_out_fold=1)
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence labels of every document, from set phrases and licence templates."""
     return license_scan.license_labels(_table(spark, data_dir, "documents"))
