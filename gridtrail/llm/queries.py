@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrail.llm import byte_bpe, language_model, license_scan, packing, quality_rules, substring_dedup, token_counts, topk_search
+from gridtrail.llm import byte_bpe, language_model, license_scan, packing, quality_rules, substring_dedup, token_counts, topk_search, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,10 @@ def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every 50th vector, by inner product of whole-number components."""
     return topk_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labelled documents outside the held-out third."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels"), folds=3, held_out_fold=1)
+    return toxicity.toxicity_scores(docs, model, threshold=0.7, folds=3, held_out_fold=1)
