@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrail.llm import byte_bpe, language_model, license_scan, packing, quality_rules, substring_dedup, token_counts, topk_search, toxicity
+from gridtrail.llm import byte_bpe, jaccard_join, language_model, license_scan, packing, quality_rules, substring_dedup, token_counts, topk_search, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +34,11 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.language_model_scores(_table(spark, data_dir, "documents"), folds=5, held_out_fold=1)
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near copies: documents linked by a shingle similarity of 0.8 or more."""
+    return jaccard_join.similar_documents(_table(spark, data_dir, "documents"), size=5, percent=80)
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence labels of every document, from set phrases and licence templates."""
     return license_scan.license_labels(_table(spark, data_dir, "documents"))
