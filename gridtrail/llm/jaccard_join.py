@@ -5,14 +5,15 @@ the bits of its hash there (exclusive or).  A shingle that only one of two sets
 holds changes one block, so the number of blocks that differ never exceeds the
 sets' symmetric difference.  Similar sets have a bounded difference for their
 size band; with more blocks than that, some block must be equal.  Equal blocks
-meet in a bucket, and the sets behind them are compared in full.
-
-Only connected groups are asked for, so the documents that share a block are
-not paired all with all.  Each is compared with one leader; only blocks whose
-documents are not all connected by then are looked at again, with a new leader
-or, if few documents are left, pair by pair.  Very common blocks are left to
-the documents that cannot do without them: a document with enough other blocks
-is sure to meet each similar one there.
+meet in a bucket.  A second sketch of single bits, whose Hamming distance is
+also a lower bound of the symmetric difference, rules out most false pairs, and
+the sets of the rest are compared in full.
+
+Few documents that share a block are paired all with all; many are not.  Very
+common blocks are left to the documents that cannot do without them, since a
+document with enough other blocks is sure to meet each similar one there.  The
+others are compared with one leader.  Only blocks whose documents are not all
+connected by then are looked at again, with a new leader.
 """
 
 from __future__ import annotations
@@ -37,10 +38,12 @@ LOW = np.uint64((1 << 48) - 1)
 #: Bits of a sketch block.
 BLOCK_BITS = np.uint64(40)
 BLOCK_LOW = np.uint64((1 << 40) - 1)
-#: Blocks shared by up to so many documents are settled pair by pair.
+#: Up to so many documents that share a block are paired all with all.
 FEW = 16
-#: Turns in which larger groups get a new leader before they, too, are settled pair by pair.
+#: Turns with a new leader for larger groups; in the last one they, too, are paired all with all.
 TURNS = 4
+#: 64-bit words of the bit sketch.
+WORDS = 16
 NO_ID = int(np.iinfo(np.int64).min)
 
 
@@ -102,11 +105,23 @@ def _prints(n_docs: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return size, ta.mixed(sums[end] - sums[end - size] + size.astype(np.uint64)).view(np.int64)
 
 
+def bit_sketches(n_docs: int, values: np.ndarray) -> np.ndarray:
+    """For each document the parities of its shingles' bits."""
+    bits = WORDS * 64
+    flips = np.zeros(n_docs * bits, np.uint8)
+    np.add.at(flips, (values >> BITS).astype(np.int64) * bits + (ta.mixed((values & LOW) + np.uint64(3)) % np.uint64(bits)).astype(np.int64), 1)
+    return np.packbits(flips & 1).view(np.int64).reshape(n_docs, WORDS)
+
+
+SUMMARY = "doc_id long, n long, set long, sketch array<long>"
+
+
 def _summary(size: int):
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values in shingle_sets(batches, size):
             n, fingerprint = _prints(len(ids), values)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n), pa.array(fingerprint, mask=n == 0)], ["doc_id", "n", "set"])
+            sketch = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * WORDS, pa.int32()), pa.array(bit_sketches(len(ids), values).ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n), pa.array(fingerprint, mask=n == 0), sketch], ["doc_id", "n", "set", "sketch"])
 
     return summarise
 
@@ -178,24 +193,41 @@ def _by_bucket(buckets: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple
             yield int(buckets[part[0]]), [pack(c[part]) for c in columns]
 
 
-MEMBERS = "key long, set long, band int, more int, leader long"
+#: Either a pair of sets to compare (``set`` and ``other``), or one of many sets that share ``key``.
+MET = "key long, set long, other long, band int, more int"
 
 
 def _meet(key: tuple, table: pa.Table) -> pa.Table:
-    """The sets that share a key with another set; the smallest fingerprint leads."""
+    """Pair the sets that share a key, or list them if they are many."""
     keys, sets, band, more = (np.concatenate([unpack(x, kind) for x in table.column(c).to_pylist()]) for c, kind in (("keys", np.uint32), ("sets", np.int64), ("bands", np.int8), ("more", np.uint8)))
     order = np.argsort(keys)
     same = keys[order[1:]] == keys[order[:-1]]
     some = order[np.append(False, same) | np.append(same, False)]
     some = some[np.lexsort((sets[some], keys[some]))]
-    new = np.append(True, (np.diff(keys[some].astype(np.int64)) != 0) | (np.diff(sets[some]) != 0))[: len(some)]
-    some = some[new]
-    first = np.flatnonzero(np.append(True, np.diff(keys[some].astype(np.int64)) != 0)[: len(some)])
-    n = np.diff(np.append(first, len(some)))
-    leader = np.repeat(sets[some[first]], n)
-    some, leader = some[np.repeat(n, n) > 1], leader[np.repeat(n, n) > 1]
-    wide = keys[some].astype(np.int64) + (key[0].as_py() << 32)
-    return pa.table([pa.array(wide), pa.array(sets[some]), pa.array(band[some].astype(np.int32)), pa.array(more[some].astype(np.int32)), pa.array(leader)], ["key", "set", "band", "more", "leader"])
+    k, s = keys[some].astype(np.int64), sets[some]
+    some = some[np.append(True, (np.diff(k) != 0) | (np.diff(s) != 0))[: len(some)]]
+    k, s = keys[some].astype(np.int64), sets[some]
+    n = np.unique(k, return_inverse=True, return_counts=True)
+    n = n[2][n[1]] if len(k) else k
+    pairs = [np.zeros((0, 2), np.int64)]
+    few = np.flatnonzero(n <= FEW)
+    for step in range(1, FEW):
+        a, b = few[:-step], few[step:]
+        together = k[a] == k[b]
+        pairs.append(np.stack([s[a[together]], s[b[together]]], 1))
+    pairs = np.unique(np.concatenate(pairs), axis=0)
+    many = n > FEW
+    none = pa.nulls(len(pairs), pa.int32())
+    return pa.table(
+        [
+            pa.chunked_array([pa.nulls(len(pairs), pa.int64()), pa.array(k[many] + (key[0].as_py() << 32))]),
+            pa.chunked_array([pa.array(pairs[:, 0]), pa.array(s[many])]),
+            pa.chunked_array([pa.array(pairs[:, 1]), pa.nulls(int(many.sum()), pa.int64())]),
+            pa.chunked_array([none, pa.array(band[some[many]].astype(np.int32))]),
+            pa.chunked_array([none, pa.array(more[some[many]].astype(np.int32))]),
+        ],
+        ["key", "set", "other", "band", "more"],
+    )
 
 
 def _elements(size: int):
@@ -208,6 +240,15 @@ def _elements(size: int):
     return elements
 
 
+def _close(pairs: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs that their sizes and bit sketches leave open."""
+    side = lambda c: summaries.select(F.col("set").alias(c), F.col("n").alias(f"{c}_n"), F.col("sketch").alias(f"{c}_sketch"))
+    both = pairs.distinct().join(side("b"), "b").join(side("a"), "a")
+    distance = functools.reduce(Column.__add__, (F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(WORDS)))
+    sizes = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
+    return both.where(sizes & ((100 + percent) * distance <= (100 - percent) * (F.col("a_n") + F.col("b_n")))).select("a", "b")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, by full comparison."""
     side = lambda c: sets.select(F.col("set").alias(c), F.col("elements").alias(f"{c}_elements"))
@@ -216,40 +257,47 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("a_elements") + F.size("b_elements") - shared)).select("a", "b")
 
 
+def _needing(members: DataFrame) -> DataFrame:
+    """Members of common keys that have too few other keys to do without, with a leader for each key."""
+    common = members.groupBy("set", "band").agg(F.count("*").alias("common"))
+    needing = members.join(common, ["set", "band"]).where((F.col("more") <= F.col("common")) | (F.col("band") < 0))
+    return needing.select("key", "set").join(needing.groupBy("key").agg(F.min("set").alias("leader")), "key")
+
+
+def _led(members: DataFrame) -> DataFrame:
+    return members.where(F.col("set") != F.col("leader")).select(F.col("leader").alias("a"), F.col("set").alias("b"))
+
+
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of keys that still hold several groups, without the leaders, who have met all others there."""
-    rest = members.where(F.col("set") != F.col("leader")).select("key", "set", "band", "more")
+    rest = members.where(F.col("set") != F.col("leader")).select("key", "set")
     rest = rest.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("set").alias("leader"), F.count("*").alias("n"))
     return rest.join(keys.where("low <> high").drop("low", "high"), "key")
 
 
-def similar_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The group of each set that is linked with another one: ``set, group``."""
-    links = stored(_linked(members.where(F.col("set") != F.col("leader")).select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct(), sets, percent), "links")
-    for turn in range(TURNS + 1):
-        nodes = links.select(F.col("a").alias("node")).union(links.select("b"))
-        groups = stored(connected_components(nodes, links).select(F.col("node").alias("set"), F.col("component").alias("group")), "groups")
+def _groups(links: DataFrame) -> DataFrame:
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b"))
+    return stored(connected_components(nodes, links).select(F.col("node").alias("set"), F.col("component").alias("group")), "groups")
+
+
+def similar_sets(links: DataFrame, members: DataFrame, summaries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The group of each set that is linked with another one: ``set, group``.
+
+    ``links`` holds all links but those between members of common keys, of
+    whom only the leaders have been compared.
+    """
+    groups = _groups(links)
+    for turn in range(TURNS):
         members = stored(_unsettled(members, groups), "members")
-        common = members.where(F.col("n") > FEW).groupBy("set", "band").agg(F.count("*").alias("common"))
-        # A set with more keys than it needs, even without the common ones, leaves the common ones.
-        needed = members.join(common, ["set", "band"], "left").where((F.col("n") <= FEW) | (F.col("more") <= F.col("common")) | (F.col("band") < 0))
-        needed = stored(needed.select("key", "set", "band", "more", "leader", "n", "group"), "members")
-        if needed.isEmpty():
+        if members.isEmpty():
             break
-        few = needed if turn == TURNS else needed.where(F.col("n") <= FEW)
-        left = few.select("key", F.col("set").alias("a"), F.col("group").alias("_a"))
-        right = few.select("key", F.col("set").alias("b"), F.col("group").alias("_b"))
-        pairs = left.join(right, "key").where("_a < _b").select("a", "b")
-        led = needed.where(F.col("n") > FEW)
-        # The first member may have left the key, so the leader is chosen among those who stay.
-        leaders = led.groupBy("key").agg(F.min("set").alias("leader"))
-        members = led.drop("leader").join(leaders, "key")
-        pairs = pairs.union(members.where(F.col("set") != F.col("leader")).select(F.col("leader").alias("a"), F.col("set").alias("b"))).distinct()
-        links = stored(links.union(_linked(pairs, sets, percent)), "links")
-        if turn == TURNS:
-            nodes = links.select(F.col("a").alias("node")).union(links.select("b"))
-            groups = stored(connected_components(nodes, links).select(F.col("node").alias("set"), F.col("component").alias("group")), "groups")
+        few = members if turn == TURNS - 1 else members.where(F.col("n") <= FEW)
+        side = lambda c: few.select("key", F.col("set").alias(c), F.col("group").alias(f"_{c}"))
+        pairs = side("a").join(side("b"), "key").where("_a < _b").select("a", "b")
+        members = members.where(F.col("n") > FEW)
+        links = stored(links.union(_linked(_close(pairs.union(_led(members)), summaries, percent), sets, percent)), "links")
+        groups = _groups(links)
     return groups
 
 
@@ -266,16 +314,22 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     id counts as the smallest id.
     """
     rows = docs.select(_key(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(rows.mapInArrow(_summary(size), "doc_id long, n long, set long"), "sets")
+    found = stored(rows.mapInArrow(_summary(size), SUMMARY), "summaries")
     first = found.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"))
+    summaries = found.where("set IS NOT NULL").dropDuplicates(["set"]).select("set", "n", "sketch")
 
     dealt = rows.mapInArrow(_deal(size, percent, 2 * bucket_count(docs)), "bucket int, keys binary, sets binary, bands binary, more binary")
-    members = stored(dealt.groupBy("bucket").applyInArrow(_meet, MEMBERS), "members")
-    # One document of each set that has a candidate.
-    wanted = first.join(members.select("set").distinct(), "set").select(F.col("first").alias("doc_id")).distinct()
-    sets = stored(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_elements(size), "set long, elements array<long>").dropDuplicates(["set"]), "elements")
+    met = stored(dealt.groupBy("bucket").applyInArrow(_meet, MET), "met")
+    members = stored(_needing(met.where("other IS NULL")), "members")
+    pairs = met.where("other IS NOT NULL").select(F.col("set").alias("a"), F.col("other").alias("b"))
+    pairs = stored(_close(pairs.union(_led(members)), summaries, percent), "pairs")
+
+    # One document of each set that may have to be compared.
+    compared = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).union(members.select("set")).distinct()
+    wanted = first.join(compared, "set").select(F.col("first").alias("doc_id")).distinct()
+    sets = stored(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_elements(size), "set long, elements array<long>"), "elements")
 
-    groups = similar_sets(members, sets, percent)
+    groups = similar_sets(stored(_linked(pairs, sets, percent), "links"), members, summaries, sets, percent)
     smallest = first.join(groups, "set").groupBy("group").agg(F.min("first").alias("component"))
     component = first.join(groups, "set", "left").join(smallest, "group", "left").select("set", F.coalesce("component", "first").alias("component"))
     no_id = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
