@@ -10,10 +10,10 @@ also a lower bound of the symmetric difference, rules out most false pairs, and
 the sets of the rest are compared in full.
 
 Few documents that share a block are paired all with all; many are not.  Very
-common blocks are left to the documents that cannot do without them, since a
-document with enough other blocks is sure to meet each similar one there.  The
-others are compared with one leader.  Only blocks whose documents are not all
-connected by then are looked at again, with a new leader.
+common blocks are skipped: a document with enough other blocks is sure to meet
+each similar one there.  Documents without enough of them meet under their
+rarest shingles instead.  Where many meet, they are compared with one leader;
+only if they are not all connected by then is there another one.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ BLOCK_LOW = np.uint64((1 << 40) - 1)
 #: Up to so many documents that share a block are paired all with all.
 FEW = 16
 #: Turns with a new leader for larger groups; in the last one they, too, are paired all with all.
-TURNS = 4
+TURNS = 2
 #: 64-bit words of the bit sketch.
 WORDS = 16
 NO_ID = int(np.iinfo(np.int64).min)
@@ -258,10 +258,27 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _needing(members: DataFrame) -> DataFrame:
-    """Members of common keys that have too few other keys to do without, with a leader for each key."""
+    """Sets with too few keys of their own to do without the common ones."""
     common = members.groupBy("set", "band").agg(F.count("*").alias("common"))
     needing = members.join(common, ["set", "band"]).where((F.col("more") <= F.col("common")) | (F.col("band") < 0))
-    return needing.select("key", "set").join(needing.groupBy("key").agg(F.min("set").alias("leader")), "key")
+    return needing.select("set").distinct()
+
+
+def _by_rare_shingles(needing: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members of shared shingles, each set under its rarest ones only.
+
+    With shingles ordered from rare to frequent, two similar sets share one
+    among their first few.  A passage that many texts quote is frequent, so
+    texts that have little else in common do not meet.  ``central`` is high for
+    sets made of frequent shingles: of near copies, those with the fewest edits.
+    ``alone`` counts the shingles that no other set here has.
+    """
+    shingles = needing.join(sets, "set").dropDuplicates(["set"]).select("set", F.explode("elements").alias("key"))
+    counts = shingles.groupBy("key").agg(F.count("*").alias("n"))
+    ordered = shingles.join(counts, "key").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("all"), F.avg("n").alias("central"), F.count_if(F.col("n") == 1).alias("alone"))
+    first = F.size("all") - F.ceil(F.size("all") * percent / 100).cast("int") + 1
+    size = F.size("all").alias("size")
+    return ordered.select("set", "central", "alone", size, F.inline(F.slice("all", F.lit(1), first))).where("n > 1").drop("n")
 
 
 def _led(members: DataFrame) -> DataFrame:
@@ -269,10 +286,13 @@ def _led(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of keys that still hold several groups, without the leaders, who have met all others there."""
-    rest = members.where(F.col("set") != F.col("leader")).select("key", "set")
+    """Members of keys that still hold several groups, without the leaders, who have met all others there.
+
+    The most central member leads next, as the likeliest to be linked with the others.
+    """
+    rest = (members.where(F.col("set") != F.col("leader")) if "leader" in members.columns else members).select("key", "set", "central", "alone", "size")
     rest = rest.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("set").alias("leader"), F.count("*").alias("n"))
+    keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("central", "set"))["set"].alias("leader"), F.count("*").alias("n"))
     return rest.join(keys.where("low <> high").drop("low", "high"), "key")
 
 
@@ -284,8 +304,7 @@ def _groups(links: DataFrame) -> DataFrame:
 def similar_sets(links: DataFrame, members: DataFrame, summaries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The group of each set that is linked with another one: ``set, group``.
 
-    ``links`` holds all links but those between members of common keys, of
-    whom only the leaders have been compared.
+    ``links`` holds all links but those between ``members`` of the same key.
     """
     groups = _groups(links)
     for turn in range(TURNS):
@@ -293,8 +312,10 @@ def similar_sets(links: DataFrame, members: DataFrame, summaries: DataFrame, set
         if members.isEmpty():
             break
         few = members if turn == TURNS - 1 else members.where(F.col("n") <= FEW)
-        side = lambda c: few.select("key", F.col("set").alias(c), F.col("group").alias(f"_{c}"))
-        pairs = side("a").join(side("b"), "key").where("_a < _b").select("a", "b")
+        side = lambda c: few.select("key", F.col("set").alias(c), *(F.col(x).alias(f"{c}_{x}") for x in ("group", "alone", "size")))
+        # Shingles that no other set has all count as differences.
+        possible = (100 + percent) * (F.col("a_alone") + F.col("b_alone")) <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+        pairs = side("a").join(side("b"), "key").where((F.col("a_group") < F.col("b_group")) & possible).select("a", "b")
         members = members.where(F.col("n") > FEW)
         links = stored(links.union(_linked(_close(pairs.union(_led(members)), summaries, percent), sets, percent)), "links")
         groups = _groups(links)
@@ -320,15 +341,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
     dealt = rows.mapInArrow(_deal(size, percent, 2 * bucket_count(docs)), "bucket int, keys binary, sets binary, bands binary, more binary")
     met = stored(dealt.groupBy("bucket").applyInArrow(_meet, MET), "met")
-    members = stored(_needing(met.where("other IS NULL")), "members")
+    needing = stored(_needing(met.where("other IS NULL")), "needing")
     pairs = met.where("other IS NOT NULL").select(F.col("set").alias("a"), F.col("other").alias("b"))
-    pairs = stored(_close(pairs.union(_led(members)), summaries, percent), "pairs")
+    pairs = stored(_close(pairs, summaries, percent), "pairs")
 
     # One document of each set that may have to be compared.
-    compared = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).union(members.select("set")).distinct()
+    compared = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).union(needing).distinct()
     wanted = first.join(compared, "set").select(F.col("first").alias("doc_id")).distinct()
     sets = stored(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_elements(size), "set long, elements array<long>"), "elements")
 
+    members = stored(_by_rare_shingles(needing, sets, percent), "members")
     groups = similar_sets(stored(_linked(pairs, sets, percent), "links"), members, summaries, sets, percent)
     smallest = first.join(groups, "set").groupBy("group").agg(F.min("first").alias("component"))
     component = first.join(groups, "set", "left").join(smallest, "group", "left").select("set", F.coalesce("component", "first").alias("component"))
