@@ -126,7 +126,7 @@ def length_histogram(parsed: DataFrame) -> DataFrame:
 
 
 def clean_call_type(c) -> F.Column:
-    return F.upper(F.trim(c))
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def call_type_mix(parsed: DataFrame) -> DataFrame:

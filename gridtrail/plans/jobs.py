@@ -160,7 +160,8 @@ def merge_trip_deliveries(
     before ``cutoff``; later rows are grouped into ``batch_days`` batches by
     ``ingested_at`` and each batch lands in ``deltas/batch=N``, rewritten whole
     when rerun, so merging a batch twice changes nothing.  The last merged
-    batch is recorded in ``progress/``; a restart rewrites only later batches.
+    batch is recorded in ``progress/``; a later run rewrites that batch and
+    those after it.  ``raw`` is the whole archive.
     Reading applies the merge rule: per trip, the latest ``ingested_at`` wins.
     Once ``compact_after`` batches have piled up since the last snapshot, the
     merged table is compacted (see :func:`compact_merged_trips`).
@@ -175,7 +176,8 @@ def merge_trip_deliveries(
         "batch", F.floor((F.unix_micros("ingested_at") - F.unix_micros(cut)) / F.lit(width)).cast("int")
     )
     last = last_merged_batch(spark, target)
-    pending = later.where(F.col("batch") > last)
+    # More rows of the last merged batch may have arrived since.
+    pending = later.where(F.col("batch") >= last)
     per_batch = pending.groupBy("batch", "trip_id").agg(F.max_by(F.struct(*[c for c in trips.TRIP_COLUMNS if c != "trip_id"]), "ingested_at").alias("r"))
     rows = per_batch.select("batch", "trip_id", *[F.col(f"r.{c}").alias(c) for c in trips.TRIP_COLUMNS if c != "trip_id"])
     (
@@ -199,10 +201,8 @@ def latest_snapshot(spark: SparkSession, target: str) -> tuple[str, int, int]:
 
     The initial base is version 0 and includes no batch.
     """
-    try:
-        rows = spark.read.schema("version int, through_batch int, snapshot string").json(os.path.join(target, "compactions")).collect()
-    except Exception:
-        rows = []
+    path = os.path.join(target, "compactions")
+    rows = spark.read.schema("version int, through_batch int, snapshot string").json(path).collect() if files.exists(spark, path) else []
     done = [r for r in rows if files.is_done(spark, r["snapshot"])]
     if not done:
         return os.path.join(target, "base"), -1, 0
@@ -230,25 +230,22 @@ def compact_merged_trips(spark: SparkSession, target: str) -> None:
 
 def last_merged_batch(spark: SparkSession, target: str) -> int:
     path = os.path.join(target, "progress")
-    try:
-        row = spark.read.schema("last_batch int").json(path).first()
-    except Exception:
+    if not files.exists(spark, path):
         return -1
+    row = spark.read.schema("last_batch int").json(path).first()
     return -1 if row is None or row["last_batch"] is None else int(row["last_batch"])
 
 
 def read_merged_trips(spark: SparkSession, target: str) -> DataFrame:
     """The merged table: the newest snapshot and later merged batches, latest delivery per trip."""
     snapshot, through, _ = latest_snapshot(spark, target)
-    base = spark.read.parquet(snapshot)
-    deltas_path = os.path.join(target, "deltas")
-    try:
-        batch = F.col("batch")
-        deltas = spark.read.parquet(deltas_path).where((batch > through) & (batch <= last_merged_batch(spark, target))).drop("batch")
-        union = base.unionByName(deltas)
-    except Exception:
-        union = base
-    return trips.dedupe_trip_deliveries(union)
+    merged = spark.read.parquet(snapshot)
+    last = last_merged_batch(spark, target)
+    if last >= 0:
+        # The snapshot's last batch may have gained rows since.
+        deltas = spark.read.parquet(os.path.join(target, "deltas")).where(F.col("batch").between(through, last)).drop("batch")
+        merged = merged.unionByName(deltas)
+    return trips.dedupe_trip_deliveries(merged)
 
 
 def extend_vocabulary_job(spark: SparkSession, raw: DataFrame, vocab_dir: str, cutoff: str = "2014-01-01", grid: Grid = Grid()) -> DataFrame:
@@ -264,14 +261,17 @@ def extend_vocabulary_job(spark: SparkSession, raw: DataFrame, vocab_dir: str, c
         old_cells = trips.index_cells(raw.where(F.col("start_ts") < utc_instant(cutoff)), grid)
         files.write_vocab_json(P.cell_vocabulary(old_cells), old_path)
         files.mark_done(spark, old_path)
-    old = files.read_vocab_json(spark, old_path)
+    newest = 0
+    while files.is_done(spark, os.path.join(vocab_dir, f"version={newest + 1}")):
+        newest += 1
+    old = files.read_vocab_json(spark, os.path.join(vocab_dir, f"version={newest}"))
     counts = cells.select(F.explode("cells").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     extended = vocab.extend_vocabulary(old, counts)
-    new_path = os.path.join(vocab_dir, "version=1")
+    new_path = os.path.join(vocab_dir, f"version={newest + 1}")
     files.write_vocab_json(extended, new_path)
     files.mark_done(spark, new_path)
-    flags = extended.select("token", "is_new")
-    return files.read_vocab_json(spark, new_path).join(flags, "token")
+    first = files.read_vocab_json(spark, old_path).select("token", F.lit(False).alias("is_new"))
+    return files.read_vocab_json(spark, new_path).join(first, "token", "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
 
 
 def write_points_by_day(spark: SparkSession, raw: DataFrame, path: str, grid: Grid = Grid()) -> DataFrame:

@@ -334,12 +334,12 @@ def trivial_mask_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_cell_forecast(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Next cell of each test trip from its last observed token, by the level-1 context counts.
 
-    The trip's last token (within the evaluation cut) is the left context at
+    The trip's last token is the left context at
     distance 1; the candidates are level-1 counts (falling back to level 3).
     Output: ``trip_id, last_token, rank, token, score``.
     """
     c = _corpus(spark, data_dir)
-    test = c.split_tokens("test").select("trip_id", F.element_at(F.slice("tokens", 1, P.EVAL_MAX_LEN), -1).alias("last_token"))
+    test = c.split_tokens("test").select("trip_id", F.element_at("tokens", -1).alias("last_token"))
     enc = vocab.lookup_ids(test, c.vocab, "last_token", "_l")
     ctx = enc.select("trip_id", "last_token", F.col("_l").cast("int").alias("l"), F.lit(1).alias("dl"), F.lit(-1).alias("r"), F.lit(-1).alias("dr"))
     ranked = context_model.rank_candidates(ctx, c.fit(), k, levels=(1, 3))
@@ -493,7 +493,8 @@ def run_all_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.read_feed(spark, data_dir, glob="pings.parquet")
+    # The table may be one file or a folder of part files; a pattern finds both.
+    return streams.read_feed(spark, f"{data_dir}/pings.parque[t]")
 
 
 def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:

@@ -121,11 +121,15 @@ def mark_done(spark: SparkSession, folder: str) -> None:
     fs.create(p, True).close()
 
 
-def is_done(spark: SparkSession, folder: str) -> bool:
-    p, fs = _hadoop_path(spark, os.path.join(folder, DONE_MARKER))
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
+def is_done(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, os.path.join(folder, DONE_MARKER))
+
+
 def write_json_rows(df: DataFrame, path: str) -> None:
     """Write a small report table as JSON lines, replacing the folder."""
     df.coalesce(1).write.mode("overwrite").json(path)

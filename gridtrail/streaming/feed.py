@@ -50,18 +50,15 @@ def _run(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame], table:
 
 
 def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except Exception:
+    if not files.exists(spark, table):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
 
 
 def _latest_snapshot(spark: SparkSession, table: str) -> tuple[str | None, int, int]:
     """``(path, last batch included, version)`` of the newest complete snapshot of ``table``."""
-    try:
-        rows = spark.read.schema("version int, through_batch int, snapshot string").json(table + "_compactions").collect()
-    except Exception:
-        rows = []
+    path = table + "_compactions"
+    rows = spark.read.schema("version int, through_batch int, snapshot string").json(path).collect() if files.exists(spark, path) else []
     done = [r for r in rows if files.is_done(spark, r["snapshot"])]
     if not done:
         return None, -1, 0
