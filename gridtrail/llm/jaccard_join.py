@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from gridtrail.llm import text_arrays as ta
 from gridtrail.llm.packed import pack, unpack
-from gridtrail.llm.storage import bucket_count, stored
+from gridtrail.llm.storage import bucket_count, stored, unused_name
 from gridtrail.operators.graph import connected_components
 
 #: Shingle hashes have 48 bits; the bits above number a slice's documents.
@@ -361,6 +361,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id is the smallest of their group; rows that share an id stay together."""
-    found = similar_documents(docs, size, percent, id_col, text_col)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(_key("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", _key(id_col)).join(first, "_key", "left_semi").drop("_key")
+    found, own = similar_documents(docs, size, percent, id_col, text_col), unused_name(docs, "_key")
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(_key("doc_id").alias(own)).distinct()
+    return docs.withColumn(own, _key(id_col)).join(first, own, "left_semi").drop(own)

@@ -22,6 +22,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def bucket_count(df: DataFrame) -> int:
     """How many buckets to deal the contents of ``df`` into: it grows with the input and with the set parallelism."""
     scanned = df.rdd.getNumPartitions()

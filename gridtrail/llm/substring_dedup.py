@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridtrail.llm import text_arrays as ta
 from gridtrail.llm.packed import pack, unpack
-from gridtrail.llm.storage import bucket_count
+from gridtrail.llm.storage import bucket_count, unused_name
 
 #: Words in the groups whose smallest hash is a window's minimiser.
 GROUP = 3
@@ -169,10 +169,12 @@ def _cut(text: str | None, removed: list[dict] | None) -> tuple[int, int, bytes]
     return len(words), len(words) - len(kept), b" ".join(kept)
 
 
-def _with_removed(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    removed = repeated_passages(docs, window, id_col, text_col).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_removed"))
+def _with_removed(docs: DataFrame, window: int, id_col: str, text_col: str, name: str) -> DataFrame:
+    """``docs`` with the ranges to remove in the column ``name``."""
+    removed, own = repeated_passages(docs, window, id_col, text_col), unused_name(docs, "_key")
+    removed = removed.groupBy(F.col("doc_id").alias(own)).agg(F.collect_list(F.struct("first", "last")).alias(name))
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(int(np.iinfo(np.int64).min)))
-    return docs.withColumn("_key", key).join(removed.withColumnRenamed("doc_id", "_key").hint("shuffle_hash"), "_key", "left").drop("_key")
+    return docs.withColumn(own, key).join(removed.hint("shuffle_hash"), own, "left").drop(own)
 
 
 def deduplicated_digests(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,7 +190,7 @@ def deduplicated_digests(docs: DataFrame, window: int = 20, id_col: str = "doc_i
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return _with_removed(rows, window, "doc_id", "text").mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return _with_removed(rows, window, "doc_id", "text", "_removed").mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,12 +199,13 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "
     Every row stays, with all its columns.  A text that loses nothing stays as
     it is; in others the kept words are joined by one space.
     """
+    removed = unused_name(docs, "_removed")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches, text_col):
             texts = batch.column(text_col).to_pylist()
-            new = [_cut(t, r)[2].decode() if r else t for t, r in zip(texts, batch.column("_removed").to_pylist())]
-            columns = [pa.array(new, c.type) if n == text_col else c for n, c in zip(batch.schema.names, batch.columns) if n != "_removed"]
-            yield pa.RecordBatch.from_arrays(columns, [n for n in batch.schema.names if n != "_removed"])
+            new = [_cut(t, r)[2].decode() if r else t for t, r in zip(texts, batch.column(removed).to_pylist())]
+            columns = [pa.array(new, c.type) if n == text_col else c for n, c in zip(batch.schema.names, batch.columns) if n != removed]
+            yield pa.RecordBatch.from_arrays(columns, [n for n in batch.schema.names if n != removed])
 
-    return _with_removed(docs, window, id_col, text_col).mapInArrow(cut, docs.schema)
+    return _with_removed(docs, window, id_col, text_col, removed).mapInArrow(cut, docs.schema)

@@ -152,7 +152,7 @@ def fit_model(texts: pa.Array, label: np.ndarray, rounds: int = 2, epochs: int =
         empty = max(1, len(y) // 50)
         picked = np.vstack([windows[chosen], np.full((empty, WIDTH), -1)])
         y, weight = (np.append(x, np.full(empty, v, np.float32)) for x, v in ((y, 0), (weight, 1)))
-        weights = net.train(weights, vectors, picked, y, weight, max(epochs, 12_000 // len(picked)), seed=turn)
+        weights = net.train(weights, vectors, picked, y, weight, min(50, max(epochs, 12_000 // len(picked))), seed=turn)
         suspicion = net.logits(weights, vectors, windows)
     return ToxicityModel(_evidence(toxic, clean, odds), weights)
 
