@@ -43,16 +43,21 @@ def _collapsed(marked: Column) -> Column:
     return F.regexp_replace(marked, r"(?<=[PSE]),[PSE]", "")
 
 
-def parse_stages(df: DataFrame, text: str, prefix: str = "") -> DataFrame:
+def parse_stages(df: DataFrame, text: str, prefix: str = "", axis_order: str = "lonlat") -> DataFrame:
     """Add ``status``, ``reason``, ``points`` and ``n_points`` (with ``prefix``) for column ``text``.
 
+    ``axis_order`` says which value of a point comes first: ``lonlat`` or ``latlon``.
+
     Each expensive step (regular expressions, JSON parse, point extraction)
     is its own projection, so it is computed once per row and reused.
     """
+    if axis_order not in ("lonlat", "latlon"):
+        raise ValueError(f"axis_order must be lonlat or latlon, not {axis_order}")
+    lon_at, lat_at = (0, 1) if axis_order == "lonlat" else (1, 0)
     t = F.col(text)
     s1 = df.withColumn("_shape", _shape(t)).withColumn("_raw", F.from_json(t, "array<array<double>>"))
     s2 = s1.withColumn("_marked", _marked(F.col("_shape"))).withColumn("_list", _collapsed(F.col("_marked"))).withColumn(
-        "_pts", F.transform("_raw", lambda p: F.struct(F.get(p, 0).alias("lon"), F.get(p, 1).alias("lat")))
+        "_pts", F.transform("_raw", lambda p: F.struct(F.get(p, lon_at).alias("lon"), F.get(p, lat_at).alias("lat")))
     )
     lons, lats = F.col("_pts.lon"), F.col("_pts.lat")
     in_range = (F.array_min(lons) >= -180.0) & (F.array_max(lons) <= 180.0) & (F.array_min(lats) >= -90.0) & (F.array_max(lats) <= 90.0)

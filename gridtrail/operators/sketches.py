@@ -1,51 +1,23 @@
-"""Heavy hitters in one bounded-memory pass (Misra-Gries summaries).
-
-Each task summarises its own rows with at most ``k`` counters, updated batch
-by batch from Arrow record batches; summaries of disjoint partitions are
-added up with a grouped sum.  A summed counter undercounts its item by at
-most ``N / (k + 1)`` for ``N`` rows in total, so with ``k`` counters every
-item holding at least ``phi * N`` rows is found by keeping counters of at
-least ``(phi - 1 / (k + 1)) * N``.
-"""
+"""Heavy hitters in one bounded-memory pass."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    counts = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        rows += len(batch)
-        vc = batch[column].value_counts(dropna=True)
-        counts = counts.add(vc, fill_value=0).astype("int64")
-        if len(counts) > k:
-            # Subtract the (k+1)-th largest count from every counter and drop those at or below zero.
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-    summary = pd.DataFrame({"item": counts.index.astype(str), "c": counts.values.astype("int64")})
-    # The task's row count travels with its summary as a row without an item.
-    yield pd.concat([summary, pd.DataFrame({"item": [None], "c": [rows]})], ignore_index=True)
-
-
-def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, k: int = 2000) -> DataFrame:
-    """Items of ``column`` with at least ``phi`` of all rows: ``item, approx_n``.
+def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Items of ``column`` that hold at least ``phi`` of its values: ``item, approx_n``.
 
-    One pass over ``df``: every task emits its summary and its row count, and
-    the merged summary (at most ``k`` rows per task) yields both the counts
-    and ``N``.  Returns every item at or above ``phi * N``; any item returned
-    has at least ``(phi - 1 / (k + 1)) * N`` rows, and ``approx_n`` is within
-    ``N / (k + 1)`` below the true count.
+    Spark's frequent-items sketch keeps at most ``tracked`` counters in each
+    task, whatever the number of items.  It never counts an item too low, and
+    too high by about ``3.5 / tracked`` of all values at most, so every item
+    at or above ``phi`` is returned.
     """
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        lambda it: _misra_gries(it, column, k), "item string, c long"
-    )
-    merged = summaries.groupBy("item").agg(F.sum("c").alias("approx_n"))
-    n = merged.where(F.col("item").isNull()).select("approx_n").scalar()
-    threshold = F.lit(phi - 1.0 / (k + 1)) * n
-    return merged.where(F.col("item").isNotNull() & (F.col("approx_n") >= threshold)).select("item", F.col("approx_n").cast("bigint"))
+    # No more items than this can reach the share, even if all are counted too high.
+    k = math.ceil(1 / (phi - 3.5 / tracked))
+    found = df.agg(F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("top"), F.count(column).alias("n"))
+    rows = found.select("n", F.inline("top"))
+    return rows.where(F.col("count") >= phi * F.col("n")).select("item", F.col("count").cast("bigint").alias("approx_n"))

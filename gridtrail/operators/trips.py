@@ -29,9 +29,9 @@ TRIP_COLUMNS = [
 ]
 
 
-def with_parsed(trips: DataFrame, polyline: str = "polyline") -> DataFrame:
+def with_parsed(trips: DataFrame, polyline: str = "polyline", axis_order: str = "lonlat") -> DataFrame:
     """Add ``status``, ``reason``, ``points`` and ``n_points`` from the polyline text."""
-    return parse_stages(trips, polyline)
+    return parse_stages(trips, polyline, axis_order=axis_order)
 
 
 def parse_polylines(trips: DataFrame) -> DataFrame:
@@ -49,6 +49,22 @@ def index_cells(trips: DataFrame, grid: Grid = Grid()) -> DataFrame:
     return with_cells(with_parsed(trips), grid).select("trip_id", "cells")
 
 
+def index_keyless_trips(polylines: DataFrame, grid: Grid = Grid(), axis_order: str = "lonlat", block: int = 10_000) -> DataFrame:
+    """Trips that are nothing but a polyline text, with a key: ``trip_key, polyline, status, cells``.
+
+    The key is the text's MD5 and a number from 1 among equal texts, so it
+    depends on neither row order nor files.  Each distinct text is parsed once.
+    Its copies are numbered in blocks, as one text may have very many.
+    """
+    parsed = with_parsed(polylines.groupBy("polyline").agg(F.count("*").alias("n")), axis_order=axis_order)
+    indexed = parsed.withColumn("cells", F.when(F.col("status") != "invalid", points_to_tokens(F.col("points"), grid)))
+    starts = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"), F.lit(block).cast("long"))).alias("_first")
+    blocks = indexed.select("polyline", "status", "cells", "n", starts)
+    rows = blocks.withColumn("_number", F.explode(F.sequence("_first", F.least(F.col("n"), F.col("_first") + block - 1))))
+    key = F.concat_ws(":", F.md5(F.coalesce("polyline", F.lit(""))), "_number")
+    return rows.select(key.alias("trip_key"), "polyline", "status", "cells")
+
+
 def explode_cells(cells: DataFrame) -> DataFrame:
     """One row per cell visit: ``trip_id, pos, cell`` (empty trips give none)."""
     return cells.select("trip_id", F.posexplode("cells").alias("pos", "cell"))

@@ -16,6 +16,7 @@ mode after a stop.
 from __future__ import annotations
 
 import os
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from ..functions.geo import MICROS_PER_DAY, utc_date, utc_instant
 from ..functions.grid import Grid
-from ..operators import analytics, context_model, metrics, sampling, trips, vocab
+from ..operators import analytics, context_model, impute, metrics, sampling, trips, vocab
 from ..sources import files
 from . import pipelines as P
 
@@ -48,6 +49,7 @@ def preprocess_job(spark: SparkSession, raw: DataFrame, out_dir: str, grid: Grid
     other output reads that table, so the expensive parse runs a single time.
     Returns the sentences as written.
     """
+    files.mark_started(spark, out_dir)
     cells_path = os.path.join(out_dir, "cells")
     P.indexed_all(raw, grid).select("trip_id", "status", "n_points", "cells").write.mode("overwrite").parquet(cells_path)
     indexed = spark.read.parquet(cells_path)
@@ -78,14 +80,17 @@ def train_job(
     seed: int = 42,
     max_len: int = P.TRAIN_MAX_LEN,
     max_gap: int = 1,
+    grid: Grid = Grid(),
 ) -> DataFrame:
     """Sentences (``trip_id, sentence``) to ``holdout/``, ``model/`` and ``split_sizes/``.
 
     The vocabulary is built over all sentences before the split unless one is
     given.  All splits are written partitioned by ``split``; the model is fit
     on the train partition read back, so training and evaluation see exactly
-    the persisted trips.  Returns the saved count table.
+    the persisted trips.  ``grid``, which made the cells, is saved with the
+    model.  Returns the saved count table.
     """
+    files.mark_started(spark, out_dir)
     tokens = sampling.normalize_sentences(sentences, key="trip_id")
     v = vocabulary if vocabulary is not None else P.sentence_vocabulary(tokens)
     if "n" not in v.columns:
@@ -97,7 +102,7 @@ def train_job(
 
     train = files.read_split(spark, holdout, "train").select("trip_id", F.slice("tokens", 1, max_len).alias("tokens"))
     model = context_model.fit_context_model(vocab.encode_tokens(train, v), max_gap)
-    params = {"max_len": max_len, "max_gap": max_gap, "split_seed": seed}
+    params = {"max_len": max_len, "max_gap": max_gap, "split_seed": seed, **asdict(grid)}
     files.save_model(model, v, params, os.path.join(out_dir, "model"))
     files.mark_done(spark, out_dir)
     counts, _, _ = files.load_model(spark, os.path.join(out_dir, "model"))
@@ -116,6 +121,7 @@ def evaluate_job(
     max_len: int = P.EVAL_MAX_LEN,
 ) -> DataFrame:
     """Saved model and held-out split to one metrics row, written to ``metrics/``."""
+    files.mark_started(spark, out_dir)
     model, v, _ = files.load_model(spark, os.path.join(train_dir, "model"))
     held = files.read_split(spark, os.path.join(train_dir, "holdout"), split)
     masks = sampling.mask_one_cell(held.select("trip_id", "tokens"), seed, max_len)
@@ -137,16 +143,45 @@ def run_all_modes(spark: SparkSession, raw: DataFrame, work_dir: str, grid: Grid
     preprocessing; evaluation reads what training saved.
     """
     pre, tr, ev = (os.path.join(work_dir, m) for m in ("preprocess", "train", "evaluate"))
+    # Outputs made from an earlier run of a mode no longer count once it runs again.
     if not files.is_done(spark, pre):
+        files.mark_started(spark, tr)
         preprocess_job(spark, raw, pre, grid)
     if not files.is_done(spark, tr):
+        files.mark_started(spark, ev)
         sentences = files.read_sentences_csv(spark, os.path.join(pre, "sentences")).withColumnRenamed("sequence", "sentence")
-        train_job(spark, sentences, tr, vocabulary=files.read_vocab_json(spark, os.path.join(pre, "vocab.json")))
+        train_job(spark, sentences, tr, vocabulary=files.read_vocab_json(spark, os.path.join(pre, "vocab.json")), grid=grid)
     if not files.is_done(spark, ev):
         evaluate_job(spark, tr, ev)
     return read_metrics(spark, ev)
 
 
+# -- filling trips with a saved model ------------------------------------------------
+
+
+def train_fill_model(spark: SparkSession, raw: DataFrame, model_dir: str, max_gap: int = 3, grid: Grid = Grid()) -> None:
+    """Fit a gap-filling model on all archived trips and save it with its vocabulary, grid and ``max_gap``."""
+    files.mark_started(spark, model_dir)
+    path = os.path.join(model_dir, "cells")
+    trips.drop_empty_trips(trips.index_cells(trips.dedupe_trip_deliveries(raw), grid)).write.mode("overwrite").parquet(path)
+    cells = spark.read.parquet(path)
+    vocabulary = P.cell_vocabulary(cells)
+    ids = vocab.encode_tokens(cells.withColumnRenamed("cells", "tokens"), vocabulary, unique_keys=True)
+    files.save_model(context_model.fit_context_model(ids, max_gap), vocabulary, {"max_gap": max_gap, **asdict(grid)}, model_dir)
+    files.mark_done(spark, model_dir)
+
+
+def fill_trips(spark: SparkSession, fixes: DataFrame, model_dir: str, out: str) -> DataFrame:
+    """Fill the gaps of sparse trips (``trip_id, pos, lon, lat``) with a saved model and write them to ``out``.
+
+    Nothing is fitted here: the counts, the grid and the longest gap to fill come from ``model_dir``.
+    """
+    model, vocabulary, params = files.load_model(spark, model_dir)
+    grid = Grid(params["res"], params["lat0"])
+    impute.impute_gaps(fixes, model, vocabulary, params["max_gap"], grid).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # -- incremental upkeep -----------------------------------------------------------
 
 

@@ -324,6 +324,17 @@ def copy_neighbour_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def copied_trip_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy apart for trips whose exact copy was in the training data and for all others."""
+    pairs, c = _pairs(spark, data_dir)
+    trained = c.split_tokens("train").select("tokens").distinct()
+    copied = c.split_tokens("test").join(trained, "tokens", "left_semi").select("trip_id", F.lit("copied").alias("trip_group"))
+    scored = pairs.join(copied, "trip_id", "left").withColumn("trip_group", F.coalesce("trip_group", F.lit("unseen")))
+    counted = scored.groupBy("trip_group").agg(F.count("*").alias("n_test"), F.count_if(F.col("label_id") == F.col("predicted_id")).alias("n_correct"))
+    both = spark.createDataFrame([("copied",), ("unseen",)], "trip_group string").join(counted, "trip_group", "left").fillna(0)
+    return both.withColumn("accuracy", F.try_divide("n_correct", "n_test"))
+
+
 def trivial_mask_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     m = sampling.mask_neighbours(_corpus(spark, data_dir).masks("test"))
     same = (F.col("label") == F.col("left_token")) | (F.col("label") == F.col("right_token"))
@@ -485,6 +496,16 @@ def evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.evaluate_job(spark, train_dir, job_dir(spark, "evaluate_job", data_dir))
 
 
+def fill_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps of live trips with a model saved from the archive; it is fitted only if none is there yet."""
+    out = job_dir(spark, "fill_trips_job", data_dir)
+    model_dir = os.path.join(out, "model")
+    if not files.is_done(spark, model_dir):
+        jobs.train_fill_model(spark, read_trips(spark, data_dir), model_dir)
+    fixes = ping_ops.trip_fixes(dedupe_ping_deliveries(spark, data_dir)).select("trip_id", F.col("seq").alias("pos"), "lon", "lat")
+    return jobs.fill_trips(spark, fixes, model_dir, os.path.join(out, "filled"))
+
+
 def run_all_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_all_modes(spark, read_trips(spark, data_dir), job_dir(spark, "run_all_modes", data_dir))
 
@@ -497,28 +518,21 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_feed(spark, f"{data_dir}/pings.parque[t]")
 
 
-def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """A fresh folder per run: a stream's checkpoint belongs to one output table."""
-    import uuid
-
-    return os.path.join(job_dir(spark, name, data_dir), uuid.uuid4().hex)
-
-
 def ingest_pings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.ingest_pings_stream(spark, _feed(spark, data_dir), _stream_dir(spark, "ingest_pings_stream", data_dir))
+    return streams.ingest_pings_stream(spark, _feed(spark, data_dir), job_dir(spark, "ingest_pings_stream", data_dir))
 
 
 def stream_trip_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_trip_cells(spark, _feed(spark, data_dir), _stream_dir(spark, "stream_trip_cells", data_dir))
+    return streams.stream_trip_cells(spark, _feed(spark, data_dir), job_dir(spark, "stream_trip_cells", data_dir))
 
 
 def stream_cell_counts_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_cell_counts_windowed(spark, _feed(spark, data_dir), _stream_dir(spark, "stream_cell_counts_windowed", data_dir))
+    return streams.stream_cell_counts_windowed(spark, _feed(spark, data_dir), job_dir(spark, "stream_cell_counts_windowed", data_dir))
 
 
 def impute_live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill live-feed trip gaps with a model fitted on every non-empty archived trip."""
-    out = _stream_dir(spark, "impute_live_trips", data_dir)
+    out = job_dir(spark, "impute_live_trips", data_dir)
     fixes = streams.ingest_pings_stream(spark, _feed(spark, data_dir), out)
     raw = read_trips(spark, data_dir)
     cells = materialize(trips.drop_empty_trips(trips.index_cells(raw)))

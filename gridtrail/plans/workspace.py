@@ -13,6 +13,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from ..sources.files import content_state
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when none is configured."""
@@ -33,13 +35,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable output folder for ``job`` over the given inputs.
+    """A stable output folder for ``job`` over the given input folders.
 
-    The folder name is derived from the inputs, so a rerun (or a restart after
-    a failure) finds the outputs of the earlier attempt.
+    The name is derived from the inputs' paths and from the sizes and times of
+    their tables.  A restart in a new session finds the outputs of the earlier
+    attempt, and changed tables get a folder of their own.
     """
-    key = hashlib.sha1("\x1f".join(inputs).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "gridtrail", job, key)
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    state = [line for folder in inputs for line in (folder, *content_state(spark, folder))]
+    key = hashlib.sha1("\x1f".join(state).encode()).hexdigest()[:16]
+    return os.path.join(root, "gridtrail", job, key)
 
 
 def materialize(df):

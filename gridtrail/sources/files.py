@@ -115,10 +115,28 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def mark_started(spark: SparkSession, folder: str) -> None:
+    """Record that ``folder`` is being written, so an earlier completion no longer counts."""
+    p, fs = _hadoop_path(spark, os.path.join(folder, DONE_MARKER))
+    fs.create(p, True).close()
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that everything under ``folder`` has been written."""
     p, fs = _hadoop_path(spark, os.path.join(folder, DONE_MARKER))
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    out.writeBytes("done")
+    out.close()
+
+
+def content_state(spark: SparkSession, folder: str) -> list[str]:
+    """Name, time, size and number of files of each table in ``folder``."""
+    p, fs = _hadoop_path(spark, folder)
+    state = []
+    for table in fs.listStatus(p):
+        content = fs.getContentSummary(table.getPath())
+        state.append(f"{table.getPath().getName()} {table.getModificationTime()} {content.getLength()} {content.getFileCount()}")
+    return sorted(state)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -127,7 +145,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_done(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, os.path.join(folder, DONE_MARKER))
+    """Whether ``folder`` was written to the end; an empty marker stands for a run that has not finished."""
+    p, fs = _hadoop_path(spark, os.path.join(folder, DONE_MARKER))
+    return bool(fs.exists(p)) and fs.getFileStatus(p).getLen() > 0
 
 
 def write_json_rows(df: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRIPS_SCHEMA = T.StructType(
@@ -149,3 +150,17 @@ def read_trip_export_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def read_polyline_csv(spark: SparkSession, path: str, column: str = "polyline") -> DataFrame:
+    """The polyline column of a headered CSV export, found by its name in any case.
+
+    Other columns may stand beside it in any order.  Text comes back as it was
+    written, an empty field as null.
+    """
+    rows = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("mode", "FAILFAST").csv(path)
+    named = [c for c in rows.columns if c.strip().lower() == column.lower()]
+    if not named:
+        raise ValueError(f"{path} has no column {column}, only {', '.join(rows.columns)}")
+    text = F.col(f"`{named[0]}`")
+    return rows.select(F.when(text != "", text).alias("polyline"))

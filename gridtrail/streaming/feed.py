@@ -6,12 +6,10 @@ its own partition ``batch_id=N`` of an output table.  A rerun of a batch
 after a failure overwrites that partition, so with the checkpoint the sink
 is exactly-once: no message is lost or written twice.  Tables are
 merge-on-read: readers combine all batch partitions with the job's rule
-(earliest copy per message, all fixes per trip, summed counts per window),
+(earliest copy per message, all fixes per trip),
 so per-trip and per-message state lives in the table, not in executor
 memory, and survives restarts.  Once enough batches pile up, a table is
-folded into a versioned snapshot that later reads start from.  The windowed
-counts also keep streaming deduplication state, bounded by a watermark on
-arrival time.
+folded into a versioned snapshot that later reads start from.
 """
 
 from __future__ import annotations
@@ -151,11 +149,12 @@ def stream_trip_cells(spark: SparkSession, feed: DataFrame, out_dir: str, grid:
 
     Each batch stores, per trip, the batch's valid fixes as ``(seq, msg_id,
     taxi_id, cell)``; reading merges a trip's parts, drops repeated messages,
-    and orders by ``seq``, so late fixes land in place.
+    and orders by ``seq``, so late fixes land in place.  Fixes without ``seq``
+    come last.
     """
 
     def per_batch(batch: DataFrame) -> DataFrame:
-        fixes = clean_fixes(batch).where(F.col("valid") & F.col("trip_id").isNotNull() & F.col("seq").isNotNull())
+        fixes = clean_fixes(batch).where(F.col("valid") & F.col("trip_id").isNotNull())
         item = F.struct("seq", "msg_id", "taxi_id", grid.token(F.col("lon"), F.col("lat")).alias("cell"))
         return fixes.groupBy("trip_id").agg(F.collect_list(item).alias("fixes"))
 
@@ -173,8 +172,9 @@ def merge_trip_parts(parts: DataFrame) -> DataFrame:
 
 def read_trip_cells(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = _read_parts(spark, os.path.join(out_dir, "trip_parts"), TRIP_PARTS_SCHEMA)
-    per_trip = merge_trip_parts(parts).withColumnRenamed("fixes", "f")
-    seqs = F.array_distinct(F.transform("f", lambda x: x["seq"]))
+    in_order = F.concat(F.filter("fixes", lambda x: x["seq"].isNotNull()), F.filter("fixes", lambda x: x["seq"].isNull()))
+    per_trip = merge_trip_parts(parts).select("trip_id", in_order.alias("f"))
+    seqs = F.array_compact(F.array_distinct(F.transform("f", lambda x: x["seq"])))
     gaps = F.expr("transform(sequence(1, greatest(size(_s) - 1, 1)), i -> IF(i < size(_s), get(_s, i) - get(_s, i - 1) - 1, 0))")
     return per_trip.withColumn("_s", seqs).select(
         "trip_id",
@@ -188,51 +188,23 @@ def read_trip_cells(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- windowed counts with a lateness bound --------------------------------------------
 
 
-WINDOW_PARTS_SCHEMA = "window_start timestamp, cell string, taxi_id bigint, n bigint, batch_id int"
-
-
 def stream_cell_counts_windowed(
     spark: SparkSession, feed: DataFrame, out_dir: str, window_minutes: int = 15, allowed_delay_hours: int = 2, grid: Grid = Grid()
 ) -> DataFrame:
-    """Valid fixes per (15-minute event-time window, cell), with distinct taxis.
-
-    A fix counts only if it arrived at most ``allowed_delay_hours`` after its
-    window closed.  That test is applied to every copy before deduplication,
-    so the result does not depend on how the feed is cut into batches.
-    Redeliveries are then dropped by the stream's deduplication state, kept
-    for a watermark on ``received_at`` longer than any two counted copies of
-    one message can lie apart (the allowed delay, the window, and an hour of
-    device clock skew, plus margin).  Each batch stores partial counts per
-    ``(window, cell, taxi)``; reading sums them.
+    """Valid fixes per (event-time window, cell), with distinct taxis.
+
+    The feed is ingested into ``out_dir/fixes``, one row per message, and the
+    counts are taken from that table.  A fix counts if it arrived at most
+    ``allowed_delay_hours`` after its window closed, whatever the order in
+    which the feed's files are read.
     """
     width = window_minutes * 60 * 1_000_000
     start = F.floor(F.unix_micros("event_ts") / F.lit(width)) * F.lit(width)
-    counted = (
-        feed.where(valid_coordinates(F.col("lon"), F.col("lat")))
-        .withColumn("_start", start)
-        .where(F.unix_micros("received_at") <= F.col("_start") + F.lit(width) + F.lit(allowed_delay_hours * MICROS_PER_HOUR))
-        .withWatermark("received_at", f"{allowed_delay_hours + 3} hours")
-        .dropDuplicatesWithinWatermark(["msg_id"])
-    )
-
-    def per_batch(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(
-            F.timestamp_micros("_start").alias("window_start"), grid.token(F.col("lon"), F.col("lat")).alias("cell"), "taxi_id"
-        ).agg(F.count(F.lit(1)).alias("n"))
-
-    table = os.path.join(out_dir, "window_parts")
-    _run(counted, per_batch, table, os.path.join(out_dir, "_checkpoint_window_parts"))
-    if _pending_batches(spark, table, WINDOW_PARTS_SCHEMA) >= COMPACT_AFTER:
-        compact_table(spark, table, WINDOW_PARTS_SCHEMA, merge_window_parts)
-    return read_cell_counts_windowed(spark, out_dir)
-
-
-def merge_window_parts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("window_start", "cell", "taxi_id").agg(F.sum("n").cast("bigint").alias("n"))
-
-
-def read_cell_counts_windowed(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = _read_parts(spark, os.path.join(out_dir, "window_parts"), WINDOW_PARTS_SCHEMA)
-    return parts.groupBy("window_start", "cell").agg(
-        F.sum("n").cast("bigint").alias("n_fixes"), F.count_distinct("taxi_id").alias("n_taxis")
+    fixes = ingest_pings_stream(spark, feed, out_dir).where("valid").withColumn("_start", start)
+    in_time = F.unix_micros("received_at") <= F.col("_start") + F.lit(width + allowed_delay_hours * MICROS_PER_HOUR)
+    cell = grid.token(F.col("lon"), F.col("lat")).alias("cell")
+    return (
+        fixes.where(in_time)
+        .groupBy(F.timestamp_micros("_start").alias("window_start"), cell)
+        .agg(F.count("*").alias("n_fixes"), F.count_distinct("taxi_id").alias("n_taxis"))
     )

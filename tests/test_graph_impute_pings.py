@@ -58,7 +58,7 @@ def test_heavy_hitters_bounds(spark):
     # One item holds a third of the rows; the rest spread thinly.
     items = ["hot"] * 3000 + [f"c{i % 700}" for i in range(6000)] + ["warm"] * 95
     df = spark.createDataFrame([(x,) for x in items], "cell string").repartition(5)
-    got = {r["item"]: r["approx_n"] for r in sketches.heavy_hitters(df, "cell", phi=0.01, k=200).collect()}
+    got = {r["item"]: r["approx_n"] for r in sketches.heavy_hitters(df, "cell", phi=0.01).collect()}
     n = len(items)
     assert "hot" in got and "warm" in got
     assert 3000 - n / 201 <= got["hot"] <= 3000

@@ -3,8 +3,10 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gridtrail.functions.geo import valid_coordinates
+from gridtrail.functions.grid import Grid
 from gridtrail.operators import pings as ping_ops
-from gridtrail.operators import trips
+from gridtrail.operators import impute, trips
 from gridtrail.plans import jobs
 from gridtrail.plans import queries as Q
 from gridtrail.sources import files
@@ -16,6 +18,11 @@ def _key_rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def grid_tokens(fixes):
+    seconds = lambda c: (F.unix_micros(c) / 1_000_000).alias(c.split("_")[0])
+    return fixes.select("taxi_id", seconds("event_ts"), seconds("received_at"), Grid().token(F.col("lon"), F.col("lat")).alias("cell"))
+
+
 def test_run_all_modes_resumes(spark, data_root, scratch):
     raw = read_trips(spark, os.path.join(data_root, "sf0.001"))
     work = os.path.join(scratch, "modes")
@@ -84,16 +91,57 @@ def test_stream_restart_matches_batch(spark, data_root, scratch):
     cols = ["msg_id", "received_at", "trip_id", "seq"]
     assert _key_rows(fixes, cols) == _key_rows(batch, cols)
     assert fixes.count() == batch.select("msg_id").distinct().count()
-    assert counts.agg(F.sum("n_fixes")).first()[0] > 0
+    width = 15 * 60
+    expected = {}
+    for r in grid_tokens(batch.where(valid_coordinates(F.col("lon"), F.col("lat")))).collect():
+        start = r["event"] // width * width
+        if r["received"] <= start + width + 7200:
+            expected.setdefault((start, r["cell"]), []).append(r["taxi_id"])
+    found = counts.select(F.unix_seconds("window_start").alias("start"), "cell", "n_fixes", "n_taxis").collect()
+    assert {tuple(r) for r in found} == {(*k, len(v), len(set(v) - {None})) for k, v in expected.items()}
     assert cells.where(F.size("cells") != F.col("n_fixes")).count() == 0
     # Folding the parts into snapshots leaves every result unchanged.
-    before = (_key_rows(fixes, cols), _key_rows(counts, ["window_start", "cell", "n_fixes", "n_taxis"]), _key_rows(cells, ["trip_id", "n_fixes", "max_gap"]))
+    before = (_key_rows(fixes, cols), _key_rows(cells, ["trip_id", "n_fixes", "max_gap"]))
     feed.compact_table(spark, os.path.join(out, "fixes"), feed.FIXES_SCHEMA + ", batch_id int", feed.merge_fix_parts)
-    feed.compact_table(spark, os.path.join(out, "window_parts"), feed.WINDOW_PARTS_SCHEMA, feed.merge_window_parts)
     feed.compact_table(spark, os.path.join(out, "trip_parts"), feed.TRIP_PARTS_SCHEMA, feed.merge_trip_parts)
     after = (
         _key_rows(feed.read_fixes(spark, out), cols),
-        _key_rows(feed.read_cell_counts_windowed(spark, out), ["window_start", "cell", "n_fixes", "n_taxis"]),
         _key_rows(feed.read_trip_cells(spark, out), ["trip_id", "n_fixes", "max_gap"]),
     )
     assert before == after
+
+
+def test_fixes_without_a_position_come_last(spark, scratch):
+    # Messages made up for the test: two fixes without seq, one of them shared with no other.
+    rows = [(1, 7, 5, None, 41.1), (2, 8, 5, 3, 41.2), (3, 8, 5, 0, 41.3), (4, 9, 6, None, 41.4)]
+    pings = spark.createDataFrame(rows, "msg_id long, taxi_id long, trip_id long, seq int, lat double").selectExpr(
+        "msg_id", "taxi_id", "trip_id", "seq", "timestamp '2014-01-01' AS event_ts", "timestamp '2014-01-01' AS received_at", "-8.6D AS lon", "lat", "0F AS speed_kmh", "0F AS accuracy_m"
+    )
+    pings.write.parquet(os.path.join(scratch, "in"))
+    cells = feed.stream_trip_cells(spark, feed.read_feed(spark, os.path.join(scratch, "in")), os.path.join(scratch, "out"))
+    token = {r["lat"]: r["c"] for r in pings.select("lat", Grid().token(F.col("lon"), F.col("lat")).alias("c")).collect()}
+    assert sorted(tuple(r) for r in cells.select("trip_id", "taxi_id", "n_fixes", "cells", "max_gap").collect()) == [
+        (5, 8, 3, [token[41.3], token[41.2], token[41.1]], 2),
+        (6, 9, 1, [token[41.4]], 0),
+    ]
+
+
+def test_an_interrupted_rerun_does_not_count_as_complete(spark, scratch):
+    files.mark_done(spark, scratch)
+    assert files.is_done(spark, scratch)
+    files.mark_started(spark, scratch)
+    assert not files.is_done(spark, scratch)
+
+
+def test_a_saved_model_fills_like_a_fresh_one(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    model_dir = os.path.join(scratch, "model")
+    jobs.train_fill_model(spark, read_trips(spark, d), model_dir, grid=Grid(res=8))
+    fixes = ping_ops.trip_fixes(ping_ops.dedupe_ping_deliveries(read_pings(spark, d))).select("trip_id", F.col("seq").alias("pos"), "lon", "lat")
+    filled = jobs.fill_trips(spark, fixes, model_dir, os.path.join(scratch, "filled"))
+    counts, vocabulary, params = files.load_model(spark, model_dir)
+    assert params == {"max_gap": 3, "res": 8, "lat0": 41.15}
+    cols = ["trip_id", "pos", "lon", "lat", "source"]
+    assert _key_rows(filled, cols) == _key_rows(impute.impute_gaps(fixes, counts, vocabulary, 3, Grid(res=8)), cols)
+    assert filled.where("source = 'model'").count() > 0
+    assert _key_rows(filled.where("source = 'observed'"), cols[:4]) == _key_rows(fixes, cols[:4])
