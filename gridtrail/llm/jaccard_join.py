@@ -282,18 +282,19 @@ def _by_rare_shingles(needing: DataFrame, sets: DataFrame, percent: int) -> Data
 
 
 def _led(members: DataFrame) -> DataFrame:
-    return members.where(F.col("set") != F.col("leader")).select(F.col("leader").alias("a"), F.col("set").alias("b"))
+    """Each leader with the members that are not in its group yet."""
+    return members.where(F.col("group") != F.col("leader_group")).select(F.col("leader").alias("a"), F.col("set").alias("b"))
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of keys that still hold several groups, without the leaders, who have met all others there.
+    """Members of keys that still hold several groups, without the leaders, who have met all other groups there.
 
     The most central member leads next, as the likeliest to be linked with the others.
     """
     rest = (members.where(F.col("set") != F.col("leader")) if "leader" in members.columns else members).select("key", "set", "central", "alone", "size")
     rest = rest.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("central", "set"))["set"].alias("leader"), F.count("*").alias("n"))
-    return rest.join(keys.where("low <> high").drop("low", "high"), "key")
+    keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("central", "set", "group")).alias("top"), F.count("*").alias("n"))
+    return rest.join(keys.where("low <> high").select("key", "n", F.col("top.set").alias("leader"), F.col("top.group").alias("leader_group")), "key")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -301,6 +302,20 @@ def _groups(links: DataFrame) -> DataFrame:
     return stored(connected_components(nodes, links).select(F.col("node").alias("set"), F.col("component").alias("group")), "groups")
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` once ``links`` have joined some of them; a set without a group counts as a group of its own."""
+    side = lambda c: groups.select(F.col("set").alias(c), F.col("group").alias(f"{c}_group"))
+    ends = links.join(side("a"), "a", "left").join(side("b"), "b", "left").select(*(F.coalesce(f"{c}_group", c).alias(c) for c in "ab"))
+    joins = stored(ends.where("a <> b").distinct(), "joins")
+    if joins.isEmpty():
+        return groups
+    nodes = joins.select(F.col("a").alias("node")).union(joins.select("b")).distinct()
+    merged = connected_components(nodes, joins).select(F.col("node").alias("group"), "component")
+    # A group is named after one of its sets, so only new sets add rows here.
+    sets = groups.union(nodes.select("node", "node")).distinct()
+    return stored(sets.join(merged, "group", "left").select("set", F.coalesce("component", "group").alias("group")), "groups")
+
+
 def similar_sets(links: DataFrame, members: DataFrame, summaries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The group of each set that is linked with another one: ``set, group``.
 
@@ -317,8 +332,7 @@ def similar_sets(links: DataFrame, members: DataFrame, summaries: DataFrame, set
         possible = (100 + percent) * (F.col("a_alone") + F.col("b_alone")) <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
         pairs = side("a").join(side("b"), "key").where((F.col("a_group") < F.col("b_group")) & possible).select("a", "b")
         members = members.where(F.col("n") > FEW)
-        links = stored(links.union(_linked(_close(pairs.union(_led(members)), summaries, percent), sets, percent)), "links")
-        groups = _groups(links)
+        groups = _merged(groups, _linked(_close(pairs.union(_led(members)), summaries, percent), sets, percent))
     return groups
 
 
