@@ -44,6 +44,8 @@ FEW = 16
 TURNS = 2
 #: 64-bit words of the bit sketch.
 WORDS = 16
+#: Up to so many ids of wanted documents are sent to all tasks (about 16 bytes each); more are joined by a shuffle.
+SENT_IDS = 2_000_000
 NO_ID = int(np.iinfo(np.int64).min)
 
 
@@ -361,7 +363,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
     # One document of each set that may have to be compared.
     compared = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).union(needing).distinct()
-    wanted = first.join(compared, "set").select(F.col("first").alias("doc_id")).distinct()
+    wanted = stored(first.join(compared, "set").select(F.col("first").alias("doc_id")).distinct(), "wanted")
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
     sets = stored(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_elements(size), "set long, elements array<long>"), "elements")
 
     members = stored(_by_rare_shingles(needing, sets, percent), "members")
