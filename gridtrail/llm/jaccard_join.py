@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtrail.llm import text_arrays as ta
-from gridtrail.llm.packed import pack, unpack
+from gridtrail.llm.packed import pack, pack_sorted, unpack, unpack_sorted
 from gridtrail.llm.storage import bucket_count, stored, unused_name
 from gridtrail.operators.graph import connected_components
 
@@ -236,12 +236,33 @@ def _elements(size: int):
     def elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values in shingle_sets(batches, size):
             n, fingerprint = _prints(len(ids), values)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()), pa.array((values & LOW).astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(fingerprint), lists], ["set", "elements"])
+            packed = [pack_sorted(part) for part in np.split(values & LOW, np.cumsum(n)[:-1])]
+            yield pa.RecordBatch.from_arrays([pa.array(fingerprint), pa.array(packed, pa.binary())], ["set", "elements"])
 
     return elements
 
 
+def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
+    for batch in batches:
+        for fingerprint, packed in zip(batch.column("set"), batch.column("elements")):
+            keys = unpack_sorted(packed.as_py()).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), fingerprint.as_py())), pa.array(keys)], ["set", "key"])
+
+
+def _similar(percent: int):
+    def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column("a_elements"), batch.column("b_elements")):
+                a, b = unpack_sorted(a.as_py()), unpack_sorted(b.as_py())
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return similar
+
+
 def _close(pairs: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs that their sizes and bit sketches leave open."""
     side = lambda c: summaries.select(F.col("set").alias(c), F.col("n").alias(f"{c}_n"), F.col("sketch").alias(f"{c}_sketch"))
@@ -254,9 +275,7 @@ def _close(pairs: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, by full comparison."""
     side = lambda c: sets.select(F.col("set").alias(c), F.col("elements").alias(f"{c}_elements"))
-    both = pairs.join(side("b"), "b").join(side("a"), "a")
-    shared = F.size(F.array_intersect("a_elements", "b_elements"))
-    return both.where(100 * shared >= percent * (F.size("a_elements") + F.size("b_elements") - shared)).select("a", "b")
+    return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_similar(percent), "a long, b long")
 
 
 def _needing(members: DataFrame) -> DataFrame:
@@ -275,7 +294,7 @@ def _by_rare_shingles(needing: DataFrame, sets: DataFrame, percent: int) -> Data
     sets made of frequent shingles: of near copies, those with the fewest edits.
     ``alone`` counts the shingles that no other set here has.
     """
-    shingles = needing.join(sets, "set").dropDuplicates(["set"]).select("set", F.explode("elements").alias("key"))
+    shingles = needing.join(sets, "set").dropDuplicates(["set"]).select("set", "elements").mapInArrow(_listed, "set long, key long")
     counts = shingles.groupBy("key").agg(F.count("*").alias("n"))
     ordered = shingles.join(counts, "key").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("all"), F.avg("n").alias("central"), F.count_if(F.col("n") == 1).alias("alone"))
     first = F.size("all") - F.ceil(F.size("all") * percent / 100).cast("int") + 1
@@ -366,7 +385,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     wanted = stored(first.join(compared, "set").select(F.col("first").alias("doc_id")).distinct(), "wanted")
     if wanted.count() <= SENT_IDS:
         wanted = F.broadcast(wanted)
-    sets = stored(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_elements(size), "set long, elements array<long>"), "elements")
+    sets = stored(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_elements(size), "set long, elements binary"), "elements")
 
     members = stored(_by_rare_shingles(needing, sets, percent), "members")
     groups = similar_sets(stored(_linked(pairs, sets, percent), "links"), members, summaries, sets, percent)
