@@ -2,8 +2,8 @@
 
 Two ways work together.  Set phrases are found wherever their words stand
 consecutively.  Longer statements are found by an exact set-similarity join of
-text blocks (sentences and lines) with templates: a block matches if it holds
-at least the threshold share of a template's distinct words.  Template words
+text blocks (sentences, even over wrapped lines) with templates: a block matches
+if it holds at least the threshold share of a template's distinct words.  Template words
 are ordered from rare to frequent in the corpus; a match must hold one of the
 template's first few, so only blocks with such a rare word are looked at
 (prefix filter), then blocks with too few words or with too little left to
@@ -29,6 +29,7 @@ TEMPLATES = [
     ("cc-by-nc", "Licensed under CC BY-NC"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related rights"),
     ("gpl", "This work is licensed under the GNU General Public License"),
+    ("mit", "Licensed under the MIT License"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
@@ -38,8 +39,6 @@ TEMPLATES = [
 #: ASCII characters that separate words; all others belong to words.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WITHIN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-#: Blocks end at line breaks and after sentence marks.
-BLOCK_END = r"\n|(?<=[.!?;])[ \t\r]+"
 
 
 def _words(text: str) -> list[str]:
@@ -52,6 +51,25 @@ def _any_of(phrases: list[str]) -> str:
     return f"(?<!{WITHIN})(?i:{each})(?!{WITHIN})"
 
 
+def block_end(templates: list[tuple[str, str]]) -> str:
+    """A pattern of the places where text blocks end.
+
+    These are sentence marks, lines without words, and line breaks after the
+    last or before the first word of a template.  Any other line break may wrap
+    a statement, and so may one between words that follow each other in a template.
+    """
+    each = [_words(text) for _, text in templates]
+    pairs = sorted({pair for words in each for pair in zip(words, words[1:])})
+    ends = [r"(?<=[.!?;])[ \t\r\n]+", rf"\n{BETWEEN}*\n"]
+    for last in sorted({words[-1] for words in each}):
+        following = "|".join(b for a, b in pairs if a == last)
+        ends.append(rf"(?<=(?<!{WITHIN}){last}){BETWEEN}*\n" + (rf"(?!{BETWEEN}*(?:{following})(?!{WITHIN}))" if following else ""))
+    for first in sorted({words[0] for words in each}):
+        before = "|".join(a for a, b in pairs if b == first)
+        ends.append(rf"\n(?={BETWEEN}*{first}(?!{WITHIN}))" + (rf"(?<!(?<!{WITHIN})(?:{before}){BETWEEN}{{1,80}})" if before else ""))
+    return f"(?i:{'|'.join(ends)})"
+
+
 def _count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{WITHIN}+")).cast("long")
 
@@ -105,7 +123,7 @@ def license_labels(
     labels = [F.when(F.col("text").rlike(_any_of([p for p in phrases if phrases[p] == label])), F.lit(label)) for label in sorted(set(phrases.values()))]
     # Of each block with a rare template word, the template words it holds, rare ones first.
     blocks = F.transform(
-        F.filter(F.split("text", BLOCK_END), lambda b: b.rlike(rare)),
+        F.filter(F.split("text", block_end(templates)), lambda b: b.rlike(rare)),
         lambda b: F.array_intersect(F.array(*map(F.lit, order)), F.split(F.lower(b), f"{BETWEEN}+")),
     )
     found = rows.select(

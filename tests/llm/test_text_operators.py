@@ -151,6 +151,23 @@ def test_license_places_and_templates(docs, texts):
     assert found[7]["labels"] == "mit" and found[7]["score"] == 1.0 and found[3]["labels"] == ""
 
 
+def test_wrapped_license_statements(spark):
+    # Made-up documents around the usual wording of licence notices.
+    wanted = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": "mit",
+        " * Permission is hereby granted, free of charge, to any person obtaining a copy of\r\n * this software": "mit",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that": "bsd",
+        "This work is licensed under a Creative Commons Attribution 4.0\nInternational License": "cc-by",
+        "Licensed under the MIT License": "mit",
+        "all of it is licensed under the MIT\nLicense": "mit",
+        "ein Text mit Zeilen\nLicensed under the Apache License\nmit Dank": "apache",
+        "Licensed under the\n\nMIT License": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    found = by_id(license_scan.license_labels(rows))
+    assert [found[i]["labels"] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_repeated_passages_are_cut(docs, texts):
     found, seen = by_id(substring_dedup.deduplicated_digests(docs, window=20)), set()
     cut = by_id(substring_dedup.without_repeated_passages(docs, window=20))
