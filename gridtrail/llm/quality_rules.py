@@ -9,6 +9,7 @@ repeated word windows come first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,13 +31,23 @@ class QualityLimits:
 
     ``bands`` holds (least bytes, lowest ratio, highest ratio), by rising
     length.  A text is rejected if its ratio leaves the band of its length, or
-    if more than ``odd_chunks`` of its full chunks leave the chunk band.
+    if more than ``odd_chunks`` of its full chunks leave the chunk band.  Under
+    128 bytes plain sentences compress as little as random strings do, so only
+    the lowest ratio counts there.
     """
 
     min_words: int = 10
     max_repeated_share: float = 0.2
     window: int = 5
-    bands: tuple[tuple[int, float, float], ...] = ((0, 0.0, 9.0), (128, 0.3, 1.0), (512, 0.25, 0.85), (2048, 0.2, 0.75))
+    bands: tuple[tuple[int, float, float], ...] = (
+        (0, 0.9, math.inf),
+        (64, 0.8, math.inf),
+        (96, 0.77, math.inf),
+        (120, 0.74, math.inf),
+        (128, 0.3, 1.0),
+        (512, 0.25, 0.85),
+        (2048, 0.2, 0.75),
+    )
     chunk_bytes: int = 4096
     chunk_band: tuple[float, float] = (0.2, 0.75)
     odd_chunks: float = 0.25

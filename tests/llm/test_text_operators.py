@@ -141,6 +141,14 @@ def test_quality_counts_and_verdict(docs, texts):
     assert quality_rules.judged(junk, quality_rules.QualityLimits(max_repeated_share=1.0))["kept"].tolist() == [False, False]
 
 
+def test_short_texts_are_judged_by_compression():
+    # Made-up sentences, plain and with each word written twice.
+    plain = ["The old ferry crossed a quiet lake before dawn while gulls slept on the pier.", "We walked home in light rain and nobody said a word."]
+    doubled = " ".join(f"{w} {w}" for w in "Seven travellers brought honey over frozen mountains".split())
+    found = quality_rules.judged(pa.array([*plain, doubled]), quality_rules.QualityLimits())
+    assert not found["base_failed"].any() and found["kept"].tolist() == [True, True, False]
+
+
 def test_license_places_and_templates(docs, texts):
     found = by_id(license_scan.license_labels(docs))
     for i, text in enumerate(texts):
