@@ -4,7 +4,7 @@ The probability of a token is a mix of its share after the previous word, its
 share among all tokens, and an equal share for every known token and one
 unknown.  The weights of the mix depend on how often the previous word was
 seen, and are learned by expectation-maximisation on held-out counts: those of
-training documents whose own counts are taken out first.
+all training documents, each with its own counts taken out first.
 
 Documents are cut into blocks.  Each block asks for the corpus counts of its
 distinct words and word pairs.  The keys go to buckets by value, where the
@@ -38,7 +38,7 @@ ODD = np.uint64(1)
 STEPS = 8
 CONTEXTS = 48
 
-BLOCKS = "weights boolean, block string, docs binary, trained binary, lengths binary, tokens binary, vocabulary binary"
+BLOCKS = "trained boolean, block string, docs binary, lengths binary, tokens binary, vocabulary binary"
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,10 @@ class Interpolation:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as positions in a block's own vocabulary; documents that the weights are learned from get blocks of their own."""
+    """Texts as positions in a block's own vocabulary; training documents get blocks of their own."""
     for batch in ta.slices(batches, "text", BLOCK_BYTES):
-        for weights in (True, False):
-            part = batch.filter(pa.array(batch.column("weights").to_numpy(zero_copy_only=False).astype(bool) == weights))
+        for trained in (True, False):
+            part = batch.filter(pa.array(batch.column("trained").to_numpy(zero_copy_only=False).astype(bool) == trained))
             if not part.num_rows:
                 continue
             data, offsets = ta.text_bytes(part.column("text"))
@@ -63,8 +63,8 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Each text ends with an end token.
             hashes = np.insert(ta.word_hashes(data, starts, ends), words[1:], END)
             vocabulary, tokens = np.unique(hashes, return_inverse=True)
-            row = [weights, uuid.uuid4().hex, pack(ta.doc_ids(part.column("doc_id"))), pack(part.column("trained").to_numpy(zero_copy_only=False).astype(np.uint8)), pack(np.diff(words) + 1), pack(tokens.astype(np.uint32)), pack_sorted(vocabulary)]
-            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], ["weights", "block", "docs", "trained", "lengths", "tokens", "vocabulary"])
+            row = [trained, uuid.uuid4().hex, pack(ta.doc_ids(part.column("doc_id"))), pack(np.diff(words) + 1), pack(tokens.astype(np.uint32)), pack_sorted(vocabulary)]
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], ["trained", "block", "docs", "lengths", "tokens", "vocabulary"])
 
 
 class Block:
@@ -72,7 +72,7 @@ class Block:
 
     def __init__(self, row: dict):
         self.docs, self.lengths = unpack(row["docs"], np.int64), unpack(row["lengths"], np.int64)
-        self.trained = unpack(row["trained"], np.uint8).astype(bool)
+        self.trained = np.full(len(self.docs), row["trained"])
         vocabulary, tokens = unpack_sorted(row["vocabulary"]), unpack(row["tokens"], np.uint32)
         first = np.cumsum(self.lengths) - self.lengths
         previous = np.empty(len(tokens), np.uint64)
@@ -211,12 +211,12 @@ def _score(model: Interpolation):
     return score
 
 
-def language_model_scores(docs: DataFrame, folds: int = 5, held_out_fold: int = 1, weights_fold: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def language_model_scores(docs: DataFrame, folds: int = 5, held_out_fold: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The log10 probability of every whole text under a model of the training texts.
 
     A document's fold is the CRC-32 of its id's digits modulo ``folds``.  The
-    model learns from all folds but ``held_out_fold``; the weights of the mix
-    come from ``weights_fold``.  Tokens are the lower-cased words and one end
+    model and the weights of its mix are learned from all folds but
+    ``held_out_fold``.  Tokens are the lower-cased words and one end
     token.  ``base_score`` is the score of an add-one-half unigram model.
 
     One row per input row.  A null or empty text is the end token alone.  A
@@ -224,7 +224,7 @@ def language_model_scores(docs: DataFrame, folds: int = 5, held_out_fold: int =
     every token is unknown.
     """
     fold = F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("long").cast("string"), F.lit("")).cast("binary")), F.lit(folds))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), (fold != held_out_fold).alias("trained"), (fold == weights_fold).alias("weights"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), (fold != held_out_fold).alias("trained"))
     blocks = stored(rows.mapInArrow(_blocks, BLOCKS), "blocks")
     asked = blocks.mapInArrow(_ask(2 * bucket_count(docs)), "block string, bucket int, keys binary, counts binary")
     answers = stored(asked.groupBy("bucket").applyInArrow(_answer, "block string, bucket int, totals binary, tokens long, distinct long"), "counts")
@@ -232,7 +232,7 @@ def language_model_scores(docs: DataFrame, folds: int = 5, held_out_fold: int =
 
     by_block = answers.where("block IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("bucket", "totals")).alias("answers"))
     answered = lambda part: part.join(by_block, "block")
-    counted = answered(blocks.where("weights")).mapInArrow(_held_out(sizes["tokens"]), "level long, pair long, token long, n long")
+    counted = answered(blocks.where("trained")).mapInArrow(_held_out(sizes["tokens"]), "level long, pair long, token long, n long")
     # At most CONTEXTS times the steps of two probabilities, however large the corpus.
     cells = counted.groupBy("level", "pair", "token").agg(F.sum("n").alias("n")).toPandas().to_numpy(np.int64).reshape(-1, 4)
     share = lambda steps: np.where(steps >= 0, 2.0 ** (-steps / STEPS), 0.0)

@@ -240,6 +240,13 @@ def test_language_model(docs, texts):
         assert r["base_score"] == pytest.approx(sum(np.log10((counts[x] + 0.5) / (n + 0.5 * (v + 1))) for x in w))
 
 
+def test_language_model_weights_use_all_training_texts(docs, texts, monkeypatch):
+    seen, learn = [], language_model.learned_weights
+    monkeypatch.setattr(language_model, "learned_weights", lambda level, shares, n: seen.append(n.sum()) or learn(level, shares, n))
+    language_model.language_model_scores(docs)
+    assert seen == [sum(len(words_of(t)) + 1 for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 5 != 1)]
+
+
 def test_language_model_beats_the_base_on_held_out_texts(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = language_model.language_model_scores(table).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
