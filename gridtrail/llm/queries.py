@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrail.llm import byte_bpe, jaccard_join, language_model, license_scan, packing, quality_rules, substring_dedup, token_counts, topk_search, toxicity
+from gridtrail.llm import byte_bpe, fill_in_middle, fingerprint_groups, jaccard_join, language_model, license_scan, packing, quality_rules, substring_dedup, token_counts, topk_search, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels"), folds=3, held_out_fold=1)
     return toxicity.toxicity_scores(docs, model, threshold=0.7, folds=3, held_out_fold=1)
+
+
+def documents_with_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged so that a model learns to fill in the middle, with digests of the result."""
+    return fill_in_middle.rearranged_digests(_table(spark, data_dir, "documents"), seed=7, percent=100, suffix_first=50)
+
+
+def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near copies: documents linked by fingerprints that differ in two bits or fewer."""
+    return fingerprint_groups.fingerprint_groups(_table(spark, data_dir, "documents"), size=3, differ=2, seed=42)
