@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrail.llm import byte_bpe, fill_in_middle, fingerprint_groups, jaccard_join, language_model, license_scan, packing, quality_rules, substring_dedup, token_counts, topk_search, toxicity
+from gridtrail.llm import byte_bpe, fill_in_middle, fingerprint_groups, jaccard_join, language_model, license_scan, packing, quality_rules, substring_dedup, token_alignment, token_counts, topk_search, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,8 @@ def documents_with_middles(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies: documents linked by fingerprints that differ in two bits or fewer."""
     return fingerprint_groups.fingerprint_groups(_table(spark, data_dir, "documents"), size=3, differ=2, seed=42)
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, weighed by how often they do in all."""
+    return token_alignment.token_alignment(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
