@@ -18,7 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .vocab import CLS_ID, SEP_ID
+from .vocab import CLS_ID, RESERVED_TOKENS, SEP_ID, lookup_ids
+
+CLS_TOKEN, SEP_TOKEN = RESERVED_TOKENS[CLS_ID], RESERVED_TOKENS[SEP_ID]
+#: Stands in the key columns that a level does not use while contexts are counted as tokens.
+UNUSED = ""
 
 MODEL_COLUMNS = ["level", "l", "dl", "r", "dr", "token_id", "n"]
 
@@ -32,51 +36,89 @@ def context_offsets(max_gap: int) -> list[tuple[int, int, int]]:
     return keys
 
 
-def _nulls(k: int) -> Column:
-    return F.array_repeat(F.lit(None).cast("int"), F.lit(k))
-
-
-def fit_context_model(examples: DataFrame, max_gap: int = 1, ids_col: str = "input_ids") -> DataFrame:
-    """Count targets per context key: ``level, l, dl, r, dr, token_id, n``.
+def count_contexts(rows: DataFrame, col: str, begin, end, unused, max_gap: int = 1, weight: Column | None = None) -> DataFrame:
+    """Count targets per context key: ``level, l, dl, r, dr, target, n``.
 
-    ``examples`` holds one encoded (already truncated) train trip per row.
-    Position ``i`` of the padded array ``[CLS] ids [SEP]`` is a target; a key
-    whose neighbour would lie beyond ``[CLS]`` or ``[SEP]`` is skipped.
+    ``col`` holds one trip's tokens or ids, whole or already cut.  Position
+    ``i`` of the padded array ``[begin, *values, end]`` is a target; a key
+    whose neighbour would lie beyond the padding is skipped.  ``unused`` fills
+    the key columns that a level does not use.  With ``weight`` every target of
+    a row counts as much as that column says, which may be negative.
 
     Neighbours at each distance are shifted copies of the padded array
-    (``slice``/``concat``), zipped with the ids and exploded once; each target
-    row then emits its keys from a plain array of structs.  No lambda runs
-    per element, so the whole fit stays in generated code.
+    (``slice``/``concat``), zipped with the values and exploded once; each
+    target row then emits its keys from a plain array of structs.  No lambda
+    runs per element, so the whole count stays in generated code.
     """
-    ids = F.col(ids_col)
-    n = F.size(ids)
-    ext = F.concat(F.array(F.lit(CLS_ID)), ids, F.array(F.lit(SEP_ID)))
-    cols = {"t": ids}
+    kind = dict(rows.dtypes)[col].removeprefix("array<").removesuffix(">")
+    values, n = F.col(col), F.size(col)
+    ext = F.concat(F.array(F.lit(begin)), values, F.array(F.lit(end)))
+    beyond = lambda k: F.array_repeat(F.lit(None).cast(kind), F.lit(k))
+    cols = {"t": values}
     for d in range(1, max_gap + 1):
-        # Left neighbour at distance d of target j (0-based over ids) is ext[j + 1 - d].
-        cols[f"l{d}"] = F.slice(F.concat(_nulls(d - 1), ext), 1, n)
+        # Left neighbour at distance d of target j (0-based) is ext[j + 1 - d].
+        cols[f"l{d}"] = F.slice(F.concat(beyond(d - 1), ext), 1, n)
         # Right neighbour at distance d is ext[j + 1 + d].
-        cols[f"r{d}"] = F.slice(F.concat(ext, _nulls(d - 1)), d + 2, n)
-    zipped = examples.where(n > 0).select(F.explode(F.arrays_zip(*[c.alias(k) for k, c in cols.items()])).alias("z"))
+        cols[f"r{d}"] = F.slice(F.concat(ext, beyond(d - 1)), d + 2, n)
+    weight = F.lit(1) if weight is None else weight
+    zipped = rows.where(n > 0).select(weight.alias("w"), F.explode(F.arrays_zip(*[c.alias(k) for k, c in cols.items()])).alias("z"))
     keys = []
     for level, dl, dr in context_offsets(max_gap):
-        lcol = F.col(f"z.l{dl}") if dl > 0 else F.lit(-1)
-        rcol = F.col(f"z.r{dr}") if dr > 0 else F.lit(-1)
+        lcol = F.col(f"z.l{dl}") if dl > 0 else F.lit(unused)
+        rcol = F.col(f"z.r{dr}") if dr > 0 else F.lit(unused)
         keys.append(
             F.struct(
                 F.lit(level).alias("level"),
-                lcol.cast("int").alias("l"),
+                lcol.cast(kind).alias("l"),
                 F.lit(dl).alias("dl"),
-                rcol.cast("int").alias("r"),
+                rcol.cast(kind).alias("r"),
                 F.lit(dr).alias("dr"),
-                F.col("z.t").cast("int").alias("token_id"),
+                F.col("z.t").alias("target"),
             )
         )
-    keyed = zipped.select(F.explode(F.array(*keys)).alias("k")).where(F.col("k.l").isNotNull() & F.col("k.r").isNotNull())
-    counts = keyed.groupBy("k.level", "k.l", "k.dl", "k.r", "k.dr", "k.token_id").agg(F.count(F.lit(1)).alias("n"))
+    keyed = zipped.select("w", F.explode(F.array(*keys)).alias("k")).where(F.col("k.l").isNotNull() & F.col("k.r").isNotNull())
+    return keyed.groupBy("k.level", "k.l", "k.dl", "k.r", "k.dr", "k.target").agg(F.sum("w").cast("bigint").alias("n"))
+
+
+def fit_context_model(examples: DataFrame, max_gap: int = 1, ids_col: str = "input_ids") -> DataFrame:
+    """Count targets per context key: ``level, l, dl, r, dr, token_id, n``.
+
+    ``examples`` holds one encoded (already truncated) train trip per row.
+    """
+    counts = count_contexts(examples, ids_col, CLS_ID, SEP_ID, -1, max_gap).withColumnRenamed("target", "token_id")
     return counts.select(*[F.col(c).cast("bigint" if c == "n" else "int").alias(c) for c in MODEL_COLUMNS])
 
 
+def contexts_to_ids(counts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Replace the tokens of :func:`count_contexts` by ids, after counting: ``level, l, dl, r, dr, token_id, n``.
+
+    Unused key columns (``''``) become -1 and unknown tokens the unknown id,
+    under which their counts are added up.
+    """
+    named = counts
+    for token, found in (("l", "_l"), ("r", "_r"), ("target", "token_id")):
+        named = lookup_ids(named.withColumn(token, F.when(F.col(token) != UNUSED, F.col(token))), vocab, token, found)
+    ids = [F.col("level"), F.coalesce("_l", F.lit(-1)).alias("l"), F.col("dl"), F.coalesce("_r", F.lit(-1)).alias("r"), F.col("dr"), F.col("token_id")]
+    summed = named.select(*ids, "n").groupBy("level", "l", "dl", "r", "dr", "token_id").agg(F.sum("n").alias("n"))
+    return summed.select(*[F.col(c).cast("bigint" if c == "n" else "int").alias(c) for c in MODEL_COLUMNS])
+
+
+def contexts_to_tokens(counts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The counts of a model with tokens for ids: ``level, left, dl, right, dr, token, n``; unused keys are ``''``."""
+    names = lambda c, out: vocab.select(F.col("token_id").alias(c), F.col("token").alias(out))
+    named = counts.join(names("token_id", "token"), "token_id", "left").join(names("l", "left"), "l", "left").join(names("r", "right"), "r", "left")
+    return named.select("level", F.coalesce("left", F.lit(UNUSED)).alias("left"), "dl", F.coalesce("right", F.lit(UNUSED)).alias("right"), "dr", "token", "n")
+
+
+def fit_on_tokens(rows: DataFrame, vocab: DataFrame, max_gap: int = 1, tokens_col: str = "tokens") -> DataFrame:
+    """:func:`fit_context_model` for trips that are still tokens.
+
+    Contexts are counted as tokens first, so only distinct ones meet the
+    vocabulary and no trip is taken apart and put together again.
+    """
+    return contexts_to_ids(count_contexts(rows, tokens_col, CLS_TOKEN, SEP_TOKEN, UNUSED, max_gap), vocab)
+
+
 def model_summary(model: DataFrame) -> DataFrame:
     """Per level: distinct contexts, rows and observations."""
     return (

@@ -24,9 +24,10 @@ from pyspark.sql import types as T
 
 from ..functions.geo import MICROS_PER_DAY, utc_date, utc_instant
 from ..functions.grid import Grid
-from ..operators import analytics, context_model, impute, metrics, sampling, trips, vocab
+from ..operators import analytics, context_model, glitches, impute, metrics, sampling, trips, vocab
 from ..sources import files
 from . import pipelines as P
+from .workspace import materialize
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -101,7 +102,7 @@ def train_job(
     files.write_json_rows(sampling.split_sizes(spark.read.parquet(holdout).select("trip_id", "split").distinct()), os.path.join(out_dir, "split_sizes"))
 
     train = files.read_split(spark, holdout, "train").select("trip_id", F.slice("tokens", 1, max_len).alias("tokens"))
-    model = context_model.fit_context_model(vocab.encode_tokens(train, v), max_gap)
+    model = context_model.fit_on_tokens(train, v, max_gap)
     params = {"max_len": max_len, "max_gap": max_gap, "split_seed": seed, **asdict(grid)}
     files.save_model(model, v, params, os.path.join(out_dir, "model"))
     files.mark_done(spark, out_dir)
@@ -165,9 +166,8 @@ def train_fill_model(spark: SparkSession, raw: DataFrame, model_dir: str, max_ga
     path = os.path.join(model_dir, "cells")
     trips.drop_empty_trips(trips.index_cells(trips.dedupe_trip_deliveries(raw), grid)).write.mode("overwrite").parquet(path)
     cells = spark.read.parquet(path)
-    vocabulary = P.cell_vocabulary(cells)
-    ids = vocab.encode_tokens(cells.withColumnRenamed("cells", "tokens"), vocabulary, unique_keys=True)
-    files.save_model(context_model.fit_context_model(ids, max_gap), vocabulary, {"max_gap": max_gap, **asdict(grid)}, model_dir)
+    vocabulary = materialize(P.cell_vocabulary(cells))
+    files.save_model(context_model.fit_on_tokens(cells, vocabulary, max_gap, "cells"), vocabulary, {"max_gap": max_gap, **asdict(grid)}, model_dir)
     files.mark_done(spark, model_dir)
 
 
@@ -182,6 +182,28 @@ def fill_trips(spark: SparkSession, fixes: DataFrame, model_dir: str, out: str)
     return spark.read.parquet(out)
 
 
+def repair_trips(spark: SparkSession, raw: DataFrame, model_dir: str, out: str, max_kmh: float = 200.0) -> DataFrame:
+    """Replace GPS glitches in archived trips by points that a saved model predicts.
+
+    Writes the repaired points to ``out/points`` (``trip_id, pos, lon, lat,
+    source``) and the trips themselves to ``out/trips``, in the form that
+    :func:`preprocess_job` reads.  A trip in which a longer run of glitches
+    stays open is marked as incomplete there.  Returns the points.
+    """
+    latest = trips.dedupe_trip_deliveries(raw)
+    points = trips.with_parsed(latest).where(F.col("status") == "ok").select("trip_id", F.posexplode("points").alias("pos", "p"))
+    kept = glitches.without_glitches(points.select("trip_id", "pos", "p.lon", "p.lat"), max_kmh)
+    repaired = fill_trips(spark, kept, model_dir, os.path.join(out, "points"))
+    in_order = repaired.groupBy("trip_id").agg(F.array_sort(F.collect_list(F.struct("pos", "lon", "lat"))).alias("p"))
+    # Coordinates are written in full, so observed points come back unchanged.
+    text = F.to_json(F.transform("p", lambda x: F.array(x["lon"], x["lat"])))
+    is_open = F.element_at("p", -1)["pos"] >= F.size("p")
+    written = latest.drop("polyline").join(in_order.select("trip_id", text.alias("polyline"), is_open.alias("_open")), "trip_id")
+    written = written.withColumn("missing_data", F.col("missing_data") | F.col("_open")).select(*trips.TRIP_COLUMNS)
+    written.write.mode("overwrite").parquet(os.path.join(out, "trips"))
+    return repaired
+
+
 # -- incremental upkeep -----------------------------------------------------------
 
 

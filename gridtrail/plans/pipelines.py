@@ -23,22 +23,12 @@ TRAIN_MAX_LEN = 128
 EVAL_MAX_LEN = 500
 
 
-def parsed_trips(raw: DataFrame) -> DataFrame:
-    """Every raw row with ``status, reason, points, n_points`` added."""
-    return trips.with_parsed(raw)
-
-
 def indexed_all(raw: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Every raw row with parse columns and ``cells`` (null when invalid)."""
     parsed = trips.with_parsed(raw)
     return parsed.withColumn("cells", F.when(F.col("status") != "invalid", points_to_tokens(F.col("points"), grid)))
 
 
-def trip_cells(raw: DataFrame, grid: Grid = Grid()) -> DataFrame:
-    """``trip_id, cells`` of ok and empty rows (index_cells)."""
-    return trips.index_cells(raw, grid)
-
-
 def cell_vocabulary(cells: DataFrame) -> DataFrame:
     """Vocabulary over the cells of indexed trips (reserved counts null)."""
     counts = cells.select(F.explode("cells").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
@@ -75,13 +65,10 @@ class SentenceCorpus:
         splits = rows.select("trip_id", "split").distinct()
         return enc.join(splits, "trip_id").select("trip_id", "split", "input_ids")
 
-    def train_ids(self, max_len: int = TRAIN_MAX_LEN) -> DataFrame:
-        rows = self.split_tokens("train").select("trip_id", F.slice("tokens", 1, max_len).alias("tokens"))
-        return vocab.encode_tokens(rows, self.vocab, unique_keys=self.unique_keys)
-
     def fit(self, max_gap: int = 1, max_len: int = TRAIN_MAX_LEN) -> DataFrame:
         """The fitted count table, checkpointed: prediction reads it once per back-off level."""
-        return materialize(context_model.fit_context_model(self.train_ids(max_len), max_gap))
+        train = self.split_tokens("train").select(F.slice("tokens", 1, max_len).alias("tokens"))
+        return materialize(context_model.fit_on_tokens(train, self.vocab, max_gap))
 
     def masks(self, split: str = "test", seed: int = 0, max_len: int = EVAL_MAX_LEN) -> DataFrame:
         return sampling.mask_one_cell(self.split_tokens(split), seed, max_len)
@@ -89,7 +76,8 @@ class SentenceCorpus:
 
 def sentence_corpus(tokens: DataFrame, vocabulary: DataFrame | None = None, seed: int = 42, unique_keys: bool = False) -> SentenceCorpus:
     """Vocabulary (built before any split unless given) and seeded split of token arrays."""
-    v = vocabulary if vocabulary is not None else sentence_vocabulary(tokens)
+    # Fitting, masking and naming all look tokens up, so the vocabulary is ranked once.
+    v = materialize(vocabulary if vocabulary is not None else sentence_vocabulary(tokens))
     return SentenceCorpus(tokens, v, sampling.split_trips(tokens, seed), unique_keys)
 
 

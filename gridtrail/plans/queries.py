@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 import os
 
 from ..functions.grid import Grid
-from ..operators import analytics, context_model, graph, impute, metrics, pings as ping_ops, sampling, sketches, trips, vocab
+from ..operators import analytics, context_model, drift, graph, impute, metrics, pings as ping_ops, sampling, sketches, trips, vocab
 from ..sources import files
 from ..sources.tables import read_cell_sentences, read_pings, read_stands, read_taxis, read_trips
 from ..streaming import feed as streams
-from . import jobs
+from . import jobs, model_upkeep
 from . import pipelines as P
-from .workspace import job_dir, materialize
+from .workspace import feed_dir, job_dir, lasting_dir, materialize
 
 # -- raw trips ---------------------------------------------------------------
 
@@ -419,13 +419,10 @@ def imputation_inputs(spark: SparkSession, data_dir: str, max_gap: int = 3):
     raw = read_trips(spark, data_dir)
     # Parsed once: the vocabulary, the split and the training tokens all read these cells.
     cells = materialize(trips.drop_empty_trips(trips.index_cells(raw)))
-    vocabulary = P.cell_vocabulary(cells)
-    corpus = P.sentence_corpus(cells.select("trip_id", F.col("cells").alias("tokens")), vocabulary)
-    # The fitted model feeds one branch per back-off level, so it is computed once.
-    model = materialize(context_model.fit_context_model(corpus.train_ids(), max_gap))
+    corpus = P.sentence_corpus(cells.select("trip_id", F.col("cells").alias("tokens")), P.cell_vocabulary(cells))
     test_ids = corpus.splits.where(F.col("split") == "test").select("trip_id")
     latest = trips.with_parsed(trips.dedupe_trip_deliveries(raw).join(test_ids, "trip_id", "left_semi"))
-    return model, vocabulary, trips.trip_points(latest).select("trip_id", "pos", "lon", "lat")
+    return corpus.fit(max_gap), corpus.vocab, trips.trip_points(latest).select("trip_id", "pos", "lon", "lat")
 
 
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,12 +466,12 @@ def write_points_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = os.path.join(job_dir(spark, "merge_trip_deliveries", data_dir), "trips")
+    target = os.path.join(lasting_dir(spark, "merge_trip_deliveries", data_dir), "trips")
     return jobs.merge_trip_deliveries(spark, read_trips(spark, data_dir), target)
 
 
 def extend_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = os.path.join(job_dir(spark, "extend_vocabulary", data_dir), "vocab")
+    folder = os.path.join(lasting_dir(spark, "extend_vocabulary", data_dir), "vocab")
     return jobs.extend_vocabulary_job(spark, read_trips(spark, data_dir), folder)
 
 
@@ -496,16 +493,39 @@ def evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.evaluate_job(spark, train_dir, job_dir(spark, "evaluate_job", data_dir))
 
 
-def fill_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the gaps of live trips with a model saved from the archive; it is fitted only if none is there yet."""
-    out = job_dir(spark, "fill_trips_job", data_dir)
-    model_dir = os.path.join(out, "model")
+def saved_fill_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the archive's gap-filling model; it is fitted only if none has been saved yet."""
+    model_dir = os.path.join(lasting_dir(spark, "fill_trips_job", data_dir), "model")
     if not files.is_done(spark, model_dir):
         jobs.train_fill_model(spark, read_trips(spark, data_dir), model_dir)
+    return model_dir
+
+
+def fill_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps of live trips with a model saved from the archive; it is fitted only if none is there yet."""
+    out, model_dir = lasting_dir(spark, "fill_trips_job", data_dir), saved_fill_model(spark, data_dir)
     fixes = ping_ops.trip_fixes(dedupe_ping_deliveries(spark, data_dir)).select("trip_id", F.col("seq").alias("pos"), "lon", "lat")
     return jobs.fill_trips(spark, fixes, model_dir, os.path.join(out, "filled"))
 
 
+def repair_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace GPS glitches in the archived trips by points that the saved gap-filling model predicts."""
+    return jobs.repair_trips(spark, read_trips(spark, data_dir), saved_fill_model(spark, data_dir), lasting_dir(spark, "repair_trips_job", data_dir))
+
+
+def refresh_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the saved vocabulary and context model up to date with the trips delivered since the last run."""
+    rows = model_upkeep.refresh_from_archive(spark, read_trips(spark, data_dir), lasting_dir(spark, "refresh_model_job", data_dir))
+    return rows.select("level", "left", "right", "token", "n")
+
+
+def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how often the saved gap-filling model names the cell a live trip was in."""
+    model, vocabulary, params = files.load_model(spark, saved_fill_model(spark, data_dir))
+    fixes = ping_ops.trip_fixes(dedupe_ping_deliveries(spark, data_dir))
+    return drift.daily_model_fit(fixes, model, vocabulary, Grid(params["res"], params["lat0"]))
+
+
 def run_all_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_all_modes(spark, read_trips(spark, data_dir), job_dir(spark, "run_all_modes", data_dir))
 
@@ -518,30 +538,30 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_feed(spark, f"{data_dir}/pings.parque[t]")
 
 
+def _feed_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    return feed_dir(spark, job, data_dir, f"{data_dir}/pings.parquet")
+
+
 def ingest_pings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.ingest_pings_stream(spark, _feed(spark, data_dir), job_dir(spark, "ingest_pings_stream", data_dir))
+    return streams.ingest_pings_stream(spark, _feed(spark, data_dir), _feed_dir(spark, "ingest_pings_stream", data_dir))
 
 
 def stream_trip_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_trip_cells(spark, _feed(spark, data_dir), job_dir(spark, "stream_trip_cells", data_dir))
+    return streams.stream_trip_cells(spark, _feed(spark, data_dir), _feed_dir(spark, "stream_trip_cells", data_dir))
 
 
 def stream_cell_counts_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_cell_counts_windowed(spark, _feed(spark, data_dir), job_dir(spark, "stream_cell_counts_windowed", data_dir))
+    return streams.stream_cell_counts_windowed(spark, _feed(spark, data_dir), _feed_dir(spark, "stream_cell_counts_windowed", data_dir))
 
 
 def impute_live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill live-feed trip gaps with a model fitted on every non-empty archived trip."""
-    out = job_dir(spark, "impute_live_trips", data_dir)
+    out = _feed_dir(spark, "impute_live_trips", data_dir)
     fixes = streams.ingest_pings_stream(spark, _feed(spark, data_dir), out)
     raw = read_trips(spark, data_dir)
     cells = materialize(trips.drop_empty_trips(trips.index_cells(raw)))
-    vocabulary = P.cell_vocabulary(cells)
-    model = materialize(
-        context_model.fit_context_model(
-            vocab.encode_tokens(cells.select("trip_id", F.slice("cells", 1, P.TRAIN_MAX_LEN).alias("tokens")), vocabulary), 3
-        )
-    )
+    vocabulary = materialize(P.cell_vocabulary(cells))
+    model = materialize(context_model.fit_on_tokens(cells.select(F.slice("cells", 1, P.TRAIN_MAX_LEN).alias("tokens")), vocabulary, 3))
     live = ping_ops.trip_fixes(fixes.where(F.col("valid"))).select("trip_id", F.col("seq").alias("pos"), "lon", "lat")
     result = impute.impute_gaps(live, model, vocabulary, max_gap=3)
     path = os.path.join(out, "imputed")

@@ -433,6 +433,49 @@ SELECT count(*)::BIGINT AS n_test,
 FROM masks
 """
 
+_ARCHIVE_MODEL = f"""
+{_LATEST.strip()},
+{PARSED_TRIPS_CTE.strip().replace('FROM trips', 'FROM latest')},
+visits AS (
+    SELECT CASE WHEN i = 1 THEN '[CLS]' ELSE cells[i - 1] END AS l, cells[i] AS token, coalesce(cells[i + 1], '[SEP]') AS r
+    FROM (SELECT cells, unnest(range(1, len(cells) + 1)) AS i FROM indexed WHERE len(cells) > 0)
+)
+"""
+
+REFRESH_MODEL_JOB_SQL = f"""
+WITH {_ARCHIVE_MODEL.strip()},
+keyed AS (
+    SELECT 0 AS level, l, r, token FROM visits UNION ALL SELECT 1, l, '', token FROM visits
+    UNION ALL SELECT 2, '', r, token FROM visits UNION ALL SELECT 3, '', '', token FROM visits
+)
+SELECT level::INTEGER AS level, l AS "left", r AS "right", token, count(*)::BIGINT AS n FROM keyed GROUP BY ALL
+"""
+
+MODEL_DRIFT_REPORT_SQL = f"""
+WITH {_ARCHIVE_MODEL.strip()},
+ids AS (SELECT token, row_number() OVER (ORDER BY count(*) DESC, token::BLOB) AS id FROM visits GROUP BY token),
+b0 AS (SELECT l, r, first(token ORDER BY n DESC, id) AS t FROM (SELECT l, r, token, count(*) AS n FROM visits GROUP BY ALL) JOIN ids USING (token) GROUP BY l, r),
+b1 AS (SELECT l, first(token ORDER BY n DESC, id) AS t FROM (SELECT l, token, count(*) AS n FROM visits GROUP BY ALL) JOIN ids USING (token) GROUP BY l),
+b2 AS (SELECT r, first(token ORDER BY n DESC, id) AS t FROM (SELECT r, token, count(*) AS n FROM visits GROUP BY ALL) JOIN ids USING (token) GROUP BY r),
+messages AS (SELECT * FROM pings QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY received_at) = 1),
+fixes AS (
+    SELECT trip_id, seq, event_ts, ({_cells_sql('[[lon, lat]]')})[1] AS cell FROM messages
+    WHERE trip_id IS NOT NULL AND seq IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat) AND abs(lon) <= 180 AND abs(lat) <= 90
+    QUALIFY row_number() OVER (PARTITION BY trip_id, seq ORDER BY msg_id) = 1
+),
+scored AS (
+    SELECT f.event_ts, f.cell, i.id IS NULL AS unknown, p.cell IS NOT NULL AND q.cell IS NOT NULL AS has_both,
+           coalesce(b0.t, b1.t, b2.t, (SELECT token FROM ids WHERE id = 1)) AS guess
+    FROM fixes f LEFT JOIN fixes p ON p.trip_id = f.trip_id AND p.seq = f.seq - 1 LEFT JOIN fixes q ON q.trip_id = f.trip_id AND q.seq = f.seq + 1
+    LEFT JOIN ids i ON i.token = f.cell
+    LEFT JOIN b0 ON b0.l = p.cell AND b0.r = q.cell LEFT JOIN b1 ON b1.l = p.cell LEFT JOIN b2 ON b2.r = q.cell
+)
+SELECT (event_ts AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n_fixes, (count(*) FILTER (WHERE unknown))::DOUBLE / count(*) AS unknown_share,
+       (count(*) FILTER (WHERE has_both))::BIGINT AS n_scored,
+       CASE WHEN count(*) FILTER (WHERE has_both) > 0 THEN (count(*) FILTER (WHERE has_both AND guess = cell))::DOUBLE / count(*) FILTER (WHERE has_both) END AS accuracy
+FROM scored GROUP BY day
+"""
+
 ALL = {
     "cell_frequencies": CELL_FREQUENCIES_SQL,
     "corpus_stats": CORPUS_STATS_SQL,
@@ -461,4 +504,6 @@ ALL = {
     "evaluation_metrics": EVALUATION_METRICS_SQL,
     "class_counts": CLASS_COUNTS_SQL,
     "copy_neighbour_baseline": COPY_NEIGHBOUR_BASELINE_SQL,
+    "refresh_model_job": REFRESH_MODEL_JOB_SQL,
+    "model_drift_report": MODEL_DRIFT_REPORT_SQL,
 }

@@ -8,12 +8,13 @@ executor and a restarted driver see the same files.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
-from ..sources.files import content_state
+from ..sources.files import content_state, read_text, table_files, write_text
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,6 +48,29 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return os.path.join(root, "gridtrail", job, key)
 
 
+def lasting_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The folder in which ``job`` keeps what it carries on from run to run, named by the input folder's path alone."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return os.path.join(root, "gridtrail", job, "lasting-" + hashlib.sha1(folder.encode()).hexdigest()[:16])
+
+
+def feed_dir(spark: SparkSession, job: str, folder: str, table: str) -> str:
+    """As :func:`lasting_dir`, for a stream over the files of ``table``.
+
+    A stream never reads a file twice.  Files that were read are recorded, and
+    once one of them has changed or gone the stream starts again in a new
+    folder.  New files alone are read on top of the old ones.
+    """
+    base = lasting_dir(spark, job, folder)
+    record = os.path.join(base, "files-read.json")
+    now = table_files(spark, table)
+    run, read = json.loads(read_text(spark, record) or '[0, {}]')
+    if not read.items() <= now.items():
+        run += 1
+    write_text(spark, record, json.dumps([run, now]))
+    return os.path.join(base, f"run={run}")
+
+
 def materialize(df):
     """Checkpoint ``df`` to the shared folder, so later branches reuse it instead of recomputing it.
 

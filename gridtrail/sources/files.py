@@ -129,6 +129,40 @@ def mark_done(spark: SparkSession, folder: str) -> None:
     out.close()
 
 
+def newest_version(spark: SparkSession, folder: str) -> int:
+    """The highest N of the complete subfolders ``version=N``, or -1 if there is none."""
+    p, fs = _hadoop_path(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    versions = sorted((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), reverse=True)
+    return next((v for v in versions if is_done(spark, os.path.join(folder, f"version={v}"))), -1)
+
+
+def table_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Time and size of every data file of a table, by its path."""
+    p, fs = _hadoop_path(spark, path)
+    found, listed = {}, fs.listFiles(p, True)
+    while listed.hasNext():
+        f = listed.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            found[f.getPath().toString()] = f"{f.getModificationTime()} {f.getLen()}"
+    return found
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing it."""
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file, or None if it does not exist."""
+    if not exists(spark, path):
+        return None
+    return spark.read.option("wholetext", True).text(path).first()[0]
+
+
 def content_state(spark: SparkSession, folder: str) -> list[str]:
     """Name, time, size and number of files of each table in ``folder``."""
     p, fs = _hadoop_path(spark, folder)
