@@ -36,32 +36,40 @@ def context_offsets(max_gap: int) -> list[tuple[int, int, int]]:
     return keys
 
 
-def count_contexts(rows: DataFrame, col: str, begin, end, unused, max_gap: int = 1, weight: Column | None = None) -> DataFrame:
-    """Count targets per context key: ``level, l, dl, r, dr, target, n``.
-
-    ``col`` holds one trip's tokens or ids, whole or already cut.  Position
-    ``i`` of the padded array ``[begin, *values, end]`` is a target; a key
-    whose neighbour would lie beyond the padding is skipped.  ``unused`` fills
-    the key columns that a level does not use.  With ``weight`` every target of
-    a row counts as much as that column says, which may be negative.
+def with_neighbours(rows: DataFrame, col: str, begin, end, reach: int, weight: Column | None = None) -> DataFrame:
+    """One row for each element of array ``col``: ``w`` and the struct ``z`` of the element ``t`` and its neighbours.
 
-    Neighbours at each distance are shifted copies of the padded array
-    (``slice``/``concat``), zipped with the values and exploded once; each
-    target row then emits its keys from a plain array of structs.  No lambda
-    runs per element, so the whole count stays in generated code.
+    ``l1, r1, l2, ...`` up to ``reach`` are the elements so far to the left and
+    right, in an array padded with ``begin`` and ``end``; null beyond those.
+    The neighbours are shifted copies of the padded array, zipped with the
+    elements and exploded once, so no lambda runs per element.
     """
     kind = dict(rows.dtypes)[col].removeprefix("array<").removesuffix(">")
     values, n = F.col(col), F.size(col)
     ext = F.concat(F.array(F.lit(begin)), values, F.array(F.lit(end)))
     beyond = lambda k: F.array_repeat(F.lit(None).cast(kind), F.lit(k))
     cols = {"t": values}
-    for d in range(1, max_gap + 1):
-        # Left neighbour at distance d of target j (0-based) is ext[j + 1 - d].
+    for d in range(1, reach + 1):
+        # Left neighbour at distance d of element j (0-based) is ext[j + 1 - d].
         cols[f"l{d}"] = F.slice(F.concat(beyond(d - 1), ext), 1, n)
         # Right neighbour at distance d is ext[j + 1 + d].
         cols[f"r{d}"] = F.slice(F.concat(ext, beyond(d - 1)), d + 2, n)
     weight = F.lit(1) if weight is None else weight
-    zipped = rows.where(n > 0).select(weight.alias("w"), F.explode(F.arrays_zip(*[c.alias(k) for k, c in cols.items()])).alias("z"))
+    return rows.where(n > 0).select(weight.alias("w"), F.explode(F.arrays_zip(*[c.alias(k) for k, c in cols.items()])).alias("z"))
+
+
+def count_contexts(rows: DataFrame, col: str, begin, end, unused, max_gap: int = 1, weight: Column | None = None) -> DataFrame:
+    """Count targets per context key: ``level, l, dl, r, dr, target, n``.
+
+    ``col`` holds one trip's tokens or ids, whole or already cut.  Each is a
+    target; a key whose neighbour would lie beyond ``begin`` or ``end`` is
+    skipped.  ``unused`` fills the key columns that a level does not use.  With
+    ``weight`` every target of a row counts as much as that column says, which
+    may be negative.  Each target emits its keys from a plain array of structs,
+    so the whole count stays in generated code.
+    """
+    kind = dict(rows.dtypes)[col].removeprefix("array<").removesuffix(">")
+    zipped = with_neighbours(rows, col, begin, end, max_gap, weight)
     keys = []
     for level, dl, dr in context_offsets(max_gap):
         lcol = F.col(f"z.l{dl}") if dl > 0 else F.lit(unused)

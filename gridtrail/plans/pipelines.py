@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.grid import Grid, points_to_tokens
-from ..operators import context_model, sampling, trips, vocab
+from ..operators import context_model, long_context, sampling, trips, vocab
 from .workspace import materialize
 
 #: Default cut of training examples (ids per trip).
@@ -70,6 +70,10 @@ class SentenceCorpus:
         train = self.split_tokens("train").select(F.slice("tokens", 1, max_len).alias("tokens"))
         return materialize(context_model.fit_on_tokens(train, self.vocab, max_gap))
 
+    def fit_long_contexts(self, max_len: int = TRAIN_MAX_LEN) -> DataFrame:
+        """Counts of the same training trips for contexts of varying length."""
+        return materialize(long_context.fit_long_contexts(self.split_tokens("train").select(F.slice("tokens", 1, max_len).alias("tokens"))))
+
     def masks(self, split: str = "test", seed: int = 0, max_len: int = EVAL_MAX_LEN) -> DataFrame:
         return sampling.mask_one_cell(self.split_tokens(split), seed, max_len)
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 import os
 
 from ..functions.grid import Grid
-from ..operators import analytics, context_model, drift, graph, impute, metrics, pings as ping_ops, sampling, sketches, trips, vocab
+from ..operators import analytics, context_model, drift, graph, impute, long_context, metrics, parity, pings as ping_ops, sampling, sketches, trips, vocab
 from ..sources import files
-from ..sources.tables import read_cell_sentences, read_pings, read_stands, read_taxis, read_trips
+from ..sources.tables import read_cell_sentences, read_pings, read_stands, read_table, read_taxis, read_trips
 from ..streaming import feed as streams
+from ..streaming import live_fill
 from . import jobs, model_upkeep
 from . import pipelines as P
 from .workspace import feed_dir, job_dir, lasting_dir, materialize
@@ -324,6 +325,35 @@ def copy_neighbour_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_mask_long_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five likeliest cells of each masked test position, from contexts of up to six cells."""
+    c = _corpus(spark, data_dir)
+    return long_context.fill_from_long_contexts(c.masks("test"), c.fit_long_contexts())
+
+
+def context_length_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy on held-out trips with one neighbour on each side and with longer contexts.
+
+    One row for masks that repeat a neighbouring cell, which are easy, and one
+    for all others: ``mask_group, n_test, accuracy, long_accuracy``.
+    """
+    c = _corpus(spark, data_dir)
+    masks = sampling.mask_neighbours(materialize(c.masks("test").unionByName(c.masks("eval"))))
+    easy = F.coalesce((F.col("label") == F.col("left_token")) | (F.col("label") == F.col("right_token")), F.lit(False))
+    short = P.prediction_pairs(masks, c.fit(), c.vocab).select("trip_id", (F.col("label_id") == F.col("predicted_id")).alias("_short"))
+    long = long_context.fill_from_long_contexts(masks, c.fit_long_contexts(), k=1).select("trip_id", F.col("token").alias("_long"))
+    rows = masks.select("trip_id", "label", F.when(easy, "repeats a neighbour").otherwise("differs from both").alias("mask_group"))
+    counted = rows.join(short, "trip_id", "left").join(long, "trip_id", "left").groupBy("mask_group").agg(
+        F.count("*").alias("n_test"), F.count_if("_short").alias("_a"), F.count_if(F.col("_long") == F.col("label")).alias("_b")
+    )
+    return counted.select("mask_group", "n_test", (F.col("_a") / F.col("n_test")).alias("accuracy"), (F.col("_b") / F.col("n_test")).alias("long_accuracy"))
+
+
+def grid_cell_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far this grid's cells agree with another hexagon indexer's on the same points, by resolution."""
+    return parity.cell_parity(read_table(spark, data_dir, "indexed_points"))
+
+
 def copied_trip_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy apart for trips whose exact copy was in the training data and for all others."""
     pairs, c = _pairs(spark, data_dir)
@@ -554,6 +584,11 @@ def stream_cell_counts_windowed(spark: SparkSession, data_dir: str) -> DataFrame
     return streams.stream_cell_counts_windowed(spark, _feed(spark, data_dir), _feed_dir(spark, "stream_cell_counts_windowed", data_dir))
 
 
+def impute_gaps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the live trips' filled gaps current as fixes arrive, with the saved gap-filling model."""
+    return live_fill.fill_live_trips(spark, _feed(spark, data_dir), saved_fill_model(spark, data_dir), _feed_dir(spark, "impute_gaps_stream", data_dir))
+
+
 def impute_live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill live-feed trip gaps with a model fitted on every non-empty archived trip."""
     out = _feed_dir(spark, "impute_live_trips", data_dir)

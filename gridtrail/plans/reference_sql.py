@@ -476,6 +476,24 @@ SELECT (event_ts AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n_fixes,
 FROM scored GROUP BY day
 """
 
+_PARITY_CELLS = ", ".join(f"struct_pack(res := {r}, cell := ({_cells_sql('[[lon, lat]]', r).replace(_E, repr(Grid(r).edge_m)).replace(_KY, repr(_G.cos_lat0 * Grid(r).edge_m))})[1])" for r in (7, 8, 9, 10))
+
+GRID_CELL_PARITY_SQL = f"""
+WITH valid AS (
+    SELECT lon, lat, lower(cell_id) AS other FROM indexed_points
+    WHERE cell_id IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat) AND abs(lon) <= 180 AND abs(lat) <= 90
+),
+indexed AS (SELECT other, unnest([{_PARITY_CELLS}], recursive := true) FROM valid),
+met AS (SELECT res, cell, other, count(*)::DOUBLE AS n FROM indexed GROUP BY ALL),
+here AS (SELECT res, count(*) AS n_cells, sum(n * (n - 1) / 2) AS pairs FROM (SELECT res, cell, sum(n) AS n FROM met GROUP BY ALL) GROUP BY res),
+there AS (SELECT res, count(*) AS n_other_cells, sum(n * (n - 1) / 2) AS pairs FROM (SELECT res, other, sum(n) AS n FROM met GROUP BY ALL) GROUP BY res),
+both_ AS (SELECT res, sum(n) AS n, sum(n * (n - 1) / 2) AS pairs FROM met GROUP BY res)
+SELECT res::INTEGER AS res, b.n::BIGINT AS n_points, n_cells::BIGINT AS n_cells, n_other_cells::BIGINT AS n_other_cells,
+       b.pairs / h.pairs AS together_here, b.pairs / t.pairs AS together_there,
+       (b.pairs - h.pairs * t.pairs / (b.n * (b.n - 1) / 2)) / ((h.pairs + t.pairs) / 2 - h.pairs * t.pairs / (b.n * (b.n - 1) / 2)) AS adjusted_rand
+FROM both_ b JOIN here h USING (res) JOIN there t USING (res)
+"""
+
 ALL = {
     "cell_frequencies": CELL_FREQUENCIES_SQL,
     "corpus_stats": CORPUS_STATS_SQL,
@@ -504,6 +522,7 @@ ALL = {
     "evaluation_metrics": EVALUATION_METRICS_SQL,
     "class_counts": CLASS_COUNTS_SQL,
     "copy_neighbour_baseline": COPY_NEIGHBOUR_BASELINE_SQL,
+    "grid_cell_parity": GRID_CELL_PARITY_SQL,
     "refresh_model_job": REFRESH_MODEL_JOB_SQL,
     "model_drift_report": MODEL_DRIFT_REPORT_SQL,
 }

@@ -73,12 +73,22 @@ STANDS_SCHEMA = T.StructType(
     ]
 )
 
+INDEXED_POINTS_SCHEMA = T.StructType(
+    [
+        T.StructField("point_id", T.LongType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("cell_id", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "trips": TRIPS_SCHEMA,
     "pings": PINGS_SCHEMA,
     "cell_sentences": CELL_SENTENCES_SCHEMA,
     "taxis": TAXIS_SCHEMA,
     "stands": STANDS_SCHEMA,
+    "indexed_points": INDEXED_POINTS_SCHEMA,
 }
 
 
@@ -87,7 +97,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 #: Tables whose rows carry per-row parsing or indexing work.
-FACT_TABLES = {"trips", "pings", "cell_sentences"}
+FACT_TABLES = {"trips", "pings", "cell_sentences", "indexed_points"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from gridtrail.plans import queries as Q
 from gridtrail.plans import reference_sql
 
-TABLES = ["trips", "pings", "cell_sentences", "taxis", "stands"]
+TABLES = ["trips", "pings", "cell_sentences", "taxis", "stands", "indexed_points"]
 
 
 def _norm(v):
