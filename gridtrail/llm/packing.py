@@ -43,10 +43,11 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_file)
         end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), pc.fill_null(batch.column("text"), "").to_pylist()):
-                ids = tokenizer.encode(text) + end
+            encoded = tokenizer.encode(pc.fill_null(batch.column("text"), "").to_pylist())
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+                ids += end
                 for at in range(0, len(ids), size):
                     part = ids[at : at + size]
                     rows.append((doc, at // size, at // 4, len(part) // 4, zlib.crc32(part), *[np.frombuffer(part, "<u4").astype(np.int32)] * with_ids))

@@ -3,8 +3,8 @@
 The tokenizer drops white space and never joins words across it, so the ids of
 a text are those of its words in a row, and the ids of short words are kept for
 reuse within a worker.  Words of plain Latin characters are new so often that
-they go through a sentencepiece model with the same merges, several times
-faster than the tokenizer itself; all other new words go through the tokenizer.
+they go through the same merges many at a time, several times faster than
+through the tokenizer itself; all other new words go through the tokenizer.
 """
 
 from __future__ import annotations
@@ -16,15 +16,13 @@ import re
 
 import numpy as np
 import regex
-import sentencepiece
-
-from gridtrail.llm.byte_bpe import as_letters, serialise_model
+import tiktoken
 
 #: Words kept for reuse in a worker, and the longest one kept, in characters.
 KEPT_WORDS, KEPT_LENGTH = 400_000, 40
 WORD_END = "</w>"
 #: Printable Latin characters, which normalisation leaves as they are but for their case.
-PLAIN = re.compile("[\x21-\x7e\xa1-\xac\xae-ɏ]+")
+PLAIN = "\x21-\x7e\xa1-\xac\xae-ɏ"
 
 
 def byte_characters() -> dict[str, int]:
@@ -34,31 +32,46 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: Control characters, which plain words lack, that stand for the end of a part and the gap after it.
+PART_END, GAP = 1, 2
+
+
 class PlainWords:
-    """The tokenizer's merges as a sentencepiece model; the last byte of a word is a letter of its own kind."""
+    """The tokenizer's merges as ranks of byte strings, for many words in one call.
+
+    Every part of a word ends with a mark.  The ranks begin with single bytes
+    and with bytes that the mark follows, so these come together first, as the
+    symbols that the tokenizer starts from.
+    """
 
     def __init__(self, settings: dict):
-        self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = regex.compile(f"\n|{pattern}").findall
         characters = byte_characters()
         special = {t["content"] for t in settings["added_tokens"]}
         vocabulary = settings["model"]["vocab"]
         tokens = sorted((t for t in vocabulary if t not in special), key=vocabulary.__getitem__)
         if [vocabulary[t] for t in tokens] != list(range(len(tokens))):
             raise ValueError("ids must run from 0 without gaps")
-        pieces = []
-        for token in tokens:
-            letters = as_letters(bytes(characters[c] for c in token.removesuffix(WORD_END)))
-            pieces.append(self.ended(letters) if token.endswith(WORD_END) else letters)
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(pieces))
 
-    @staticmethod
-    def ended(letters: str) -> str:
-        return letters[:-1] + chr(ord(letters[-1]) + 256)
+        def written(token: str) -> bytes:
+            return bytes(characters[c] for c in token.removesuffix(WORD_END)) + bytes([PART_END]) * token.endswith(WORD_END)
+
+        ranks = {piece: rank for rank, piece in enumerate([bytes([b, *end]) for end in ([], [PART_END]) for b in range(256)])}
+        for token in tokens:
+            ranks.setdefault(written(token), len(ranks))
+        self.ids = np.zeros(len(ranks), np.uint32)
+        self.ids[[ranks[written(token)] for token in tokens]] = np.arange(len(tokens))
+        self.newline = ranks[bytes([10, PART_END])]
+        self.encoding = tiktoken.Encoding("words", pat_str=f"[^{chr(GAP)}]+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, words: list[str]) -> list[bytes]:
-        parts = [self.split(w.lower()) for w in words]
-        ids = iter(self.processor.encode([self.ended(as_letters(p.encode())) for ps in parts for p in ps], num_threads=1))
-        return [np.array([i for _ in ps for i in next(ids)], "<u4").tobytes() for ps in parts]
+        parts = self.split("\n".join(words).lower())
+        text = f"{chr(PART_END)}{chr(GAP)}".join(parts) + chr(PART_END)
+        found = self.encoding.encode_to_numpy(text, disallowed_special=())
+        cuts = np.flatnonzero(found == self.newline).tolist()
+        data = self.ids[found].tobytes()
+        return [data[4 * a : 4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], [*cuts, len(found)])]
 
 
 class WordTokenizer:
@@ -72,31 +85,28 @@ class WordTokenizer:
         with open(tokenizer_file, encoding="utf-8") as file:
             settings = json.load(file)
         self.plain = PlainWords(settings)
-        self.special = [t["content"] for t in settings["added_tokens"]]
+        special = "|".join(re.escape(t["content"]) for t in settings["added_tokens"])
+        #: Of words on lines of their own, those that are not plain or hold the string of a special token.
+        self.others = re.compile(f"^.*(?:[^{PLAIN}\\n]|{special}).*$", re.MULTILINE).findall
         self.kept: dict[str, bytes] = {}
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word."""
-        plain, others = [], []
-        for w in words:
-            (plain if PLAIN.fullmatch(w) and not any(s in w for s in self.special) else others).append(w)
+        others = set(self.others("\n".join(words)))
+        plain = [w for w in words if w not in others]
         found = dict(zip(plain, self.plain.encode(plain))) if plain else {}
-        encoded = self.tokenizer.encode_batch(others, add_special_tokens=False) if others else []
+        encoded = self.tokenizer.encode_batch(list(others), add_special_tokens=False) if others else []
         return found | {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(others, encoded)}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text as little-endian 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text as little-endian 32-bit integers; words new to all of them are encoded together."""
+        texts = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.kept) > KEPT_WORDS:
+            self.kept.clear()
         kept = self.kept
-        try:
-            return b"".join(map(kept.__getitem__, words))
-        except KeyError:
-            pass
-        if len(kept) > KEPT_WORDS:
-            kept.clear()
-        new = list({w for w in words if w not in kept})
+        new = list(set().union(*texts).difference(kept))
         kept.update(self.encode_words(new))
-        out = b"".join(map(kept.__getitem__, words))
+        out = [b"".join(map(kept.__getitem__, words)) for words in texts]
         for w in new:
             if len(w) > KEPT_LENGTH:
                 del kept[w]
