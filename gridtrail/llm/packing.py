@@ -167,8 +167,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, rounds: int = 3) -> Dat
     return result.drop("gap")
 
 
+def with_token_ids(placed: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The placements with each piece's token ids, from the pieces they were made of.
+
+    Laid out by ``sequence_id`` and ``offset`` they are the training sequences.
+    Equal pieces of rows that share an id have equal token ids.
+    """
+    key = ["doc_id", "piece", "length", "ids_crc32"]
+    ids = pieces.select(*[F.col(c).alias(f"_{c}") for c in key], "ids").dropDuplicates([f"_{c}" for c in key])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    return placed.join(ids, same).drop(*[f"_{c}" for c in key])
+
+
 def packed_sequences(placed: DataFrame, pieces: DataFrame) -> DataFrame:
     """The token ids of every packed sequence, from the placements and the pieces with their ids."""
-    ids = placed.select("doc_id", "piece", "sequence_id", "offset").join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
-    rows = ids.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("rows"))
+    rows = with_token_ids(placed, pieces).groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("rows"))
     return rows.select("sequence_id", F.flatten(F.col("rows.ids")).alias("ids"))

@@ -19,7 +19,7 @@ import regex
 import tiktoken
 
 #: Words kept for reuse in a worker, and the longest one kept, in characters.
-KEPT_WORDS, KEPT_LENGTH = 400_000, 40
+KEPT_WORDS, KEPT_LENGTH = 200_000, 40
 WORD_END = "</w>"
 #: Printable Latin characters, which normalisation leaves as they are but for their case.
 PLAIN = "\x21-\x7e\xa1-\xac\xae-ɏ"
