@@ -13,6 +13,7 @@ the network itself after each round.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -184,8 +185,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, max_byt
     drawn = [usable.where(F.col("toxic") == value).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for value in (0, 1)]
     # At most ``sample`` rows of two numbers.
     few = F.broadcast(drawn[0].unionByName(drawn[1]))
-    rows = docs.where(F.octet_length("text") <= max_bytes).select("doc_id", "text").join(few, "doc_id").toArrow().sort_by("doc_id")
-    return fit_model(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy().astype(np.int64))
+    rows = docs.where(F.octet_length("text") <= max_bytes).select("doc_id", "text").join(few, "doc_id")
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        model = fit_model(table.column("text").combine_chunks(), table.column("toxic").to_numpy().astype(np.int64))
+        return pa.table([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    # One task learns from the whole sample, which is bounded; the driver gets the finished model only.
+    fitted = rows.groupBy().applyInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit_model(pa.array([], pa.string()), np.zeros(0, np.int64))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, folds: int = 3, held_out_fold: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
