@@ -42,6 +42,10 @@ BLOCK_LOW = np.uint64((1 << 40) - 1)
 FEW = 16
 #: Turns with a new leader for larger groups; in the last one they, too, are paired all with all.
 TURNS = 2
+#: Bytes of text taken apart at once.
+SLICE = 2 << 20
+#: Keys that a task gathers before it sends them to their buckets, so that a bucket gets few rows from each task.
+GATHERED = 1 << 20
 #: 64-bit words of the bit sketch.
 WORDS = 16
 #: Up to so many ids of wanted documents are sent to all tasks (about 16 bytes each); more are joined by a shuffle.
@@ -75,7 +79,7 @@ def size_bands(percent: int) -> Bands:
 
 def shingle_sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Document ids of a slice, and its shingles as sorted values of document number and hash."""
-    for batch in ta.slices(batches, "text"):
+    for batch in ta.slices(batches, "text", SLICE):
         for at in range(0, batch.num_rows, 65_536):
             part = batch.slice(at, 65_536)
             data, offsets = ta.text_bytes(part.column("text"))
@@ -171,7 +175,15 @@ def sketch_keys(size: np.ndarray, values: np.ndarray, percent: int) -> tuple[np.
 def _deal(size: int, percent: int, buckets: int):
     """Send each distinct set's keys to their buckets."""
 
+    def send(gathered: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        bucket, *columns = map(np.concatenate, zip(*gathered))
+        gathered.clear()
+        if rows := [(k, *parts) for k, parts in _by_bucket(bucket, columns)]:
+            kinds = [pa.int32(), *[pa.binary()] * 4]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["bucket", "keys", "sets", "bands", "more"])
+
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[tuple[np.ndarray, ...]] = []
         for ids, values in shingle_sets(batches, size):
             n, fingerprint = _prints(len(ids), values)
             # Of equal sets in a slice one is enough.
@@ -179,11 +191,12 @@ def _deal(size: int, percent: int, buckets: int):
             one[np.unique(fingerprint, return_index=True)[1]] = True
             keep = one[(values >> BITS).astype(np.int64)]
             keys, doc, band, more = sketch_keys(np.where(one, n, 0), values[keep], percent)
-            columns = [(keys // np.uint64(buckets)).astype(np.uint32), fingerprint[doc], band.astype(np.int8), np.minimum(more, 255).astype(np.uint8)]
-            rows = [(bucket, *parts) for bucket, parts in _by_bucket((keys % np.uint64(buckets)).astype(np.int32), columns)]
-            if rows:
-                kinds = [pa.int32(), *[pa.binary()] * 4]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["bucket", "keys", "sets", "bands", "more"])
+            bucket, key = (keys % np.uint64(buckets)).astype(np.int32), (keys // np.uint64(buckets)).astype(np.uint32)
+            gathered.append((bucket, key, fingerprint[doc], band.astype(np.int8), np.minimum(more, 255).astype(np.uint8)))
+            if sum(len(g[0]) for g in gathered) >= GATHERED:
+                yield from send(gathered)
+        if gathered:
+            yield from send(gathered)
 
     return deal
 

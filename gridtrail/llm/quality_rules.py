@@ -133,7 +133,7 @@ def quality_report(docs: DataFrame, limits: QualityLimits = QualityLimits(), id_
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches, "text"):
+        for batch in ta.slices(batches, "text", 2 << 20):
             found = judged(batch.column("text"), limits)
             columns = [pa.array(found[c].astype(np.int64)) for c in counts] + [pa.array(found[c]) for c in ("base_failed", "kept", "ratio", "odd_chunks")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *counts, "base_failed", "kept", "ratio", "odd_chunks"])
@@ -146,7 +146,7 @@ def keep_good_texts(docs: DataFrame, limits: QualityLimits = QualityLimits(), te
     """The rows of ``docs``, with all their columns, whose text passes the rules."""
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches, text_col):
+        for batch in ta.slices(batches, text_col, 2 << 20):
             yield batch.filter(pa.array(judged(batch.column(text_col), limits)["kept"]))
 
     return docs.mapInArrow(keep, docs.schema)

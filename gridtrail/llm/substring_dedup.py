@@ -28,7 +28,7 @@ from gridtrail.llm.storage import bucket_count, unused_name
 #: Words in the groups whose smallest hash is a window's minimiser.
 GROUP = 3
 #: Bytes of text settled at once in a task.
-SLICE = 12 << 20
+SLICE = 4 << 20
 
 TRAVELLING = "bucket int, docs binary, starts binary, sizes binary, words binary"
 REMOVED = "doc_id long, first int, last int"
@@ -174,7 +174,7 @@ def _with_removed(docs: DataFrame, window: int, id_col: str, text_col: str, name
     removed, own = repeated_passages(docs, window, id_col, text_col), unused_name(docs, "_key")
     removed = removed.groupBy(F.col("doc_id").alias(own)).agg(F.collect_list(F.struct("first", "last")).alias(name))
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(int(np.iinfo(np.int64).min)))
-    return docs.withColumn(own, key).join(removed.hint("shuffle_hash"), own, "left").drop(own)
+    return docs.withColumn(own, key).join(removed, own, "left").drop(own)
 
 
 def deduplicated_digests(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,7 +184,7 @@ def deduplicated_digests(docs: DataFrame, window: int = 20, id_col: str = "doc_i
     """
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches, "text"):
+        for batch in ta.slices(batches, "text", SLICE):
             rows = [_cut(t, r) for t, r in zip(batch.column("text").to_pylist(), batch.column("_removed").to_pylist())]
             columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array([hashlib.sha256(r[2]).hexdigest() for r in rows])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept_sha256"])
@@ -202,7 +202,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "
     removed = unused_name(docs, "_removed")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches, text_col):
+        for batch in ta.slices(batches, text_col, SLICE):
             texts = batch.column(text_col).to_pylist()
             new = [_cut(t, r)[2].decode() if r else t for t, r in zip(texts, batch.column(removed).to_pylist())]
             columns = [pa.array(new, c.type) if n == text_col else c for n, c in zip(batch.schema.names, batch.columns) if n != removed]

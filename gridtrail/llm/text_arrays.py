@@ -137,14 +137,3 @@ def window_starts(word_offsets: np.ndarray, size: int) -> np.ndarray:
 def doc_ids(column: pa.Array) -> np.ndarray:
     """Integer ids; a null id counts as the smallest integer."""
     return pc.fill_null(column.cast(pa.int64()), np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
-
-
-def pack_by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
-    """Group rows by bucket, keeping their order, and pack each bucket's columns as bytes."""
-    order = np.argsort(buckets, kind="stable")
-    ordered = buckets[order]
-    cuts = np.flatnonzero(np.diff(ordered)) + 1
-    columns = [c[order] for c in columns]
-    for lo, hi in zip([0, *cuts], [*cuts, len(ordered)]):
-        if hi > lo:
-            yield int(ordered[lo]), [c[lo:hi].tobytes() for c in columns]
