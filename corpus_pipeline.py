@@ -37,9 +37,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents' tokens into sequences of 4096."""
-    pieces = packing.document_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packing.pack_pieces(pieces)
+    """Place the documents' token ids into sequences of 4096."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = stored(packing.document_pieces(docs, tokenizer, with_ids=True), "pieces-with-ids")
+    return packing.with_token_ids(packing.pack_pieces(pieces.drop("ids")), pieces)
 
 
 STAGES = [
