@@ -45,32 +45,26 @@ def corpus_stats(parsed_cells: DataFrame) -> DataFrame:
 
     ``parsed_cells`` must hold every input row with ``status`` and
     ``n_points``, and either ``cells`` (already indexed) or ``points``.
-    Distinct cells are counted exactly with a grouped distinct.
+
+    Trips are read once: each gives one row per point, or a single one if it
+    has none, and its first row carries the trip's own counts.  The rows are
+    added up by cell, which also counts the distinct cells.
     """
-    rows = parsed_cells.agg(
-        F.count(F.lit(1)).alias("n_trips"),
-        F.count(F.when(F.col("status") == "empty", 1)).alias("n_empty"),
-        F.count(F.when(F.col("status") == "invalid", 1)).alias("n_invalid"),
-        F.coalesce(F.sum(F.when(F.col("status") == "ok", F.col("n_points"))), F.lit(0)).alias("n_points"),
-    )
-    if "cells" in parsed_cells.columns:
-        visited = parsed_cells.select(F.explode("cells").alias("cell"))
+    indexed = "cells" in parsed_cells.columns
+    rows = parsed_cells.select("status", "n_points", F.posexplode_outer("cells" if indexed else "points").alias("_pos", "_at"))
+    if indexed:
+        rows = rows.withColumn("cell", F.col("_at"))
     else:
-        visited = point_cells(parsed_cells)
-    n_cells = visited.distinct().agg(F.count(F.lit(1)).alias("n_cells"))
-    # Two one-row aggregates combined by a union and a max: no join needed.
-    both = rows.withColumn("n_cells", F.lit(None).cast("bigint")).unionByName(
-        n_cells.select(*[F.lit(None).cast("bigint").alias(c) for c in rows.columns], "n_cells")
-    )
-    merged = both.agg(*[F.max(c).alias(c) for c in both.columns])
-    return merged.select(
-        F.col("n_trips").cast("bigint"),
-        F.col("n_empty").cast("bigint"),
-        F.col("n_invalid").cast("bigint"),
-        F.col("n_points").cast("bigint"),
-        F.col("n_cells").cast("bigint"),
-        (F.col("n_cells") + 5).cast("bigint").alias("vocab_size"),
+        rows = with_token(rows.withColumn("_lon", F.col("_at.lon")).withColumn("_lat", F.col("_at.lat")), "_lon", "_lat", "cell", Grid())
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    by_cell = rows.groupBy("cell").agg(
+        F.count_if(first).alias("n_trips"),
+        F.count_if(first & (F.col("status") == "empty")).alias("n_empty"),
+        F.count_if(first & (F.col("status") == "invalid")).alias("n_invalid"),
+        F.sum(F.when(first & (F.col("status") == "ok"), F.col("n_points")).otherwise(0)).alias("n_points"),
     )
+    totals = by_cell.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in by_cell.columns[1:]], F.count("cell").alias("n_cells"))
+    return totals.withColumn("vocab_size", F.col("n_cells") + 5)
 
 
 def length_stats(cells: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ PAD_ID, UNK_ID, CLS_ID, SEP_ID, MASK_ID = range(5)
 UNK_TOKEN = "[UNK]"
 MASK_TOKEN = "[MASK]"
 
+#: Tokens that lookups send to all tasks, the most frequent first.
+BUSIEST = 2000
+
 VOCAB_SCHEMA = T.StructType(
     [
         T.StructField("token", T.StringType()),
@@ -71,22 +74,29 @@ def _map_elements(
 ) -> DataFrame:
     """Replace every element of array ``in_col`` through an equi-join with ``table``.
 
-    Elements are exploded with their position, joined, and regrouped; order is
-    restored by sorting ``(pos, value)`` pairs.  When ``key`` may repeat, rows
-    are regrouped by ``(key, hash of the array)`` and joined back, so repeated
-    keys keep separate arrays (identical arrays are encoded once).
+    Elements are exploded with their position.  The busiest values of the
+    table, few by :data:`BUSIEST`, are sent to all tasks, so the many elements
+    that have one of them stay where they are; only the rest meet the table in
+    a shuffle.  Rows are put together again by sorting ``(pos, value)`` pairs.
+    When ``key`` may repeat, they are regrouped by ``(key, hash of the array)``
+    and joined back, so repeated keys keep separate arrays (identical arrays
+    are encoded once).
     """
     group = [key] if unique_keys else [key, "_arr"]
     src = rows.select(key, in_col) if unique_keys else rows.select(key, F.xxhash64(in_col).alias("_arr"), in_col)
     work = src if unique_keys else src.dropDuplicates([key, "_arr"])
-    exploded = work.select(*group, F.posexplode(in_col).alias("pos", join_col))
-    mapped = exploded.join(table.select(join_col, value_col), join_col, "left").select(
-        *group, "pos", F.coalesce(value_col, F.lit(default)).alias("_v")
-    )
-    grouped = mapped.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("pos", "_v"))).alias("_pairs"))
-    done = grouped.select(*group, F.transform("_pairs", lambda p: p["_v"]).alias(out_col))
-    empty = work.where(F.size(in_col) == 0).select(*group, F.array().cast(out_type).alias(out_col))
-    done = done.unionByName(empty)
+    table = table.select(join_col, value_col, *(["n"] if "n" in table.columns else []))
+    order = [F.col("n").desc_nulls_last()] if "n" in table.columns else []
+    busiest = table.orderBy(*order, join_col if join_col == "token_id" else value_col).limit(BUSIEST).select(join_col, F.col(value_col).alias("_v"))
+    # An empty array keeps one row without a position.
+    exploded = work.where(F.col(in_col).isNotNull()).select(*group, F.posexplode_outer(in_col).alias("pos", join_col))
+    tried = exploded.join(F.broadcast(busiest), join_col, "left")
+    settled = tried.where(F.col("_v").isNotNull() | F.col("pos").isNull()).select(*group, "pos", "_v")
+    rest = tried.where(F.col("_v").isNull() & F.col("pos").isNotNull()).select(*group, "pos", join_col)
+    rest = rest.join(table.select(join_col, value_col), join_col, "left").select(*group, "pos", F.coalesce(value_col, F.lit(default)).alias("_v"))
+    pair = F.when(F.col("pos").isNotNull(), F.struct("pos", "_v"))
+    grouped = settled.unionByName(rest).groupBy(*group).agg(F.array_sort(F.collect_list(pair)).alias("_pairs"))
+    done = grouped.select(*group, F.transform("_pairs", lambda p: p["_v"]).cast(out_type).alias(out_col))
     if unique_keys:
         return done
     return src.select(key, "_arr").join(done, [key, "_arr"]).drop("_arr")

@@ -44,7 +44,7 @@ METRICS_SCHEMA = T.StructType(
 
 
 def preprocess_job(spark: SparkSession, raw: DataFrame, out_dir: str, grid: Grid = Grid()) -> DataFrame:
-    """Raw trips to ``sentences/`` (CSV), ``vocab.json``, ``status_counts/`` and ``stats/``.
+    """Raw trips to ``sentences/`` (CSV), ``vocab/``, ``vocab.json``, ``status_counts/`` and ``stats/``.
 
     Polylines are parsed and indexed once into ``cells/`` (Parquet); every
     other output reads that table, so the expensive parse runs a single time.
@@ -57,7 +57,8 @@ def preprocess_job(spark: SparkSession, raw: DataFrame, out_dir: str, grid: Grid
     usable = indexed.where(F.col("status") != "invalid").select("trip_id", "cells")
 
     files.write_sentences_csv(trips.cell_sequences(usable), os.path.join(out_dir, "sentences"))
-    files.write_vocab_json(P.cell_vocabulary(usable), os.path.join(out_dir, "vocab.json"))
+    files.write_vocab(P.cell_vocabulary(usable), os.path.join(out_dir, "vocab"))
+    files.write_vocab_json(spark.read.parquet(os.path.join(out_dir, "vocab")), os.path.join(out_dir, "vocab.json"))
     status = indexed.groupBy("status").agg(F.count(F.lit(1)).alias("n_rows"))
     files.write_json_rows(status, os.path.join(out_dir, "status_counts"))
     corpus = analytics.corpus_stats(indexed)
@@ -140,7 +141,7 @@ def read_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_all_modes(spark: SparkSession, raw: DataFrame, work_dir: str, grid: Grid = Grid()) -> DataFrame:
     """Preprocess, train and evaluate in order, skipping modes already complete.
 
-    Training reads the sentence folder and the vocabulary JSON written by
+    Training reads the sentence folder and the vocabulary table written by
     preprocessing; evaluation reads what training saved.
     """
     pre, tr, ev = (os.path.join(work_dir, m) for m in ("preprocess", "train", "evaluate"))
@@ -151,7 +152,7 @@ def run_all_modes(spark: SparkSession, raw: DataFrame, work_dir: str, grid: Grid
     if not files.is_done(spark, tr):
         files.mark_started(spark, ev)
         sentences = files.read_sentences_csv(spark, os.path.join(pre, "sentences")).withColumnRenamed("sequence", "sentence")
-        train_job(spark, sentences, tr, vocabulary=files.read_vocab_json(spark, os.path.join(pre, "vocab.json")), grid=grid)
+        train_job(spark, sentences, tr, vocabulary=spark.read.parquet(os.path.join(pre, "vocab")), grid=grid)
     if not files.is_done(spark, ev):
         evaluate_job(spark, tr, ev)
     return read_metrics(spark, ev)
@@ -308,27 +309,24 @@ def read_merged_trips(spark: SparkSession, target: str) -> DataFrame:
 def extend_vocabulary_job(spark: SparkSession, raw: DataFrame, vocab_dir: str, cutoff: str = "2014-01-01", grid: Grid = Grid()) -> DataFrame:
     """Build the vocabulary of trips started before ``cutoff``, then extend it with later cells.
 
-    Vocabularies are versioned folders ``version=N`` (JSON objects); the newest
-    complete version is the current one, so extending writes a new version and
-    never rewrites the folder it reads from.
+    Vocabularies are versioned folders ``version=N`` (Parquet tables); the
+    newest complete version is the current one, so extending writes a new
+    version and never rewrites the folder it reads from.
     """
-    cells = trips.index_cells(raw, grid)
-    old_path = os.path.join(vocab_dir, "version=0")
-    if not files.is_done(spark, old_path):
-        old_cells = trips.index_cells(raw.where(F.col("start_ts") < utc_instant(cutoff)), grid)
-        files.write_vocab_json(P.cell_vocabulary(old_cells), old_path)
-        files.mark_done(spark, old_path)
-    newest = 0
-    while files.is_done(spark, os.path.join(vocab_dir, f"version={newest + 1}")):
-        newest += 1
-    old = files.read_vocab_json(spark, os.path.join(vocab_dir, f"version={newest}"))
-    counts = cells.select(F.explode("cells").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    extended = vocab.extend_vocabulary(old, counts)
-    new_path = os.path.join(vocab_dir, f"version={newest + 1}")
-    files.write_vocab_json(extended, new_path)
-    files.mark_done(spark, new_path)
-    first = files.read_vocab_json(spark, old_path).select("token", F.lit(False).alias("is_new"))
-    return files.read_vocab_json(spark, new_path).join(first, "token", "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
+    version = lambda n: os.path.join(vocab_dir, f"version={n}")
+
+    def save(table: DataFrame, n: int) -> None:
+        files.write_vocab(table.select("token", "token_id"), version(n))
+        files.mark_done(spark, version(n))
+
+    newest = files.newest_version(spark, vocab_dir)
+    if newest < 0:
+        newest = 0
+        save(P.cell_vocabulary(trips.index_cells(raw.where(F.col("start_ts") < utc_instant(cutoff)), grid)), 0)
+    counts = vocab.token_counts(trips.index_cells(raw, grid), "cells")
+    save(vocab.extend_vocabulary(spark.read.parquet(version(newest)), counts), newest + 1)
+    first = spark.read.parquet(version(0)).select("token", F.lit(False).alias("is_new"))
+    return spark.read.parquet(version(newest + 1)).join(first, "token", "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
 
 
 def write_points_by_day(spark: SparkSession, raw: DataFrame, path: str, grid: Grid = Grid()) -> DataFrame:
@@ -354,11 +352,16 @@ def write_points_by_day(spark: SparkSession, raw: DataFrame, path: str, grid: Gr
     return spark.read.parquet(path).select("trip_id", "taxi_id", "day", "pos", "ts", "lon", "lat", "cell")
 
 
-def quarantine_trips(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """Write rows with an invalid polyline (with the reason) to ``path``; return the others.
+def quarantine_trips(spark: SparkSession, raw: DataFrame, out: str, grid: Grid = Grid()) -> DataFrame:
+    """Set rows with an invalid polyline aside and go on with the others.
 
-    The returned rows carry the parse columns, so later steps do not parse again.
+    Rows are parsed once, into ``out/parsed``, apart by status.  The others'
+    cells are written to ``out/cells`` for the steps that follow.  Returns the
+    invalid rows with the reason: ``trip_id, ingested_at, polyline, reason``.
     """
-    parsed = trips.with_parsed(raw)
-    parsed.where(F.col("status") == "invalid").select("trip_id", "ingested_at", "polyline", "reason").write.mode("overwrite").parquet(path)
-    return parsed.where(F.col("status") != "invalid")
+    path = os.path.join(out, "parsed")
+    parsed = P.indexed_all(raw, grid).select("trip_id", "ingested_at", F.when(F.col("status") == "invalid", F.col("polyline")).alias("polyline"), "reason", "cells", "status")
+    parsed.write.mode("overwrite").partitionBy("status").parquet(path)
+    rows = spark.read.schema(parsed.schema).parquet(path)
+    rows.where("status <> 'invalid'").select("trip_id", "cells").write.mode("overwrite").parquet(os.path.join(out, "cells"))
+    return rows.where("status = 'invalid'").select("trip_id", "ingested_at", "polyline", "reason")

@@ -95,10 +95,8 @@ def polyline_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write invalid rows to a quarantine table and return them; the rest stay usable."""
-    out = job_dir(spark, "quarantine_bad_polylines", data_dir)
-    jobs.quarantine_trips(spark, read_trips(spark, data_dir), os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "quarantine"))
+    """Set invalid rows aside with the reason and index the rest."""
+    return jobs.quarantine_trips(spark, read_trips(spark, data_dir), job_dir(spark, "quarantine_bad_polylines", data_dir))
 
 
 def dedupe_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,22 +56,39 @@ def read_sentences_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_vocab_json(vocab: DataFrame, path: str) -> None:
-    """Write the vocabulary as one JSON object ``{token: id, ...}`` in one text file.
+    """Write the vocabulary as one JSON object ``{token: id, ...}`` in one text file, by rising id.
 
-    The format is a single object, so it is assembled in one task; the
-    vocabulary is a dimension (distinct cells), not a fact table.
+    Each token is a line of its own, so the one task that writes the file
+    streams it and never holds more than a token.  This is an export for other
+    programs; jobs hand the vocabulary on as a table (:func:`write_vocab`).
     """
-    obj = vocab.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("token", "token_id")))).alias("value"))
-    obj.coalesce(1).write.mode("overwrite").text(path)
+    quoted = F.to_json(F.array("token"))
+    pair = F.concat(F.substring(quoted, F.lit(2), F.length(quoted) - 2), F.lit(":"), F.col("token_id"))
+    lines = vocab.select(F.lit(1).alias("part"), "token_id", "token", F.concat(F.lit(","), pair).alias("value"))
+    # Every entry but the first follows a comma.
+    first = vocab.agg(F.min(F.struct("token_id", "token")).alias("first")).scalar()
+    opened = lines.withColumn("value", F.when(F.struct("token_id", "token") == first, F.substring("value", F.lit(2), F.length("value"))).otherwise(F.col("value")))
+    ends = vocab.sparkSession.createDataFrame([(0, "{"), (2, "}")], "part int, value string").withColumn("token_id", F.lit(0)).withColumn("token", F.lit(""))
+    opened.unionByName(ends).sort("part", "token_id", "token").select("value").coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_vocab_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read a vocabulary JSON object back to ``token, token_id`` rows."""
-    text = spark.read.option("wholetext", True).text(path)
-    parsed = text.select(F.from_json("value", "map<string,int>").alias("m"))
+    """Read a vocabulary JSON object back to ``token, token_id`` rows, line by line.
+
+    Lines may hold one entry each, as :func:`write_vocab_json` writes them, or
+    several, up to the whole object in one line.
+    """
+    entries = F.regexp_replace("value", r"^[\s{,]+|[\s},]+$", "")
+    lines = spark.read.text(path).select(entries.alias("entries")).where("entries <> ''")
+    parsed = lines.select(F.from_json(F.concat(F.lit("{"), "entries", F.lit("}")), "map<string,int>").alias("m"))
     return parsed.select(F.explode("m").alias("token", "token_id"))
 
 
+def write_vocab(vocab: DataFrame, path: str) -> None:
+    """Write the vocabulary as a Parquet table, the form in which jobs hand it on."""
+    vocab.write.mode("overwrite").parquet(path)
+
+
 # -- held-out splits ---------------------------------------------------------------
 
 
