@@ -98,4 +98,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             anchor = ranks
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError("PageRank did not converge")
     return ranks
