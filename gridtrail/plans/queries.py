@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import os
 
 from ..functions.grid import Grid
-from ..operators import analytics, context_model, drift, graph, impute, long_context, metrics, parity, pings as ping_ops, sampling, sketches, trips, vocab
+from ..operators import analytics, bridges, context_model, drift, graph, impute, long_context, metrics, parity, pings as ping_ops, sampling, sketches, trips, trust, vocab
 from ..sources import files
 from ..sources.tables import read_cell_sentences, read_pings, read_stands, read_table, read_taxis, read_trips
 from ..streaming import feed as streams
@@ -554,6 +554,20 @@ def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.daily_model_fit(fixes, model, vocabulary, Grid(params["res"], params["lat0"]))
 
 
+def restore_sparse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore live trips of which only one fix every two minutes is kept, from the moves between cells in the archive."""
+    moves = bridges.move_chances(P.indexed_all(_latest_trips(spark, data_dir)))
+    fixes = ping_ops.trip_fixes(dedupe_ping_deliveries(spark, data_dir)).select("trip_id", F.col("seq").alias("pos"), "lon", "lat")
+    path = os.path.join(job_dir(spark, "restore_sparse_trips", data_dir), "restored")
+    bridges.restore_trips(fixes, moves).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def fill_trust_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each cell is right where a model of all other trips names it."""
+    return trust.fill_trust(trips.index_cells(_latest_trips(spark, data_dir)))
+
+
 def run_all_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_all_modes(spark, read_trips(spark, data_dir), job_dir(spark, "run_all_modes", data_dir))
 
