@@ -258,9 +258,10 @@ def _elements(size: int):
 def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each shingle of each set."""
     for batch in batches:
-        for fingerprint, packed in zip(batch.column("set"), batch.column("elements")):
+        for fingerprint, group, packed in zip(*(batch.column(c) for c in ("set", "group", "elements"))):
             keys = unpack_sorted(packed.as_py()).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), fingerprint.as_py())), pa.array(keys)], ["set", "key"])
+            both = [pa.array(np.full(len(keys), x.as_py())) for x in (fingerprint, group)]
+            yield pa.RecordBatch.from_arrays([*both, pa.array(keys)], ["set", "group", "key"])
 
 
 def _similar(percent: int):
@@ -298,21 +299,29 @@ def _needing(members: DataFrame) -> DataFrame:
     return needing.select("set").distinct()
 
 
-def _by_rare_shingles(needing: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the group of each ``set``; a set without one is a group of its own."""
+    return rows.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+
+
+def _by_rare_shingles(needing: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Members of shared shingles, each set under its rarest ones only.
 
-    With shingles ordered from rare to frequent, two similar sets share one
-    among their first few.  A passage that many texts quote is frequent, so
-    texts that have little else in common do not meet.  ``central`` is high for
-    sets made of frequent shingles: of near copies, those with the fewest edits.
-    ``alone`` counts the shingles that no other set here has.
+    With shingles in one order, two similar sets share one among their first
+    few.  Those that a single group holds come first, then the others from rare
+    to frequent.  A passage that many texts quote is frequent, so texts that
+    have little else in common do not meet.  ``central`` is high for sets made
+    of frequent shingles: of near copies, those with the fewest edits.
+    ``place`` counts the set's shingles before the shared one.
     """
-    shingles = needing.join(sets, "set").dropDuplicates(["set"]).select("set", "elements").mapInArrow(_listed, "set long, key long")
-    counts = shingles.groupBy("key").agg(F.count("*").alias("n"))
-    ordered = shingles.join(counts, "key").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("all"), F.avg("n").alias("central"), F.count_if(F.col("n") == 1).alias("alone"))
+    rows = _with_group(needing.join(sets, "set").dropDuplicates(["set"]), groups).select("set", "group", "elements")
+    shingles = rows.mapInArrow(_listed, "set long, group long, key long")
+    counts = shingles.groupBy("key").agg(F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("shared"))
+    ordered = shingles.join(counts, "key").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("shared", "n", "key"))).alias("all"), F.avg("n").alias("central"))
     first = F.size("all") - F.ceil(F.size("all") * percent / 100).cast("int") + 1
     size = F.size("all").alias("size")
-    return ordered.select("set", "central", "alone", size, F.inline(F.slice("all", F.lit(1), first))).where("n > 1").drop("n")
+    members = ordered.select("set", "central", size, F.posexplode(F.slice("all", F.lit(1), first)).alias("place", "shingle"))
+    return members.where("shingle.shared").select("set", "central", "size", "place", "shingle.key")
 
 
 def _led(members: DataFrame) -> DataFrame:
@@ -320,15 +329,23 @@ def _led(members: DataFrame) -> DataFrame:
     return members.where(F.col("group") != F.col("leader_group")).select(F.col("leader").alias("a"), F.col("set").alias("b"))
 
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of keys that still hold several groups, without the leaders, who have met all other groups there.
+def _enough_left(percent: int, size: str, place: str, other_size: str) -> Column:
+    """Whether a set can be similar to one of the other size if the shingle at ``place`` is the first that they share.
+
+    Similar sets share at least ``percent / (100 + percent)`` of their sizes' sum.
+    """
+    return (100 + percent) * (F.col(size) - F.col(place)) >= percent * (F.col(size) + F.col(other_size))
+
+
+def _unsettled(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Members of keys that hold several groups, without those that share too little after the key to be similar to any other there.
 
-    The most central member leads next, as the likeliest to be linked with the others.
+    The most central member leads, as the likeliest to be linked with the others.
     """
-    rest = (members.where(F.col("set") != F.col("leader")) if "leader" in members.columns else members).select("key", "set", "central", "alone", "size")
-    rest = rest.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("central", "set", "group")).alias("top"), F.count("*").alias("n"))
-    return rest.join(keys.where("low <> high").select("key", "n", F.col("top.set").alias("leader"), F.col("top.group").alias("leader_group")), "key")
+    rest = _with_group(members, groups)
+    keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("central", "set", "group")).alias("top"), F.count("*").alias("n"), F.min("size").alias("least"))
+    open_keys = keys.where("low <> high").select("key", "n", "least", F.col("top.set").alias("leader"), F.col("top.group").alias("leader_group"))
+    return rest.join(open_keys, "key").where(_enough_left(percent, "size", "place", "least")).drop("least")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -350,22 +367,24 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stored(sets.join(merged, "group", "left").select("set", F.coalesce("component", "group").alias("group")), "groups")
 
 
-def similar_sets(links: DataFrame, members: DataFrame, summaries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_sets(links: DataFrame, needing: DataFrame, summaries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The group of each set that is linked with another one: ``set, group``.
 
-    ``links`` holds all links but those between ``members`` of the same key.
+    ``links`` holds all links but those between two sets of ``needing``.  Each
+    turn takes the sets that are still open apart anew: the more of them are
+    grouped, the more of their shingles tell the groups apart.
     """
     groups = _groups(links)
     for turn in range(TURNS):
-        members = stored(_unsettled(members, groups), "members")
+        members = stored(_unsettled(_by_rare_shingles(needing, sets, groups, percent), groups, percent), "members")
         if members.isEmpty():
             break
         few = members if turn == TURNS - 1 else members.where(F.col("n") <= FEW)
-        side = lambda c: few.select("key", F.col("set").alias(c), *(F.col(x).alias(f"{c}_{x}") for x in ("group", "alone", "size")))
-        # Shingles that no other set has all count as differences.
-        possible = (100 + percent) * (F.col("a_alone") + F.col("b_alone")) <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+        side = lambda c: few.select("key", F.col("set").alias(c), *(F.col(x).alias(f"{c}_{x}") for x in ("group", "place", "size")))
+        possible = _enough_left(percent, "a_size", "a_place", "b_size") & _enough_left(percent, "b_size", "b_place", "a_size")
         pairs = side("a").join(side("b"), "key").where((F.col("a_group") < F.col("b_group")) & possible).select("a", "b")
         members = members.where(F.col("n") > FEW)
+        needing = members.select("set").distinct()
         groups = _merged(groups, _linked(_close(pairs.union(_led(members)), summaries, percent), sets, percent))
     return groups
 
@@ -400,8 +419,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         wanted = F.broadcast(wanted)
     sets = stored(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_elements(size), "set long, elements binary"), "elements")
 
-    members = stored(_by_rare_shingles(needing, sets, percent), "members")
-    groups = similar_sets(stored(_linked(pairs, sets, percent), "links"), members, summaries, sets, percent)
+    groups = similar_sets(stored(_linked(pairs, sets, percent), "links"), needing, summaries, sets, percent)
     smallest = first.join(groups, "set").groupBy("group").agg(F.min("first").alias("component"))
     component = first.join(groups, "set", "left").join(smallest, "group", "left").select("set", F.coalesce("component", "first").alias("component"))
     no_id = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
