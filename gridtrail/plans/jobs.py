@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 
 from ..functions.geo import MICROS_PER_DAY, utc_date, utc_instant
 from ..functions.grid import Grid
-from ..operators import analytics, context_model, glitches, impute, metrics, sampling, trips, vocab
+from ..operators import analytics, context_model, fix_log, glitches, impute, metrics, sampling, trips, vocab
 from ..sources import files
+from ..sources.tables import TRIPS_SCHEMA
 from . import pipelines as P
 from .workspace import materialize
 
@@ -183,6 +184,14 @@ def fill_trips(spark: SparkSession, fixes: DataFrame, model_dir: str, out: str)
     return spark.read.parquet(out)
 
 
+def _polylines(points: DataFrame) -> DataFrame:
+    """The points of each trip as an archive's text, and whether positions are missing: ``trip_id, polyline, _open``."""
+    in_order = points.groupBy("trip_id").agg(F.array_sort(F.collect_list(F.struct("pos", "lon", "lat"))).alias("p"))
+    # Coordinates are written in full, so observed points come back unchanged.
+    text = F.to_json(F.transform("p", lambda x: F.array(x["lon"], x["lat"])))
+    return in_order.select("trip_id", text.alias("polyline"), (F.element_at("p", -1)["pos"] >= F.size("p")).alias("_open"))
+
+
 def repair_trips(spark: SparkSession, raw: DataFrame, model_dir: str, out: str, max_kmh: float = 200.0) -> DataFrame:
     """Replace GPS glitches in archived trips by points that a saved model predicts.
 
@@ -195,16 +204,31 @@ def repair_trips(spark: SparkSession, raw: DataFrame, model_dir: str, out: str,
     points = trips.with_parsed(latest).where(F.col("status") == "ok").select("trip_id", F.posexplode("points").alias("pos", "p"))
     kept = glitches.without_glitches(points.select("trip_id", "pos", "p.lon", "p.lat"), max_kmh)
     repaired = fill_trips(spark, kept, model_dir, os.path.join(out, "points"))
-    in_order = repaired.groupBy("trip_id").agg(F.array_sort(F.collect_list(F.struct("pos", "lon", "lat"))).alias("p"))
-    # Coordinates are written in full, so observed points come back unchanged.
-    text = F.to_json(F.transform("p", lambda x: F.array(x["lon"], x["lat"])))
-    is_open = F.element_at("p", -1)["pos"] >= F.size("p")
-    written = latest.drop("polyline").join(in_order.select("trip_id", text.alias("polyline"), is_open.alias("_open")), "trip_id")
+    written = latest.drop("polyline").join(_polylines(repaired), "trip_id")
     written = written.withColumn("missing_data", F.col("missing_data") | F.col("_open")).select(*trips.TRIP_COLUMNS)
     written.write.mode("overwrite").parquet(os.path.join(out, "trips"))
     return repaired
 
 
+def import_fix_log(spark: SparkSession, pings: DataFrame, model_dir: str, out: str) -> DataFrame:
+    """Turn a GPS log without trips into filled trips, with a saved model.
+
+    ``pings`` holds one row per message.  Writes the kept and filled points to
+    ``out/points`` and the trips to ``out/trips``, in the form that
+    :func:`preprocess_job` reads; one with a longer gap is marked as
+    incomplete there.  Returns ``trip_key, taxi_id, pos, lon, lat, source``.
+    """
+    path = os.path.join(out, "fixes")
+    fix_log.trips_from_log(pings).write.mode("overwrite").parquet(path)
+    fixes = spark.read.parquet(path)
+    points = fill_trips(spark, fixes.select(F.col("trip_key").alias("trip_id"), "pos", "lon", "lat"), model_dir, os.path.join(out, "points"))
+    trip = fixes.where("pos = 0").select(F.col("trip_key").alias("trip_id"), "taxi_id", F.col("started").alias("start_ts"))
+    known = trip.join(_polylines(points), "trip_id").withColumnRenamed("_open", "missing_data").withColumn("ingested_at", F.col("start_ts"))
+    written = known.select(*[F.col(f.name) if f.name in known.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TRIPS_SCHEMA])
+    written.write.mode("overwrite").parquet(os.path.join(out, "trips"))
+    return points.join(trip, "trip_id").select(F.col("trip_id").alias("trip_key"), "taxi_id", "pos", "lon", "lat", "source")
+
+
 # -- incremental upkeep -----------------------------------------------------------
 
 

@@ -541,6 +541,11 @@ def repair_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.repair_trips(spark, read_trips(spark, data_dir), saved_fill_model(spark, data_dir), lasting_dir(spark, "repair_trips_job", data_dir))
 
 
+def import_fix_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips from the live feed as if it had no trip numbers, filled with the saved gap-filling model."""
+    return jobs.import_fix_log(spark, dedupe_ping_deliveries(spark, data_dir), saved_fill_model(spark, data_dir), job_dir(spark, "import_fix_log", data_dir))
+
+
 def refresh_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the saved vocabulary and context model up to date with the trips delivered since the last run."""
     rows = model_upkeep.refresh_from_archive(spark, read_trips(spark, data_dir), lasting_dir(spark, "refresh_model_job", data_dir))
