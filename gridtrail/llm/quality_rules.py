@@ -3,7 +3,9 @@
 Zstandard ratios (compressed bytes over bytes) are taken of the whole text and
 of fixed chunks.  Prose of a given length lies in a narrow band: repetitive
 text falls below it, random strings above it.  Short texts compress worse, so
-each length has limits of its own.  Plain counts of symbols, repeated lines and
+each length has limits of its own.  Random digits and hexadecimal strings use
+few characters and so shrink like prose, but only as far as the frequencies of
+single bytes allow.  Prose also repeats words and endings, and shrinks further.  Plain counts of symbols, repeated lines and
 repeated word windows come first.
 """
 
@@ -31,9 +33,14 @@ class QualityLimits:
 
     ``bands`` holds (least bytes, lowest ratio, highest ratio), by rising
     length.  A text is rejected if its ratio leaves the band of its length, or
-    if more than ``odd_chunks`` of its full chunks leave the chunk band.  Under
+    if more than ``odd_chunks`` of its chunks leave the chunk band or look random.  Under
     128 bytes plain sentences compress as little as random strings do, so only
     the lowest ratio counts there.
+
+    ``beyond_bytes`` holds (least bytes, highest value), by rising length, for
+    the ratio relative to what byte frequencies alone allow.  Shorter texts
+    are too short to repeat much and are not judged by it.  Above 1, nothing
+    but single bytes was compressed.
     """
 
     min_words: int = 10
@@ -48,6 +55,7 @@ class QualityLimits:
         (512, 0.25, 0.85),
         (2048, 0.2, 0.75),
     )
+    beyond_bytes: tuple[tuple[int, float], ...] = ((0, math.inf), (2048, 1.05), (4096, 1.0))
     chunk_bytes: int = 4096
     chunk_band: tuple[float, float] = (0.2, 0.75)
     odd_chunks: float = 0.25
@@ -101,14 +109,34 @@ def base_counts(texts: pa.Array, window: int) -> dict[str, np.ndarray]:
     }
 
 
-def compression_ratios(text: bytes, limits: QualityLimits, compressor: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """The ratio of the whole text, and the share of its full chunks outside the chunk band."""
+def byte_entropy(text: bytes) -> float:
+    """The ratio that coding each byte by its frequency alone would reach."""
+    counts = np.bincount(np.frombuffer(text, np.uint8))
+    share = counts[counts > 0] / len(text)
+    return float(-(share * np.log2(share)).sum() / 8)
+
+
+def looks_random(text: bytes, ratio: float, limits: QualityLimits) -> bool:
+    """Whether the text shrank no further than its byte frequencies alone allow."""
+    highest = [high for least, high in limits.beyond_bytes if least <= len(text)][-1]
+    return highest < math.inf and ratio > highest * byte_entropy(text)
+
+
+def compression_ratios(text: bytes, limits: QualityLimits, compressor: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
+    """The ratio of the whole text, the share of its chunks that are not like prose, and whether all of it looks random.
+
+    The last chunk ends where the text ends and may overlap the one before.
+    """
     if not text:
-        return 1.0, 0.0
+        return 1.0, 0.0, False
     size, (low, high) = limits.chunk_bytes, limits.chunk_band
-    chunks = [len(compressor.compress(text[i : i + size])) / size for i in range(0, len(text) - size + 1, size)]
-    odd = sum(not low <= ratio <= high for ratio in chunks)
-    return len(compressor.compress(text)) / len(text), odd / max(1, len(chunks))
+    starts = [*range(0, len(text) - size + 1, size), *([len(text) - size] if len(text) > size and len(text) % size else [])]
+    odd = 0
+    for chunk in (text[i : i + size] for i in starts):
+        ratio = len(compressor.compress(chunk)) / size
+        odd += not low <= ratio <= high or looks_random(chunk, ratio, limits)
+    whole = len(compressor.compress(text)) / len(text)
+    return whole, odd / max(1, len(starts)), looks_random(text, whole, limits)
 
 
 def judged(texts: pa.Array, limits: QualityLimits) -> dict[str, np.ndarray]:
@@ -116,11 +144,11 @@ def judged(texts: pa.Array, limits: QualityLimits) -> dict[str, np.ndarray]:
     out = base_counts(texts, limits.window)
     compressor = zstandard.ZstdCompressor(level=limits.level)
     raw = pc.fill_null(texts, "").cast(pa.binary()).to_pylist()
-    ratios = np.array([compression_ratios(t, limits, compressor) for t in raw]).reshape(-1, 2)
+    ratios = np.array([compression_ratios(t, limits, compressor) for t in raw], float).reshape(-1, 3)
     least, low, high = np.array(limits.bands).T
     band = np.searchsorted(least, [len(t) for t in raw], "right") - 1
     failed = (out["n_words"] < limits.min_words) | (out["n_repeat_words"] > limits.max_repeated_share * out["n_words"])
-    in_band = (ratios[:, 0] >= low[band]) & (ratios[:, 0] <= high[band]) & (ratios[:, 1] <= limits.odd_chunks)
+    in_band = (ratios[:, 0] >= low[band]) & (ratios[:, 0] <= high[band]) & (ratios[:, 1] <= limits.odd_chunks) & (ratios[:, 2] == 0)
     return out | {"base_failed": failed, "kept": ~failed & in_band, "ratio": ratios[:, 0], "odd_chunks": ratios[:, 1]}
 
 

@@ -173,11 +173,22 @@ def fold(id_col: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("long").cast("string"), F.lit("")).cast("binary")), F.lit(folds))
 
 
+def training_part(max_bytes: int) -> Column:
+    """What a labelled text gives for fitting: all of it, a part, or null."""
+    # A character takes four bytes at most.
+    length = F.lit(max_bytes // 4)
+    start = F.pmod(F.xxhash64("doc_id"), F.char_length("text") - length + 1).cast("int") + 1
+    part = F.when(F.col("toxic") == 0, F.substring("text", start, length))
+    return F.when(F.octet_length("text") <= max_bytes, F.col("text")).otherwise(part)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, max_bytes: int = 16_384, folds: int = 3, held_out_fold: int = 1) -> ToxicityModel:
     """Fit the model on a bounded sample of labelled texts outside the held-out fold.
 
     ``sample`` bounds the number of texts of either label, half of it each, and
-    ``max_bytes`` the length of a text used for fitting.  Texts without a label
+    ``max_bytes`` the length of what is read of a text.  A longer clean text
+    gives a part drawn by its id, as all of it is clean.  A longer toxic one
+    gives none, as nothing tells which part is toxic.  Texts without a label
     take no part.  Without any labelled text the model knows nothing and scores
     all texts alike.
     """
@@ -185,7 +196,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, max_byt
     drawn = [usable.where(F.col("toxic") == value).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for value in (0, 1)]
     # At most ``sample`` rows of two numbers.
     few = F.broadcast(drawn[0].unionByName(drawn[1]))
-    rows = docs.where(F.octet_length("text") <= max_bytes).select("doc_id", "text").join(few, "doc_id")
+    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(few, "doc_id").select("doc_id", training_part(max_bytes).alias("text"), "toxic").where("text IS NOT NULL")
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")

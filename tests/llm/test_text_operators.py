@@ -133,6 +133,7 @@ def test_quality_counts_and_verdict(docs, texts):
         lines = [line for line in (text or "").split("\n") if WORD.search(line)]
         r = found[i]
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"], r["n_dup_lines"]) == (len(w), sum(map(len, w)), len(repeated), len(lines) - len(set(lines)))
+        assert r["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text or ""))
         assert r["base_failed"] == (len(w) < 10 or 100 * len(repeated) > 20 * len(w))
     kept = quality_rules.keep_good_texts(docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if r["kept"]}
@@ -149,6 +150,26 @@ def test_short_texts_are_judged_by_compression():
     assert not found["base_failed"].any() and found["kept"].tolist() == [True, True, False]
 
 
+def test_long_labelled_texts_give_a_part(spark):
+    rows = [(1, "é" * 50, 0), (2, "é" * 51, 0), (3, "é" * 51, 1), (4, "x" * 100, 1), (5, "😀" * 26, 0)]
+    parts = spark.createDataFrame(rows, "doc_id long, text string, toxic int").select("doc_id", toxicity.training_part(100).alias("part"))
+    assert dict(parts.collect()) == {1: "é" * 50, 2: "é" * 25, 3: None, 4: "x" * 100, 5: "😀" * 25}
+
+
+def test_random_pages_and_junk_at_the_end_are_rejected():
+    # Made-up pages: random strings of few characters, and sentences of invented words.
+    draw = random.Random(4)
+    letters = {"hex": "0123456789abcdef", "digits": "0123456789", "short strings": "abcdefghijklmnopqrstuvwxyz0123456789"}
+    page = lambda kind, n: " ".join("".join(draw.choices(letters[kind], k=draw.randint(3, 9))) for _ in range(n))
+    words = ["".join(draw.choices(["an", "the", "ri", "so", "mel", "tor", "es"], k=draw.randint(1, 4))) for _ in range(500)]
+    prose = " ".join(draw.choices(words, k=1500))
+    noise = "".join(draw.choices([chr(c) for c in range(0x21, 0x7F)], k=3900))
+    cut = prose[: 4096 * 2]
+    found = quality_rules.judged(pa.array([*(page(kind, 1500) for kind in letters), prose, cut, f"{cut} {noise}"]), quality_rules.QualityLimits())
+    assert not found["base_failed"].any() and found["kept"].tolist() == [False, False, False, True, True, False]
+    assert found["odd_chunks"].tolist()[3:] == [0.0, 0.0, pytest.approx(1 / 3)]
+
+
 def test_license_places_and_templates(docs, texts):
     found = by_id(license_scan.license_labels(docs))
     for i, text in enumerate(texts):
