@@ -66,7 +66,8 @@ def fill_from_long_contexts(masks: DataFrame, counts: DataFrame, k: int = 5, len
     by token.  A mask whose neighbours are both new has no rows.
     """
     paths = F.array(*[F.struct(F.lit(first).alias("first"), b["length"].alias("length"), b["context"].alias("context")) for first in SIDES for b in _beginnings(*_mask_sides(length), length, first)])
-    found = masks.select("trip_id", F.inline(paths)).join(counts.where("length > 0"), ["length", "context"])
+    # The counts grow with the archive, so they are never sent whole to every task.
+    found = masks.select("trip_id", F.inline(paths)).join(counts.where("length > 0").hint("merge"), ["length", "context"])
     contexts = found.groupBy("trip_id", "first", "length").agg(F.sum("n").alias("total"), F.count("*").alias("distinct"))
     contexts = contexts.withColumn("rest", F.log(F.col("distinct") / (F.col("total") + F.col("distinct"))))
     longer = Window.partitionBy("trip_id", "first").orderBy(F.col("length").desc()).rowsBetween(Window.unboundedPreceding, -1)

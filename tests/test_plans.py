@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from gridtrail.operators import long_context
 from gridtrail.plans import queries as Q
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -38,6 +39,13 @@ def test_no_python_or_all_pairs(spark, data_root, name):
         assert op not in plan, op
 
 
+def test_long_context_counts_are_not_broadcast(spark):
+    masks = spark.createDataFrame([(1, ["a", "[MASK]", "b"], 1)], "trip_id long, masked array<string>, mask_pos int")
+    counts = spark.createDataFrame([(1, "a |", "c", 2), (0, "", "c", 2)], "length int, context string, token string, n long")
+    plan = _plan(long_context.fill_from_long_contexts(masks, counts))
+    assert "SortMergeJoin [length#" in plan and "BroadcastHashJoin [length#" not in plan
+
+
 def test_scan_prunes_columns(spark, data_root):
     plan = _plan(Q.hourly_trip_volume(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<trip_id:bigint,taxi_id:bigint,start_ts:timestamp,polyline:string,ingested_at:timestamp" in plan or "polyline" in plan
