@@ -97,3 +97,17 @@ def test_imported_trips_are_filled_and_can_be_preprocessed(spark, data_root, scr
     jobs.preprocess_job(spark, written, os.path.join(scratch, "pre"))
     sizes = spark.read.parquet(os.path.join(scratch, "pre", "cells")).select("trip_id", F.size("cells")).collect()
     assert dict(sizes) == {1: 5, 4: 1}
+
+
+def test_neighbours_are_found_wherever_they_stand(spark):
+    # One parked vehicle for every metre of a street, each with two fixes.
+    rows = [(2 * v + i, v, 15.0 * i, math.degrees(v / EARTH_RADIUS_M), 0.0) for v in range(1000) for i in range(2)]
+    fixes = log_of(spark, rows).withColumn("at", F.unix_micros("event_ts"))
+    for spread in ("earlier", "later"):
+        pairs = fix_log._followed(fixes, fixes, 300.0, 60, 200.0, spread)
+        assert sorted(pairs.select("earlier.msg_id", "later.msg_id").collect()) == [(2 * v, 2 * v + 1) for v in range(1000)]
+
+
+def test_chains_go_on_across_hours(spark):
+    rows = [(1000 - i, 1, 3000.0 + 50 * i, -8.6 + 0.0001 * i, 41.15) for i in range(200)]
+    assert {key for key, _ in found(spark, rows)} == {1000}
