@@ -45,6 +45,15 @@ def split_trips(trips: DataFrame, seed: int = 42, holdout_every: int = 20, test_
     return ranked.select("trip_id", split.alias("split"))
 
 
+def join_splits(tokens: DataFrame, splits: DataFrame) -> DataFrame:
+    """The trips with their ``split`` added.
+
+    Compressed files make the tokens look small, but they are the whole corpus
+    and must never be sent to every task.
+    """
+    return tokens.hint("merge").join(splits, "trip_id")
+
+
 def split_sizes(splits: DataFrame) -> DataFrame:
     """Trips per split, all three splits present."""
     spark = splits.sparkSession

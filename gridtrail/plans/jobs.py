@@ -100,7 +100,7 @@ def train_job(
         v = v.withColumn("n", F.lit(None).cast("bigint"))
     holdout = os.path.join(out_dir, "holdout")
     splits = sampling.split_trips(tokens, seed)
-    files.write_splits(tokens.join(splits, "trip_id"), holdout)
+    files.write_splits(sampling.join_splits(tokens, splits), holdout)
     files.write_json_rows(sampling.split_sizes(spark.read.parquet(holdout).select("trip_id", "split").distinct()), os.path.join(out_dir, "split_sizes"))
 
     train = files.read_split(spark, holdout, "train").select("trip_id", F.slice("tokens", 1, max_len).alias("tokens"))

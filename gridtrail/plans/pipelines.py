@@ -51,7 +51,7 @@ class SentenceCorpus:
     unique_keys: bool = False  # True when trip_id never repeats in tokens
 
     def with_split(self) -> DataFrame:
-        return self.tokens.join(self.splits, "trip_id")
+        return sampling.join_splits(self.tokens, self.splits)
 
     def split_tokens(self, name: str) -> DataFrame:
         return self.with_split().where(F.col("split") == name).select("trip_id", "tokens")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gridtrail.operators import long_context
+from gridtrail.operators import long_context, sampling
 from gridtrail.plans import queries as Q
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -46,6 +46,14 @@ def test_long_context_counts_are_not_broadcast(spark):
     assert "SortMergeJoin [length#" in plan and "BroadcastHashJoin [length#" not in plan
 
 
+def test_splitting_does_not_broadcast_the_corpus(spark):
+    tokens = spark.createDataFrame([(1, ["a", "b"]), (2, ["c"])], "trip_id long, tokens array<string>")
+    splits = spark.createDataFrame([(1, "train"), (2, "test")], "trip_id long, split string")
+    joined = sampling.join_splits(tokens, splits)
+    assert "SortMergeJoin" in _plan(joined) and "BroadcastHashJoin" not in _plan(joined)
+    assert sorted(joined.collect()) == [(1, ["a", "b"], "train"), (2, ["c"], "test")]
+
+
 def test_scan_prunes_columns(spark, data_root):
     plan = _plan(Q.hourly_trip_volume(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<trip_id:bigint,taxi_id:bigint,start_ts:timestamp,polyline:string,ingested_at:timestamp" in plan or "polyline" in plan
