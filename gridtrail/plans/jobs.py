@@ -202,7 +202,8 @@ def repair_trips(spark: SparkSession, raw: DataFrame, model_dir: str, out: str,
     """
     latest = trips.dedupe_trip_deliveries(raw)
     points = trips.with_parsed(latest).where(F.col("status") == "ok").select("trip_id", F.posexplode("points").alias("pos", "p"))
-    kept = glitches.without_glitches(points.select("trip_id", "pos", "p.lon", "p.lat"), max_kmh)
+    # Parsed once: the points are kept as they are and also searched for gaps.
+    kept = materialize(glitches.without_glitches(points.select("trip_id", "pos", "p.lon", "p.lat"), max_kmh))
     repaired = fill_trips(spark, kept, model_dir, os.path.join(out, "points"))
     written = latest.drop("polyline").join(_polylines(repaired), "trip_id")
     written = written.withColumn("missing_data", F.col("missing_data") | F.col("_open")).select(*trips.TRIP_COLUMNS)
