@@ -4,8 +4,10 @@ import os
 
 import pytest
 
-from gridtrail.operators import long_context, sampling
+from gridtrail.operators import drift, long_context, sampling, trips
+from gridtrail.plans import jobs
 from gridtrail.plans import queries as Q
+from gridtrail.sources.files import MODEL_SCHEMA
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -54,6 +56,30 @@ def test_splitting_does_not_broadcast_the_corpus(spark):
     assert sorted(joined.collect()) == [(1, ["a", "b"], "train"), (2, ["c"], "test")]
 
 
+def test_filters_do_not_work_out_cells_again(spark):
+    raw = spark.createDataFrame([(1, "[[-8.6,41.1]]"), (2, "[]")], "trip_id long, polyline string")
+    kept = trips.drop_empty_trips(trips.index_cells(raw))
+    filters = [line for line in _plan(kept).splitlines() if "Filter" in line]
+    assert filters and not any("transform(" in line for line in filters)
+    assert [r["trip_id"] for r in kept.collect()] == [1]
+
+
+def test_model_fit_counts_equal_fixes_before_judging_them(spark):
+    fixes = spark.sql("SELECT 1L trip_id, CAST(id AS INT) seq, timestamp'2024-01-01' event_ts, -8.6D lon, 41.1D lat FROM range(5)")
+    vocabulary = spark.createDataFrame([("[UNK]", 1)], "token string, token_id int")
+    report = drift.daily_model_fit(fixes, spark.createDataFrame([], MODEL_SCHEMA), vocabulary)
+    assert "Window" not in _plan(report)
+    row = report.first()
+    assert (row["n_fixes"], row["unknown_share"], row["n_scored"], row["accuracy"]) == (5, 1.0, 3, 0.0)
+
+
+def test_repair_parses_trips_once(spark, data_root, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "fill_trips", lambda spark, fixes, *rest: seen.append(_plan(fixes)) or fixes.selectExpr("*", "'observed' AS source"))
+    jobs.repair_trips(spark, Q.read_trips(spark, os.path.join(data_root, "sf0.001")), "unused", scratch)
+    assert "from_json" not in seen[0] and "ExistingRDD" in seen[0]
+
+
 def test_scan_prunes_columns(spark, data_root):
     plan = _plan(Q.hourly_trip_volume(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<trip_id:bigint,taxi_id:bigint,start_ts:timestamp,polyline:string,ingested_at:timestamp" in plan or "polyline" in plan
