@@ -87,6 +87,16 @@ def test_trust_equals_refitting_without_each_trip(spark):
     assert got["y"][2] == 0  # visited by one trip only
 
 
+def test_trips_with_equal_visits_are_judged_together(spark, monkeypatch):
+    judged, guesses = [], trust._guesses
+    monkeypatch.setattr(trust, "_guesses", lambda visits, *rest: judged.append(visits.count()) or guesses(visits, *rest))
+    for copies in (2, 30):
+        trips = [list(t) for t in ("abcabdabcabe", "aabbccdd", "xbcx") for _ in range(copies)]
+        got = trust.fill_trust(spark.createDataFrame(list(enumerate(trips)), "trip_id long, cells array<string>")).collect()
+        assert {r["cell"]: tuple(r)[1:] for r in got} == brute_force_trust(trips)
+    assert judged[: len(judged) // 2] == judged[len(judged) // 2 :]
+
+
 def test_queries_on_archive(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     report = queries.fill_trust_map(spark, folder).agg(F.sum("n_visits").alias("v"), F.sum("n_guessed").alias("g"), F.sum("n_correct").alias("c")).first()
