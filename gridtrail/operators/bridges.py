@@ -10,29 +10,46 @@ pass by.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_m
-from ..functions.grid import Grid
+from ..functions.grid import Grid, axial_token, with_token
 from ..plans.workspace import materialize
 from .analytics import FIX_INTERVAL_S
 from .impute import gap_slots
+from .ranking import rank_by_count_then_token
+
+#: More than there are cells.
+CELLS = 1 << 32
 
 
-def move_chances(indexed: DataFrame, max_kmh: float = 200.0) -> DataFrame:
+def move_chances(trips: DataFrame, max_kmh: float = 200.0, grid: Grid = Grid()) -> DataFrame:
     """How likely a trip in cell ``a`` is in cell ``b`` at the next position: ``a, b, chance``.
 
-    ``indexed`` holds ``status, points, cells`` per trip.  Staying in a cell is
-    a move too; steps faster than ``max_kmh`` are GPS glitches and don't count.
+    ``trips`` holds ``status, points`` per trip, and may hold their ``cells``.
+    Without those, the points' cells in ``grid`` are worked out move by move
+    and get their tokens once the moves are counted, which takes less time.
+    Staying in a cell is a move too; steps faster than ``max_kmh`` are GPS
+    glitches and don't count.
     """
     n = F.size("points") - 1
-    pair = F.arrays_zip(
-        F.slice("points", 1, n).alias("p"), F.slice("points", 2, n).alias("q"), F.slice("cells", 1, n).alias("a"), F.slice("cells", 2, n).alias("b")
-    )
-    steps = indexed.where((F.col("status") == "ok") & (F.size("points") > 1)).select(F.explode(pair).alias("s"))
-    kmh = haversine_m(F.col("s.p.lon"), F.col("s.p.lat"), F.col("s.q.lon"), F.col("s.q.lat")) / F.lit(1000.0) / F.lit(FIX_INTERVAL_S / 3600.0)
-    moves = materialize(steps.where(kmh <= max_kmh).groupBy("s.a", "s.b").agg(F.count("*").alias("n")))
+    known = ["cells"] if "cells" in trips.columns else []
+    ends = [F.slice(c, at, n).alias(f"{c}{at}") for c in ("points", *known) for at in (1, 2)]
+    steps = trips.where((F.col("status") == "ok") & (F.size("points") > 1)).select(F.explode(F.arrays_zip(*ends)).alias("s"))
+    places = [F.col(f"s.points{at}.{c}").alias(f"{c}{at}") for at in (1, 2) for c in ("lon", "lat")]
+    steps = steps.select(*places, *(F.col(f"s.cells{at}").alias(c) for at, c in ((1, "a"), (2, "b")) if known))
+    kmh = haversine_m(F.col("lon1"), F.col("lat1"), F.col("lon2"), F.col("lat2")) / F.lit(1000.0) / F.lit(FIX_INTERVAL_S / 3600.0)
+    steps = steps.where(kmh <= max_kmh)
+    if known:
+        counted = steps.groupBy("a", "b").agg(F.count("*").alias("n"))
+    else:
+        placed = with_token(with_token(steps, "lon1", "lat1", "a", grid, keep=True), "lon2", "lat2", "b", grid, keep=True)
+        counted = placed.groupBy("a_ax", "b_ax").agg(F.count("*").alias("n"))
+        counted = counted.select(*(axial_token(F.col(f"{c}_ax"), grid.res).alias(c) for c in "ab"), "n")
+    moves = materialize(counted)
     return moves.join(moves.groupBy("a").agg(F.sum("n").alias("_all")), "a").select("a", "b", (F.col("n") / F.col("_all")).alias("chance"))
 
 
@@ -46,6 +63,41 @@ def _walks(starts: DataFrame, moves: DataFrame, steps: int) -> list[DataFrame]:
     return out
 
 
+def _numbered(pairs: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The cells of ``moves`` with numbers in the order of their tokens, and pairs and moves with numbers for cells."""
+    cells = moves.select(F.col("a").alias("token")).union(moves.select("b")).distinct()
+    cells = materialize(rank_by_count_then_token(cells.withColumn("n", F.lit(1)), rank_col="number").select("token", "number"))
+
+    def number(rows: DataFrame, *columns: str) -> DataFrame:
+        for c in columns:
+            rows = rows.withColumnRenamed(c, "token").join(cells, "token").drop("token").withColumnRenamed("number", c)
+        return rows
+
+    return cells, materialize(number(pairs, "l_cell", "r_cell")), materialize(number(moves, "a", "b"))
+
+
+def _chances_between(linked: DataFrame, there: list[DataFrame], back: list[DataFrame], step: int) -> DataFrame:
+    """The chance of each possible cell at each position between two fixes: ``l_cell, r_cell, dl, cell, prob``.
+
+    Few cells are within reach of the nearer fix, so its walks are joined
+    first, and those from the other fix only pick from them.
+    """
+
+    def side(walks: list[DataFrame], start: str, p: str, positions: range) -> DataFrame:
+        at = lambda dl: walks[dl - 1 if walks is there else step - dl - 1]
+        parts = [at(dl).select(F.col("start").alias(start), F.lit(dl).alias("dl"), "cell", F.col("p").alias(p)) for dl in positions]
+        return functools.reduce(DataFrame.union, parts)
+
+    left, right = (lambda where: side(there, "l_cell", "_there", where)), (lambda where: side(back, "r_cell", "_back", where))
+    near_left, near_right = range(1, step // 2 + 1), range(step // 2 + 1, step)
+    prob = (F.col("_there") * F.col("_back") / F.col("_whole")).alias("prob")
+    columns = ["l_cell", "r_cell", "dl", "cell", prob]
+    out = linked.join(left(near_left), "l_cell").join(right(near_left), ["r_cell", "dl", "cell"]).select(columns)
+    if near_right:
+        out = out.union(linked.join(right(near_right), "r_cell").join(left(near_right), ["l_cell", "dl", "cell"]).select(columns))
+    return out
+
+
 def likeliest_between(pairs: DataFrame, moves: DataFrame, step: int) -> DataFrame:
     """The likeliest cell at each position between two fixes ``step`` positions apart.
 
@@ -53,23 +105,20 @@ def likeliest_between(pairs: DataFrame, moves: DataFrame, step: int) -> DataFram
     cell, prob``, with no row for pairs that no chain of moves links.  Chances
     equal to nine decimals go to the smaller token.
     """
+    cells, pairs, moves = _numbered(pairs, moves)
     there = _walks(pairs.select(F.col("l_cell").alias("start")).distinct(), moves, step)
     turned = moves.select(F.col("b").alias("a"), F.col("a").alias("b"), "chance")
     back = _walks(pairs.select(F.col("r_cell").alias("start")).distinct(), turned, step - 1)
     whole = there[-1].select(F.col("start").alias("l_cell"), F.col("cell").alias("r_cell"), F.col("p").alias("_whole"))
     linked = materialize(pairs.join(whole, ["l_cell", "r_cell"]))
-    best = []
-    for dl in range(1, step):
-        left = there[dl - 1].select(F.col("start").alias("l_cell"), "cell", F.col("p").alias("_there"))
-        right = back[step - dl - 1].select(F.col("start").alias("r_cell"), "cell", F.col("p").alias("_back"))
-        prob = F.col("_there") * F.col("_back") / F.col("_whole")
-        chances = linked.join(left, "l_cell").join(right, ["r_cell", "cell"]).select("l_cell", "r_cell", "cell", prob.alias("prob"))
-        first = F.min(F.struct((-F.round("prob", 9)).alias("order"), "cell", "prob")).alias("best")
-        best.append(chances.groupBy("l_cell", "r_cell").agg(first).select("l_cell", "r_cell", F.lit(dl).alias("dl"), "best.cell", "best.prob"))
-    out = best[0]
-    for more in best[1:]:
-        out = out.unionByName(more)
-    return out
+    # Nine decimals and the cell's number in one integer: the greatest is the best, and is found without sorting.
+    order = F.floor(F.col("prob") * 1e9 + 0.5) * CELLS - F.col("cell")
+    chances = _chances_between(linked, there, back, step).withColumn("_order", order)
+    best = chances.groupBy("l_cell", "r_cell", "dl").agg(F.max("_order").alias("_order"), F.max_by("prob", "_order").alias("prob"))
+    best = best.withColumn("cell", F.pmod(-F.col("_order"), F.lit(CELLS)))
+    for c in ("l_cell", "r_cell", "cell"):
+        best = best.join(cells.select(F.col("number").alias(c), F.col("token").alias(f"_{c}")), c).drop(c).withColumnRenamed(f"_{c}", c)
+    return best.select("l_cell", "r_cell", "dl", "cell", "prob")
 
 
 def restore_trips(fixes: DataFrame, moves: DataFrame, step: int = 8, grid: Grid = Grid()) -> DataFrame:
@@ -82,9 +131,10 @@ def restore_trips(fixes: DataFrame, moves: DataFrame, step: int = 8, grid: Grid
     (``interpolated``) if no moves link them; ``prob`` is null for all but the
     former.
     """
-    kept = fixes.where(F.col("pos") % step == 0)
+    # Fixes may come from a whole feed; only the few that are kept are read again.
+    kept = materialize(fixes.where(F.col("pos") % step == 0).select("trip_id", "pos", "lon", "lat"))
     slots = gap_slots(kept, step - 1, grid)
-    best = likeliest_between(materialize(slots.select("l_cell", "r_cell").distinct()), moves, step)
+    best = likeliest_between(materialize(slots.where("dl = 1").select("l_cell", "r_cell").distinct()), moves, step)
     filled = slots.join(best, ["l_cell", "r_cell", "dl"], "left")
     known, centre = F.col("cell").isNotNull(), grid.centre(F.col("cell"))
     place = [F.when(known, centre[c]).otherwise(F.col(c)).alias(c) for c in ("lon", "lat")]

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gridtrail.functions.grid import Grid
+from gridtrail.functions.grid import Grid, points_to_tokens
 from gridtrail.operators import bridges, trust
 from gridtrail.plans import queries
 
@@ -47,6 +47,14 @@ def test_moves_leave_out_glitches_and_count_stays(spark):
     assert {tuple(r) for r in bridges.move_chances(indexed).collect()} == {("a", "a", 0.5), ("a", "b", 0.5)}
 
 
+def test_moves_need_no_cells(spark):
+    points = [(-8.6 + i % 7 / 500, 41.1 + i % 3 / 700) for i in range(40)]
+    parsed = spark.createDataFrame([("ok", points), ("ok", points[5:9]), ("invalid", None)], "status string, points array<struct<lon:double,lat:double>>")
+    indexed = parsed.withColumn("cells", points_to_tokens(F.col("points"), Grid()))
+    moves = {tuple(r) for r in bridges.move_chances(parsed).collect()}
+    assert len(moves) > 3 and moves == {tuple(r) for r in bridges.move_chances(indexed).collect()}
+
+
 def test_only_kept_fixes_matter_and_wide_gaps_stay_open(spark):
     fixes = [(1, p, -8.6 + p / 1000, 41.1) for p in range(9)] + [(2, 0, -8.6, 41.1), (2, 8, -8.5, 41.2), (2, 12, -8.5, 41.3), (2, 16, -8.6, 41.2), (3, 0, -8.6, 41.1), (3, 12, 0.0, 0.0)]
     table = spark.createDataFrame(fixes, "trip_id long, pos int, lon double, lat double")
@@ -60,6 +68,27 @@ def test_only_kept_fixes_matter_and_wide_gaps_stay_open(spark):
     assert {tuple(r) for r in bridges.restore_trips(known, moves, 4).collect()} == {tuple(r) for r in rows.values()}
 
 
+def test_fixes_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(lon):
+        read.add(1)
+        return lon
+
+    fixes = spark.createDataFrame([(t, p, -8.6 + p / 1000, 41.1) for t in range(3) for p in range(9)], "trip_id long, pos int, lon double, lat double")
+    watched = fixes.withColumn("lon", F.udf(seen, "double").asNondeterministic()("lon"))
+    moves = spark.createDataFrame([], "a string, b string, chance double")
+    assert len(bridges.restore_trips(watched, moves, 4).collect()) == fixes.count() == read.value
+
+
+def test_likeliest_cells_when_one_fix_is_nearer(spark):
+    moves = {("a", "a"): 0.5, ("a", "b"): 0.25, ("a", "c"): 0.25, ("b", "d"): 1.0, ("c", "d"): 1.0, ("d", "a"): 1.0}
+    table = spark.createDataFrame([(*k, p) for k, p in moves.items()], "a string, b string, chance double")
+    for step in (3, 5):
+        got = {r["dl"]: (r["cell"], r["prob"]) for r in bridges.likeliest_between(spark.createDataFrame([("a", "d")], "l_cell string, r_cell string"), table, step).collect()}
+        assert got == brute_force_between(moves, "a", "d", step)
+
+
 def brute_force_trust(trips):
     common = collections.Counter(itertools.chain.from_iterable(trips))
     out = collections.defaultdict(lambda: [0, 0, 0])
