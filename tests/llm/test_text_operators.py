@@ -249,6 +249,24 @@ def test_common_passages_and_many_near_copies(spark, monkeypatch):
     assert {i: r["component_id"] for i, r in found.items()} == group
 
 
+def test_long_texts_that_quote_a_passage_are_not_compared_in_full(spark, monkeypatch):
+    """Made-up long texts with a passage in common, of which two are near copies."""
+    draw = random.Random(5)
+    passage = [f"p{i}" for i in range(600)]
+    texts = [" ".join(passage + [str(draw.random()) for _ in range(2900)]) for _ in range(12)]
+    texts.append(texts[3].replace("p100 ", "changed "))
+    compared, linked = [], jaccard_join._linked
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_linked", counted)
+    found = by_id(jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {i: r["component_id"] for i, r in found.items()} == {i: 3 if i == 12 else i for i in range(13)}
+    assert compared == [1]
+
+
 def test_language_model(docs, texts):
     found = by_id(language_model.language_model_scores(docs))
     fold = {i: zlib.crc32(str(i).encode()) % 5 for i in range(len(texts))}
